@@ -293,14 +293,16 @@ def adjacent_duplicate_flag(spark: SparkSession, source: "str | SourceTables") -
     return adjacent_flag_of(raw)
 
 
-def adjacent_flag_of(raw: DataFrame) -> DataFrame:
+def adjacent_flag_of(raw: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Add ``dup_flag`` to raw lines (see ``adjacent_duplicate_flag``); other columns pass through."""
     with_id = raw.where(F.col("transaction_id").isNotNull())
     flagged = first_in_file_order(with_id, ["invoice_date", "transaction_id"], null_safe=["invoice_date"])
     flagged = flagged.withColumn("dup_flag", ~F.col("is_first")).drop("is_first")
     no_id = raw.where(F.col("transaction_id").isNull()).withColumn("dup_flag", F.lit(False))
-    return flagged.unionByName(no_id).select(
-        "source_file", "file_row", "transaction_id", "invoice_date", "dup_flag"
-    )
+    out = flagged.unionByName(no_id)
+    if keep_all:
+        return out
+    return out.select("source_file", "file_row", "transaction_id", "invoice_date", "dup_flag")
 
 
 def gate_counts(raw: DataFrame) -> DataFrame:

@@ -198,19 +198,16 @@ def raw_lookup_enrich(src: SourceTables) -> DataFrame:
     territories = src.small("territory_sheet", "territory_code", "region", "sales_rep").select(
         F.col("territory_code").alias("_t_terr"), "region", "sales_rep"
     )
-    flags = adjacent_flag_of(raw.select("source_file", "file_row", "transaction_id", "invoice_date")).select(
-        "source_file", "file_row", "dup_flag"
-    )
     net = (
         parse_amount("gross_sales_eur", 18)
         - parse_optional_amount("discount_eur", 18)
         - parse_optional_amount("rebate_eur", 18)
     ).cast("decimal(18,2)")
     return (
-        raw.join(products, F.upper("sku_code") == F.col("_p_sku"), "left")
+        adjacent_flag_of(raw, keep_all=True)
+        .join(products, F.upper("sku_code") == F.col("_p_sku"), "left")
         .join(customers, F.upper("customer_code") == F.col("_c_code"), "left")
         .join(territories, F.col("_c_terr") == F.col("_t_terr"), "left")
-        .join(flags, ["source_file", "file_row"])
         .select(
             "source_file",
             "file_row",
