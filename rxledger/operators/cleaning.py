@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.parse import (
@@ -36,7 +36,7 @@ from rxledger.functions.parse import (
     parse_units,
 )
 from rxledger.functions.text import file_month_key, normalise_code, strip_space_only, strip_white
-from rxledger.sources.tables import SourceTables, as_sources, broadcast_if_small
+from rxledger.sources.tables import SourceTables, as_sources
 
 log = logging.getLogger(__name__)
 
@@ -89,21 +89,23 @@ ROW_BITS = 40  # file_row must stay below 2**40 lines per file
 def with_file_order(rows: DataFrame) -> DataFrame:
     """Add ``_ord``: one long that sorts like ``(source_file, file_row)``.
 
-    Files are numbered in name order (one row per file, a small table whose
-    size is checked before it is broadcast); the key is
-    ``file number * 2**40 + file_row``.  A long minimum aggregates in a hash
-    table, where a minimum over a (text, number) pair would need a sort.
+    Files are numbered in name order from the list of distinct file names
+    (file metadata, bounded by the number of files, not by lines); the key
+    is ``file number * 2**40 + file_row``.  A long minimum aggregates in a
+    hash table, where a minimum over a (text, number) pair would need a sort.
     """
-    files = rows.select("source_file").distinct()
-    numbered = files.withColumn("_file_no", F.row_number().over(Window.orderBy("source_file")) - 1)
-    numbered = broadcast_if_small(numbered, FILE_INDEX_MAX)
-    return rows.join(numbered, "source_file").withColumn(
-        "_ord", F.shiftleft(F.col("_file_no").cast("long"), ROW_BITS) + F.col("file_row")
+    spark = rows.sparkSession
+    names = sorted(r[0] for r in rows.select("source_file").distinct().collect() if r[0] is not None)
+    if len(names) > FILE_INDEX_MAX:
+        raise ValueError(f"{len(names)} extract files in one batch; split the batch")
+    numbered = spark.createDataFrame(list(zip(names, range(len(names)))), "source_file string, _file_no long")
+    return rows.join(F.broadcast(numbered), "source_file", "left").withColumn(
+        "_ord", F.shiftleft(F.col("_file_no"), ROW_BITS) + F.col("file_row")
     ).drop("_file_no")
 
 
-# Extract files are few (one per business unit and month); above this many
-# the file index is joined with a shuffle instead of a broadcast.
+# Extract files are few (one per business unit and month); the file index is
+# broadcast, and a batch above this many files is refused.
 FILE_INDEX_MAX = 1_000_000
 
 

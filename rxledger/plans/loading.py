@@ -310,22 +310,22 @@ def _log_runs(warehouse: Warehouse, report: DataFrame) -> None:
         prev = warehouse.spark.read.parquet(warehouse.path("etl_log")).agg(F.max("run_id")).first()[0] or 0
     except Exception:
         prev = 0
-    from pyspark.sql import Window
-
-    order = Window.orderBy("extracted_at", "source_file")
-    rows = report.select(
-        (F.row_number().over(order) + F.lit(prev)).cast("long").alias("run_id"),
-        F.current_timestamp().alias("run_at"),
-        "source_file",
-        "rows_read",
-        "rows_loaded",
-        "rows_quarantined",
-        F.lit("OK").alias("status"),
-        F.substring(
-            F.format_string("loaded %d, already present %d", "rows_loaded", "rows_already_present"), 1, 255
-        ).alias("message"),
-    )
-    warehouse.append("etl_log", rows)
+    now = utc_now()
+    files = report.orderBy("extracted_at", "source_file").collect()
+    rows = [
+        (
+            prev + i + 1,
+            now,
+            f["source_file"],
+            f["rows_read"],
+            f["rows_loaded"],
+            f["rows_quarantined"],
+            "OK",
+            f"loaded {f['rows_loaded']}, already present {f['rows_already_present']}"[:255],
+        )
+        for i, f in enumerate(files)
+    ]
+    warehouse.append("etl_log", warehouse.spark.createDataFrame(rows, schema_of("etl_log")))
 
 
 def close_calendar(warehouse: Warehouse, through_month: int) -> None:

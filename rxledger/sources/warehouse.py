@@ -255,6 +255,13 @@ class Warehouse:
             return None
 
     # -- reads -----------------------------------------------------------
+    def current(self, table: str) -> DataFrame:
+        """The current copy of a table written with ``switch``."""
+        location = self._current_location(table)
+        if location is None:
+            raise FileNotFoundError(f"{table} has no current copy under {self.root}")
+        return self.spark.read.parquet(location)
+
     def exists(self, table: str) -> bool:
         return self._read_or_none(self.path(table)) is not None
 
