@@ -35,6 +35,7 @@ from rxledger.functions.parse import (
     parse_optional_amount,
     parse_units,
 )
+from rxledger.functions.text import WHITESPACE as _WS
 from rxledger.functions.text import file_month_key, normalise_code, strip_space_only, strip_white
 from rxledger.sources.tables import SourceTables, as_sources
 
@@ -76,7 +77,6 @@ TAGGED_COLUMNS = (
     "reason",
 )
 
-FILE_ORDER = F.struct("source_file", "file_row")
 
 
 def missing_id(c: str | Column = "transaction_id") -> Column:
@@ -275,7 +275,7 @@ def dedup_keep_first(spark: SparkSession, source: "str | SourceTables") -> DataF
     return (
         raw.where(~missing_id())
         .groupBy("transaction_id")
-        .agg(F.min(FILE_ORDER).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min(F.struct("source_file", "file_row")).alias("first"), F.count(F.lit(1)).alias("copies"))
         .select("transaction_id", "first.source_file", "first.file_row", "copies")
     )
 
@@ -360,3 +360,83 @@ def batch_month_bounds(spark: SparkSession, source: "str | SourceTables") -> Dat
     return tagged.groupBy("source_file").agg(
         F.min(clean_month).alias("min_month"), F.max(clean_month).alias("max_month")
     )
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) stating what the tagging computes, used by the tests
+# as an independent check.  Tables are the source datasets under their names.
+
+TAGGED_LINES_CTE = f"""
+WITH stripped AS (
+  SELECT source_file, file_row, transaction_id,
+         transaction_id IS NULL OR trim(transaction_id, '{_WS}') = '' AS missing,
+         trim(invoice_date, '{_WS}') AS d_s,
+         upper(trim(sku_code, '{_WS}')) AS sku,
+         upper(trim(customer_code, '{_WS}')) AS cust,
+         trim(units, '{_WS}') AS u_s,
+         trim(gross_sales_eur, '{_WS}') AS g_s,
+         trim(discount_eur, '{_WS}') AS di_s,
+         trim(rebate_eur, '{_WS}') AS r_s
+  FROM sales_extract
+), parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(d_s, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime(d_s, '%Y-%m-%d') AS DATE) END AS inv_date,
+    CASE WHEN regexp_full_match(u_s, '-?\\d+') THEN TRY_CAST(u_s AS INTEGER) END AS units_p,
+    CASE WHEN regexp_full_match(g_s, '-?\\d+(\\.\\d{{1,2}})?') THEN TRY_CAST(g_s AS DECIMAL(12,2)) END AS gross_p,
+    CASE WHEN di_s IS NULL OR di_s = '' THEN CAST(0 AS DECIMAL(12,2))
+         WHEN regexp_full_match(di_s, '-?\\d+(\\.\\d{{1,2}})?') THEN TRY_CAST(di_s AS DECIMAL(12,2)) END AS disc_p,
+    CASE WHEN r_s IS NULL OR r_s = '' THEN CAST(0 AS DECIMAL(12,2))
+         WHEN regexp_full_match(r_s, '-?\\d+(\\.\\d{{1,2}})?') THEN TRY_CAST(r_s AS DECIMAL(12,2)) END AS reb_p,
+    row_number() OVER (PARTITION BY CASE WHEN missing THEN NULL ELSE transaction_id END
+                       ORDER BY source_file, file_row) AS rn
+  FROM stripped
+), tagged AS (
+  SELECT source_file, file_row, transaction_id, inv_date AS invoice_date,
+         CAST(year(inv_date) * 100 + month(inv_date) AS INTEGER) AS month_key,
+         sku AS sku_code, cust AS customer_code, units_p AS units, gross_p AS gross_sales_eur,
+         disc_p AS discount_eur, reb_p AS rebate_eur,
+         CASE WHEN missing THEN 'missing transaction_id'
+              WHEN rn > 1 THEN 'duplicate transaction_id'
+              WHEN sku IS NULL OR sku NOT IN (SELECT sku_code FROM product_sheet WHERE sku_code IS NOT NULL)
+                THEN 'sku not in dim_product'
+              WHEN cust IS NULL OR cust NOT IN (SELECT customer_code FROM customer_sheet WHERE customer_code IS NOT NULL)
+                THEN 'customer not in dim_customer'
+              WHEN inv_date IS NULL THEN 'null invoice_date'
+              WHEN CAST(year(inv_date) * 100 + month(inv_date) AS INTEGER)
+                   NOT IN (SELECT month_key FROM calendar_sheet WHERE month_key IS NOT NULL)
+                THEN 'month not in dim_calendar'
+              WHEN units_p IS NULL OR gross_p IS NULL OR disc_p IS NULL OR reb_p IS NULL THEN 'invalid number'
+         END AS reason
+  FROM parsed
+)
+"""
+
+CLEAN_AND_QUARANTINE_SQL = TAGGED_LINES_CTE + "SELECT * FROM tagged"
+
+QUARANTINE_BY_REASON_SQL = (
+    TAGGED_LINES_CTE + "SELECT reason, count(*) AS rows FROM tagged WHERE reason IS NOT NULL GROUP BY reason"
+)
+
+DEDUP_KEEP_FIRST_SQL = f"""
+SELECT transaction_id, arg_min(source_file, (source_file, file_row)) AS source_file,
+       arg_min(file_row, (source_file, file_row)) AS file_row, count(*) AS copies
+FROM sales_extract
+WHERE NOT (transaction_id IS NULL OR trim(transaction_id, '{_WS}') = '')
+GROUP BY transaction_id
+"""
+
+BATCH_GATE_SQL = f"""
+WITH g AS (
+  SELECT source_file,
+         transaction_id IS NULL OR trim(transaction_id, ' ') = '' AS blank_id,
+         NOT coalesce(regexp_full_match(trim(invoice_date, '{_WS}'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                      AND try_strptime(trim(invoice_date, '{_WS}'), '%Y-%m-%d') IS NOT NULL, false) AS bad_date,
+         NOT coalesce(regexp_full_match(trim(units, '{_WS}'), '[+-]?\\d+(\\.\\d+)?'), false) AS bad_units
+  FROM sales_extract
+)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE blank_id) AS blank_ids,
+       count(*) FILTER (WHERE bad_date) AS invalid_dates, count(*) FILTER (WHERE bad_units) AS non_numeric_units,
+       count(*) FILTER (WHERE blank_id OR bad_date OR bad_units) AS bad_rows,
+       count(*) FILTER (WHERE blank_id OR bad_date OR bad_units) = 0 AS accepted
+FROM g GROUP BY source_file
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.parse import parse_amount, parse_iso_date, parse_optional_amount, parse_units
+from rxledger.operators.cleaning import TAGGED_LINES_CTE
 from rxledger.sources.tables import SourceTables, as_sources
 
 ENRICHED_COLUMNS = (
@@ -225,3 +226,54 @@ def raw_lookup_enrich(src: SourceTables) -> DataFrame:
             "dup_flag",
         )
     )
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) for the enriched view and plan-grain actuals, used by
+# the tests as an independent check; it extends the tagging CTE.
+
+ENRICHED_LINES_CTE = TAGGED_LINES_CTE.rstrip() + """, enriched AS (
+  SELECT t.transaction_id, t.invoice_date, t.month_key, c.year, c.quarter, t.sku_code, p.sku_name,
+         p.brand AS brand_name, p.therapeutic_area, t.customer_code, cu.customer_name, cu.channel,
+         cu.territory_code, te.territory_name, te.region, te.country, te.sales_rep, t.units,
+         t.gross_sales_eur, t.discount_eur, t.rebate_eur,
+         CAST(t.gross_sales_eur - t.discount_eur - t.rebate_eur AS DECIMAL(18,2)) AS net_sales_eur,
+         CAST(t.units * p.cogs_per_unit_eur AS DECIMAL(18,2)) AS cogs_eur,
+         CAST(t.gross_sales_eur - t.discount_eur - t.rebate_eur - CAST(t.units * p.cogs_per_unit_eur AS DECIMAL(18,2))
+              AS DECIMAL(18,2)) AS gross_margin_eur
+  FROM tagged t
+  JOIN product_sheet p ON t.sku_code = p.sku_code
+  JOIN customer_sheet cu ON t.customer_code = cu.customer_code
+  JOIN territory_sheet te ON cu.territory_code = te.territory_code
+  JOIN calendar_sheet c ON t.month_key = c.month_key
+  WHERE t.reason IS NULL
+), actuals AS (
+  SELECT t.month_key, t.sku_code, cu.territory_code, CAST(sum(t.units) AS BIGINT) AS units,
+         CAST(sum(t.gross_sales_eur - t.discount_eur - t.rebate_eur) AS DECIMAL(22,2)) AS net_sales_eur
+  FROM tagged t JOIN customer_sheet cu ON t.customer_code = cu.customer_code
+  WHERE t.reason IS NULL
+  GROUP BY t.month_key, t.sku_code, cu.territory_code
+)
+"""
+
+SALES_ENRICHED_SQL = ENRICHED_LINES_CTE + "SELECT * FROM enriched"
+ACTUALS_AT_PLAN_GRAIN_SQL = ENRICHED_LINES_CTE + "SELECT * FROM actuals"
+BVA_LONG_SQL = ENRICHED_LINES_CTE + """
+SELECT 'Actual' AS version_name, month_key, sku_code, territory_code, units, net_sales_eur FROM actuals
+UNION ALL
+SELECT version, month_key, sku_code, territory_code, CAST(units AS BIGINT), CAST(net_sales_eur AS DECIMAL(22,2))
+FROM plan_sheet
+"""
+VERSION_TOTALS_SQL = (
+    "WITH b AS (" + BVA_LONG_SQL + ") SELECT version_name, count(*) AS rows, "
+    "CAST(sum(net_sales_eur) AS DECIMAL(22,2)) AS net_sales_eur FROM b GROUP BY version_name"
+)
+CONTROL_TOTALS_SQL = TAGGED_LINES_CTE + """
+SELECT count(*) AS rows, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(gross_sales_eur - discount_eur - rebate_eur) AS DECIMAL(22,2)) AS net_sales_eur
+FROM tagged WHERE reason IS NULL
+"""
+MONTHLY_TOTALS_SQL = ENRICHED_LINES_CTE + """
+SELECT month_key, count(*) AS rows, CAST(sum(net_sales_eur) AS DECIMAL(22,2)) AS net_sales_eur
+FROM enriched WHERE month_key >= 202601 GROUP BY month_key
+"""

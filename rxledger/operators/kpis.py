@@ -19,6 +19,7 @@ from rxledger.operators.measures import (
     variance,
     year_of_month,
 )
+from rxledger.operators.enrichment import ENRICHED_LINES_CTE
 from rxledger.sources.tables import SourceTables, as_sources
 
 REPORT_YEAR = 2026
@@ -334,3 +335,43 @@ def approx_line_value_quantiles(
         .agg(F.count(F.lit(1)).alias("lines"), pct.alias("q"))
         .select("brand_name", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) stating what the KPIs compute, used by the tests as an
+# independent check.
+
+AVERAGE_SELLING_PRICE_SQL = ENRICHED_LINES_CTE + """
+SELECT brand_name, year, CAST(sum(net_sales_eur) AS DOUBLE) AS net_sales, CAST(sum(units) AS BIGINT) AS units,
+       CASE WHEN sum(units) <> 0 THEN CAST(sum(net_sales_eur) AS DOUBLE) / sum(units) END AS asp
+FROM enriched GROUP BY brand_name, year
+"""
+
+GROSS_TO_NET_PCT_SQL = ENRICHED_LINES_CTE + """
+SELECT brand_name, year, CAST(sum(gross_sales_eur) AS DOUBLE) AS gross_sales,
+       CAST(sum(discount_eur + rebate_eur) AS DOUBLE) AS deductions,
+       CASE WHEN sum(gross_sales_eur) <> 0
+            THEN CAST(sum(discount_eur + rebate_eur) AS DOUBLE) / CAST(sum(gross_sales_eur) AS DOUBLE) END AS gtn_pct
+FROM enriched GROUP BY brand_name, year
+"""
+
+TOP_BRANDS_SQL = ENRICHED_LINES_CTE + """
+, t AS (SELECT year, brand_name, sum(net_sales_eur) AS net FROM enriched GROUP BY year, brand_name)
+, r AS (SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY net DESC, brand_name) AS INTEGER) AS brand_rank,
+               brand_name, CAST(net AS DOUBLE) AS net_sales FROM t)
+SELECT * FROM r WHERE brand_rank <= 5
+"""
+
+YOY_GROWTH_SQL = ENRICHED_LINES_CTE + """
+, m AS (SELECT region, month_key, sum(net_sales_eur) AS net FROM enriched GROUP BY region, month_key)
+SELECT a.region, a.month_key, CAST(a.net AS DOUBLE) AS net_sales, CAST(b.net AS DOUBLE) AS prior_net_sales,
+       CASE WHEN b.net <> 0 THEN (CAST(a.net AS DOUBLE) - CAST(b.net AS DOUBLE)) / CAST(b.net AS DOUBLE) END AS growth_pct
+FROM m a LEFT JOIN m b ON a.region = b.region AND b.month_key = a.month_key - 100
+"""
+
+CONSOLIDATION_SUMMARY_SQL = ENRICHED_LINES_CTE + """
+SELECT brand_name, region, month_key, count(*) AS lines, CAST(sum(net_sales_eur) AS DOUBLE) AS net_sales,
+       CAST(sum(net_sales_eur) AS DOUBLE) / count(*) AS avg_net_sales, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(units) AS DOUBLE) / count(*) AS avg_units
+FROM enriched GROUP BY brand_name, region, month_key
+"""

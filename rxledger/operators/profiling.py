@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.parse import month_key_of, parse_iso_date
 from rxledger.functions.text import normalise_code, strip_white
 from rxledger.operators.enrichment import line_net
+from rxledger.functions.text import WHITESPACE as _WS
 from rxledger.sources.tables import SOURCE_TABLES, SourceTables, as_sources
 
 
@@ -212,3 +213,36 @@ def orphan_keys(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     cust = missing("customer", normalise_code("customer_code"), src.customer_sheet, "customer_code", True)
     mon = missing("month", month.cast("string"), src.calendar_sheet, "month_key", False)
     return sku.unionByName(cust).unionByName(mon)
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) stating what the profiles compute, used by the tests
+# as an independent check.
+
+CODE_LENGTH_HISTOGRAM_SQL = """
+SELECT CAST(length(sku_code) AS INTEGER) AS code_length, count(*) AS rows FROM sales_extract GROUP BY 1
+"""
+
+CODE_HYGIENE_SQL = f"""
+SELECT 'sku_code' AS column_name,
+       count(*) FILTER (WHERE sku_code <> trim(sku_code, '{_WS}')) AS padded_rows,
+       count(*) FILTER (WHERE sku_code <> upper(sku_code)) AS lower_rows,
+       count(*) FILTER (WHERE sku_code IS NULL) AS null_rows
+FROM sales_extract
+UNION ALL
+SELECT 'customer_code',
+       count(*) FILTER (WHERE customer_code <> trim(customer_code, '{_WS}')),
+       count(*) FILTER (WHERE customer_code <> upper(customer_code)),
+       count(*) FILTER (WHERE customer_code IS NULL)
+FROM sales_extract
+"""
+
+DATE_COVERAGE_SQL = f"""
+WITH d AS (
+  SELECT CASE WHEN regexp_full_match(trim(invoice_date, '{_WS}'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+              THEN CAST(try_strptime(trim(invoice_date, '{_WS}'), '%Y-%m-%d') AS DATE) END AS d
+  FROM sales_extract)
+SELECT min(d) AS first_date, max(d) AS last_date, count(DISTINCT year(d) * 100 + month(d)) AS months,
+       count(*) FILTER (WHERE d IS NULL) AS unreadable_rows
+FROM d
+"""

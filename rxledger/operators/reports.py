@@ -23,6 +23,7 @@ from rxledger.operators.measures import (
     variance,
     year_of_month,
 )
+from rxledger.operators.enrichment import ENRICHED_LINES_CTE
 from rxledger.sources.tables import SourceTables, as_sources
 
 REPORT_YEAR = 2026
@@ -382,3 +383,74 @@ def sales_measures_by_brand_month(spark: SparkSession, source: "str | SourceTabl
         to_double("gross_margin").alias("gross_margin"),
         safe_ratio("gross_margin", "net_sales").alias("gm_pct"),
     )
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) stating what the report tables compute, used by the
+# tests as an independent check (report year 2026).
+
+_BUDGET = "lower(version) LIKE 'budget%'"
+
+REGION_PERFORMANCE_SQL = ENRICHED_LINES_CTE + f"""
+, lines AS (SELECT * FROM enriched WHERE year = 2026)
+, s AS (SELECT region, sum(net_sales_eur) AS net, sum(gross_margin_eur) AS margin FROM lines GROUP BY region)
+, m AS (SELECT te.region, sum(market_value_eur) AS mv FROM market_sheet mk
+        JOIN territory_sheet te ON mk.territory_code = te.territory_code
+        WHERE mk.month_key BETWEEN 202601 AND 202612 GROUP BY te.region)
+, b AS (SELECT te.region, pl.month_key, sum(pl.net_sales_eur) AS budget FROM plan_sheet pl
+        JOIN territory_sheet te ON pl.territory_code = te.territory_code
+        WHERE {_BUDGET} AND pl.month_key BETWEEN 202601 AND 202612 GROUP BY te.region, pl.month_key)
+, sm AS (SELECT region, month_key FROM lines GROUP BY region, month_key)
+, p AS (SELECT sm.region, sum(b.budget) AS p FROM sm LEFT JOIN b ON sm.region = b.region AND sm.month_key = b.month_key
+        GROUP BY sm.region)
+, regions AS (SELECT region FROM s UNION SELECT region FROM m UNION SELECT region FROM b)
+, r AS (
+  SELECT rg.region, CAST(s.net AS DOUBLE) AS net_sales,
+         CASE WHEN s.net <> 0 THEN CAST(s.margin AS DOUBLE) / CAST(s.net AS DOUBLE) END AS gm_pct,
+         CASE WHEN m.mv <> 0 THEN CAST(s.net AS DOUBLE) / CAST(m.mv AS DOUBLE) END AS market_share_pct,
+         CASE WHEN p.p <> 0 THEN (CAST(s.net AS DOUBLE) - CAST(p.p AS DOUBLE)) / CAST(p.p AS DOUBLE) END AS var_vs_budget_pct
+  FROM regions rg LEFT JOIN s ON rg.region = s.region LEFT JOIN m ON rg.region = m.region
+  LEFT JOIN p ON rg.region = p.region)
+SELECT * FROM r
+WHERE net_sales IS NOT NULL OR gm_pct IS NOT NULL OR market_share_pct IS NOT NULL OR var_vs_budget_pct IS NOT NULL
+"""
+
+DRILL_ACROSS_SQL = ENRICHED_LINES_CTE + f"""
+, s AS (SELECT region, month_key, sum(net_sales_eur) AS net FROM enriched WHERE year = 2026 GROUP BY ALL)
+, b AS (SELECT te.region, pl.month_key, sum(pl.net_sales_eur) AS budget FROM plan_sheet pl
+        JOIN territory_sheet te ON pl.territory_code = te.territory_code
+        WHERE {_BUDGET} AND pl.month_key BETWEEN 202601 AND 202612 GROUP BY ALL)
+, m AS (SELECT te.region, mk.month_key, sum(market_value_eur) AS mv FROM market_sheet mk
+        JOIN territory_sheet te ON mk.territory_code = te.territory_code
+        WHERE mk.month_key BETWEEN 202601 AND 202612 GROUP BY ALL)
+, k AS (SELECT region, month_key FROM s UNION SELECT region, month_key FROM b UNION SELECT region, month_key FROM m)
+SELECT k.region, k.month_key, CAST(s.net AS DOUBLE) AS net_sales, CAST(b.budget AS DOUBLE) AS budget_net_sales,
+       CAST(m.mv AS DOUBLE) AS market_value
+FROM k LEFT JOIN s USING (region, month_key) LEFT JOIN b USING (region, month_key) LEFT JOIN m USING (region, month_key)
+WHERE s.net IS NOT NULL OR b.budget IS NOT NULL OR m.mv IS NOT NULL
+"""
+
+PLAN_NET_SALES_SQL = f"""
+SELECT te.region, pl.month_key, CAST(sum(pl.net_sales_eur) AS DOUBLE) AS budget_net_sales
+FROM plan_sheet pl JOIN territory_sheet te ON pl.territory_code = te.territory_code
+WHERE {_BUDGET} GROUP BY te.region, pl.month_key
+"""
+
+SALES_MEASURES_BY_BRAND_MONTH_SQL = ENRICHED_LINES_CTE + """
+SELECT brand_name, month_key, CAST(sum(net_sales_eur) AS DOUBLE) AS net_sales, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(gross_margin_eur) AS DOUBLE) AS gross_margin,
+       CASE WHEN sum(net_sales_eur) <> 0 THEN CAST(sum(gross_margin_eur) AS DOUBLE) / CAST(sum(net_sales_eur) AS DOUBLE) END
+         AS gm_pct
+FROM enriched GROUP BY brand_name, month_key
+"""
+
+MARKET_SHARE_BY_BRAND_REGION_SQL = ENRICHED_LINES_CTE + """
+, s AS (SELECT brand_name, region, year, sum(net_sales_eur) AS net FROM enriched GROUP BY ALL)
+, m AS (SELECT mk.brand AS brand_name, te.region, CAST(floor(mk.month_key / 100) AS INTEGER) AS year,
+               sum(mk.market_value_eur) AS mv
+        FROM market_sheet mk JOIN territory_sheet te ON mk.territory_code = te.territory_code GROUP BY ALL)
+SELECT coalesce(s.brand_name, m.brand_name) AS brand_name, coalesce(s.region, m.region) AS region,
+       coalesce(s.year, m.year) AS year, CAST(s.net AS DOUBLE) AS net_sales, CAST(m.mv AS DOUBLE) AS market_value,
+       CASE WHEN m.mv <> 0 THEN CAST(s.net AS DOUBLE) / CAST(m.mv AS DOUBLE) END AS market_share_pct
+FROM s FULL JOIN m ON s.brand_name = m.brand_name AND s.region = m.region AND s.year = m.year
+"""
