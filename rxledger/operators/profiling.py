@@ -14,6 +14,7 @@ from rxledger.functions.parse import month_key_of, parse_iso_date
 from rxledger.functions.text import normalise_code, strip_white
 from rxledger.operators.enrichment import line_net
 from rxledger.functions.text import WHITESPACE as _WS
+from rxledger.operators.cleaning import TAGGED_LINES_CTE
 from rxledger.sources.tables import SOURCE_TABLES, SourceTables, as_sources
 
 
@@ -48,69 +49,82 @@ def profile_nulls(spark: SparkSession, source: "str | SourceTables") -> DataFram
     return counts.select(stack)
 
 
-def exact_quantiles(df: DataFrame, col: str, qs: tuple[float, ...], n: int, accuracy: int = 1_000_000) -> list:
-    """Aggregate expressions for exact interpolated quantiles of ``col`` without one-task sorting.
+def exact_quantiles(df: DataFrame, cols: list[str], qs: tuple[float, ...], counts: dict, accuracy: int = 1_000_000) -> dict:
+    """Aggregate expressions for exact interpolated quantiles without sorting a column in one task.
 
     Position ``(n-1)*q`` (from 0) is interpolated between its two neighbours.
     A quantile sketch first brackets each position: with ``accuracy`` A the
-    sketch's rank error is at most n/A, so the bracket of half-width
+    sketch's rank error is at most n/A, so a bracket of half-width
     ``5/A + 3/n`` in quantile space always holds both neighbours.  Only the
     values inside the bracket (about 12n/A of them) are gathered and sorted;
-    values below it are just counted.  Returns one Column per quantile.
+    values below it are just counted.  One pass finds every bracket; the
+    returned expressions (``{(col, q): Column}``) finish in one more pass.
     """
-    if n == 0:
-        return [F.lit(None).cast("double") for _ in qs]
-    w = min(0.5, 5.0 / accuracy + 3.0 / n)
-    v = F.col(col).cast("double")
-    out = []
-    bounds = df.agg(
-        *[
-            F.percentile_approx(v, [max(0.0, q - w), min(1.0, q + w)], accuracy).alias(f"b{i}")
-            for i, q in enumerate(qs)
-        ]
-    ).first()
-    for i, q in enumerate(qs):
-        lo, hi = bounds[f"b{i}"]
-        pos = (n - 1) * q
-        k0 = int(pos)
-        k1 = min(k0 + 1, n - 1)
-        frac = pos - k0
-        inside = v.between(F.lit(lo), F.lit(hi))
-        below = F.count_if(v < F.lit(lo))
-        bracket = F.sort_array(F.collect_list(F.when(inside, v)))
-        x0 = F.element_at(bracket, (F.lit(k0) - below + 1).cast("int"))
-        x1 = F.element_at(bracket, (F.lit(k1) - below + 1).cast("int"))
-        out.append(x0 + (x1 - x0) * F.lit(frac))
+    sketch = []
+    for c in cols:
+        n = counts[c]
+        if n == 0:
+            continue
+        w = min(0.5, 5.0 / accuracy + 3.0 / n)
+        bounds = [x for q in qs for x in (max(0.0, q - w), min(1.0, q + w))]
+        sketch.append(F.percentile_approx(F.col(c).cast("double"), bounds, accuracy).alias(c))
+    found = df.agg(*sketch).first() if sketch else {}
+    out = {}
+    for c in cols:
+        n = counts[c]
+        v = F.col(c).cast("double")
+        for i, q in enumerate(qs):
+            if n == 0:
+                out[(c, q)] = F.lit(None).cast("double")
+                continue
+            lo, hi = found[c][2 * i], found[c][2 * i + 1]
+            pos = (n - 1) * q
+            k0 = int(pos)
+            k1 = min(k0 + 1, n - 1)
+            below = F.count_if(v < F.lit(lo))
+            bracket = F.sort_array(F.collect_list(F.when(v.between(F.lit(lo), F.lit(hi)), v)))
+            x0 = F.element_at(bracket, (F.lit(k0) - below + 1).cast("int"))
+            x1 = F.element_at(bracket, (F.lit(k1) - below + 1).cast("int"))
+            out[(c, q)] = x0 + (x1 - x0) * F.lit(pos - k0)
     return out
 
 
 def profile_numeric(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max of clean numeric columns.
 
-    Quartiles are exact (linear interpolation at position (n-1)*q) yet never
-    sort a whole column in one task; see ``exact_quantiles``.
+    The clean values are checkpointed once; counts, quantile brackets and the
+    final statistics are then three passes over them, each covering every
+    column.  Quartiles are exact yet never sort a whole column in one task
+    (see ``exact_quantiles``).
     """
     clean = as_sources(spark, source).clean.withColumn("net_sales_eur", line_net())
-    clean = clean.select("units", "gross_sales_eur", "discount_eur", "rebate_eur", "net_sales_eur")
-    cols = clean.columns
-    counts = clean.agg(*[F.count(c).alias(c) for c in cols]).first()
+    cols = ["units", "gross_sales_eur", "discount_eur", "rebate_eur", "net_sales_eur"]
+    values = clean.select(*[F.col(c).cast("double").alias(c) for c in cols]).checkpoint()
+    counts = values.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
     qs = (0.25, 0.5, 0.75)
-    rows = []
+    quantiles = exact_quantiles(values, cols, qs, counts)
+    stats = []
     for c in cols:
-        v = F.col(c).cast("double")
-        stats = clean.agg(
-            F.count(v).alias("n"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            *[x.alias(f"p{int(q * 100)}") for q, x in zip(qs, exact_quantiles(clean, c, qs, counts[c]))],
-            F.max(v).alias("max"),
+        stats += [
+            F.count(c).alias(f"{c}__n"),
+            F.avg(c).alias(f"{c}__mean"),
+            F.stddev_samp(c).alias(f"{c}__std"),
+            F.min(c).alias(f"{c}__min"),
+            *[quantiles[(c, q)].alias(f"{c}__p{int(q * 100)}") for q in qs],
+            F.max(c).alias(f"{c}__max"),
+        ]
+    fields = ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]
+    one = values.agg(*stats)
+    return one.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{f}").alias(f) for f in fields])
+                    for c in cols
+                ]
+            )
         )
-        rows.append(stats.select(F.lit(c).alias("column_name"), "*"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    )
 
 
 # Keys checked for uniqueness: (table, key columns).
@@ -246,3 +260,16 @@ SELECT min(d) AS first_date, max(d) AS last_date, count(DISTINCT year(d) * 100 +
        count(*) FILTER (WHERE d IS NULL) AS unreadable_rows
 FROM d
 """
+
+PROFILE_NUMERIC_SQL = TAGGED_LINES_CTE + """
+, v AS (
+  SELECT 'units' AS column_name, CAST(units AS DOUBLE) AS x FROM tagged WHERE reason IS NULL
+  UNION ALL SELECT 'gross_sales_eur', CAST(gross_sales_eur AS DOUBLE) FROM tagged WHERE reason IS NULL
+  UNION ALL SELECT 'discount_eur', CAST(discount_eur AS DOUBLE) FROM tagged WHERE reason IS NULL
+  UNION ALL SELECT 'rebate_eur', CAST(rebate_eur AS DOUBLE) FROM tagged WHERE reason IS NULL
+  UNION ALL SELECT 'net_sales_eur', CAST(gross_sales_eur - discount_eur - rebate_eur AS DOUBLE) FROM tagged WHERE reason IS NULL
+)
+SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM v GROUP BY column_name
+"""

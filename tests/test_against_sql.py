@@ -31,6 +31,7 @@ CASES = [
     (profiling.code_length_histogram, profiling.CODE_LENGTH_HISTOGRAM_SQL),
     (profiling.code_hygiene, profiling.CODE_HYGIENE_SQL),
     (profiling.date_coverage, profiling.DATE_COVERAGE_SQL),
+    (profiling.profile_numeric, profiling.PROFILE_NUMERIC_SQL),
 ]
 
 
