@@ -337,6 +337,26 @@ def approx_line_value_quantiles(
     )
 
 
+def channel_mix(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Net sales by customer channel and year, with each channel's share of the year.
+
+    Channel reaches sales only (plans and market data carry no channel).  The
+    year total comes from the same per-(year, channel) aggregate, so the share
+    needs no second pass over the lines.
+    """
+    sums = as_sources(spark, source).enriched.groupBy("year", "channel").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_sales_eur").alias("net")
+    )
+    year_total = F.sum("net").over(Window.partitionBy("year"))
+    return sums.select(
+        "year",
+        "channel",
+        "lines",
+        to_double("net").alias("net_sales"),
+        safe_ratio("net", year_total).alias("share_of_year"),
+    )
+
+
 # ----------------------------------------------------------------- checks
 # SQL (DuckDB dialect) stating what the KPIs compute, used by the tests as an
 # independent check.
@@ -375,3 +395,11 @@ SELECT brand_name, region, month_key, count(*) AS lines, CAST(sum(net_sales_eur)
        CAST(sum(units) AS DOUBLE) / count(*) AS avg_units
 FROM enriched GROUP BY brand_name, region, month_key
 """
+
+CHANNEL_MIX_SQL = ENRICHED_LINES_CTE + """
+, s AS (SELECT year, channel, count(*) AS lines, sum(net_sales_eur) AS net FROM enriched GROUP BY year, channel)
+SELECT year, channel, lines, CAST(net AS DOUBLE) AS net_sales,
+       CASE WHEN sum(net) OVER (PARTITION BY year) <> 0
+            THEN CAST(net AS DOUBLE) / CAST(sum(net) OVER (PARTITION BY year) AS DOUBLE) END AS share_of_year
+FROM s
+"""

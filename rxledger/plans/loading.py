@@ -177,8 +177,7 @@ def historical_load_into(warehouse: Warehouse, src: SourceTables, loaded_at=None
 
     # The tagged lines feed the checks, the fact and the quarantine: compute
     # them once and cut the lineage in the shared checkpoint folder.
-    src.__dict__["tagged"] = src.tagged.checkpoint()
-    src.__dict__.pop("clean", None)
+    src.materialise()
     candidates = warehouse_candidates(src)
     violations = constraint_violations(candidates).where(F.col("violations") > 0).collect()
     for v in violations:

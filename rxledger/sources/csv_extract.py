@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 
 from rxledger.sources.tables import broadcast_if_small
 
+# Text exactly as delivered: no trimming of leading or trailing spaces.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # Extract header: the eight columns an extract file must carry.
 EXTRACT_HEADER = (
     "Transaction_ID",
@@ -70,13 +78,12 @@ def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) ->
     ``root`` is the inbox folder; ``source_file`` is each file's path below it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    header = spark.read.option("header", True).csv(paths[0]).columns
+    header = spark.read.options(**CSV_OPTIONS).csv(paths[0]).columns
     check_header(header)
     schema = ", ".join(f"`{c}` string" for c in header)
     raw = (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("encoding", "UTF-8")
+        .options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .csv(paths)
         .select(

@@ -16,12 +16,22 @@ from rxledger.sources.tables import SourceTables, as_sources
 from rxledger.sources.warehouse import work_root
 
 
+# Values are written and read exactly as held: Spark's CSV writer would
+# otherwise trim leading and trailing spaces, silently repairing padded codes.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

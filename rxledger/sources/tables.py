@@ -72,6 +72,20 @@ class SourceTables:
         """Distinct non-null values of one dimension column."""
         return self.frames[name].select(col).where(F.col(col).isNotNull()).distinct()
 
+    def materialise(self) -> "SourceTables":
+        """Compute the tagged and enriched lines once for jobs that read them many times.
+
+        Uses a reliable checkpoint (the shared ``spark.checkpoint.dir``), which
+        also cuts the lineage so a lost executor recomputes nothing upstream.
+        """
+        if not self.__dict__.get("_materialised"):
+            self.__dict__["tagged"] = self.tagged.checkpoint()
+            self.__dict__.pop("clean", None)
+            self.__dict__.pop("enriched", None)
+            self.__dict__["enriched"] = self.enriched.checkpoint()
+            self.__dict__["_materialised"] = True
+        return self
+
     # Derived frames.  Imports are local to keep the module graph acyclic.
     @cached_property
     def tagged(self) -> DataFrame:

@@ -28,6 +28,7 @@ CASES = [
     (kpis.top_brands, kpis.TOP_BRANDS_SQL),
     (kpis.yoy_growth, kpis.YOY_GROWTH_SQL),
     (kpis.consolidation_summary, kpis.CONSOLIDATION_SUMMARY_SQL),
+    (kpis.channel_mix, kpis.CHANNEL_MIX_SQL),
     (profiling.code_length_histogram, profiling.CODE_LENGTH_HISTOGRAM_SQL),
     (profiling.code_hygiene, profiling.CODE_HYGIENE_SQL),
     (profiling.date_coverage, profiling.DATE_COVERAGE_SQL),
