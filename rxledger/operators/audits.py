@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.parse import month_key_of, parse_iso_date
+from rxledger.functions.text import WHITESPACE as _WS
 from rxledger.functions.text import file_month_key
 from rxledger.operators.cleaning import RAW_COLUMNS, missing_id
 from rxledger.sources.tables import SourceTables, as_sources
@@ -74,3 +75,18 @@ def period_overlap_guard(spark: SparkSession, source: "str | SourceTables") -> D
         F.when(F.col("hi").isNotNull(), F.last_day(first_day(F.col("hi")))).alias("range_end"),
         F.coalesce("overlap_rows", F.lit(0)).cast("bigint").alias("overlap_rows"),
     )
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) stating what the audits compute, used by the tests as
+# an independent check.
+RESENT_TRANSACTION_AUDIT_SQL = f"""
+SELECT transaction_id, count(DISTINCT source_file) AS files, count(*) AS rows,
+       min(source_file) AS first_file, max(source_file) AS last_file,
+       count(DISTINCT (invoice_date, sku_code, customer_code, units, gross_sales_eur, discount_eur, rebate_eur)) > 1
+         AS values_differ
+FROM sales_extract
+WHERE NOT (transaction_id IS NULL OR trim(transaction_id, '{_WS}') = '')
+GROUP BY transaction_id
+HAVING count(DISTINCT source_file) >= 2
+"""

@@ -440,3 +440,24 @@ SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE blank_id) AS blank_
        count(*) FILTER (WHERE blank_id OR bad_date OR bad_units) = 0 AS accepted
 FROM g GROUP BY source_file
 """
+
+REJECT_FUTURE_DATE_SQL = TAGGED_LINES_CTE + """
+, future AS (
+  SELECT CASE
+           WHEN reason IN ('missing transaction_id', 'duplicate transaction_id', 'sku not in dim_product',
+                           'customer not in dim_customer', 'null invoice_date') THEN reason
+           WHEN invoice_date > last_day(make_date(CAST(regexp_extract(source_file, '(\\d{4})_\\d{2}\\.csv$', 1) AS INTEGER),
+                                                  CAST(regexp_extract(source_file, '\\d{4}_(\\d{2})\\.csv$', 1) AS INTEGER), 1))
+             THEN 'future invoice_date'
+           ELSE reason END AS reason
+  FROM tagged)
+SELECT reason, count(*) AS rows FROM future GROUP BY reason
+"""
+
+ADJACENT_DUPLICATE_FLAG_SQL = """
+SELECT source_file, file_row, transaction_id, invoice_date,
+       coalesce(transaction_id IS NOT NULL AND lag(transaction_id) OVER (
+         PARTITION BY invoice_date ORDER BY transaction_id NULLS FIRST, source_file, file_row) = transaction_id, false)
+         AS dup_flag
+FROM sales_extract
+"""

@@ -403,3 +403,20 @@ SELECT year, channel, lines, CAST(net AS DOUBLE) AS net_sales,
             THEN CAST(net AS DOUBLE) / CAST(sum(net) OVER (PARTITION BY year) AS DOUBLE) END AS share_of_year
 FROM s
 """
+
+UNIT_MARKET_SHARE_SQL = ENRICHED_LINES_CTE + """
+, s AS (SELECT brand_name, region, year, sum(units) AS u FROM enriched GROUP BY ALL)
+, m AS (SELECT mk.brand AS brand_name, te.region, CAST(floor(mk.month_key / 100) AS INTEGER) AS year,
+               sum(mk.market_units) AS mu
+        FROM market_sheet mk JOIN territory_sheet te ON mk.territory_code = te.territory_code GROUP BY ALL)
+SELECT coalesce(s.brand_name, m.brand_name) AS brand_name, coalesce(s.region, m.region) AS region,
+       coalesce(s.year, m.year) AS year, CAST(s.u AS BIGINT) AS units, CAST(m.mu AS BIGINT) AS market_units,
+       CASE WHEN m.mu <> 0 THEN CAST(s.u AS DOUBLE) / CAST(m.mu AS DOUBLE) END AS unit_share_pct
+FROM s FULL JOIN m ON s.brand_name = m.brand_name AND s.region = m.region AND s.year = m.year
+"""
+
+SALES_PER_TERRITORY_REP_SQL = ENRICHED_LINES_CTE + """
+SELECT territory_code, year, any_value(sales_rep) AS sales_rep, count(*) AS lines,
+       CAST(sum(net_sales_eur) AS DOUBLE) AS net_sales
+FROM enriched GROUP BY territory_code, year
+"""

@@ -273,3 +273,47 @@ SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x)
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
 FROM v GROUP BY column_name
 """
+
+KEY_UNIQUENESS_SQL = """
+SELECT 'sales_extract' AS table_name, 'transaction_id' AS key_columns, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT transaction_id FROM sales_extract)) AS distinct_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT transaction_id FROM sales_extract)) AS duplicates
+FROM sales_extract
+UNION ALL
+SELECT 'customer_sheet', 'customer_code', count(*), (SELECT count(*) FROM (SELECT DISTINCT customer_code FROM customer_sheet)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT customer_code FROM customer_sheet)) FROM customer_sheet
+UNION ALL
+SELECT 'product_sheet', 'sku_code', count(*), (SELECT count(*) FROM (SELECT DISTINCT sku_code FROM product_sheet)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT sku_code FROM product_sheet)) FROM product_sheet
+UNION ALL
+SELECT 'territory_sheet', 'territory_code', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT territory_code FROM territory_sheet)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT territory_code FROM territory_sheet)) FROM territory_sheet
+UNION ALL
+SELECT 'plan_sheet', 'version,month_key,sku_code,territory_code', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT version, month_key, sku_code, territory_code FROM plan_sheet)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT version, month_key, sku_code, territory_code FROM plan_sheet))
+FROM plan_sheet
+UNION ALL
+SELECT 'market_sheet', 'month_key,brand,territory_code', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT month_key, brand, territory_code FROM market_sheet)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT month_key, brand, territory_code FROM market_sheet))
+FROM market_sheet
+"""
+
+ORPHAN_KEYS_SQL = TAGGED_LINES_CTE + f"""
+, raw AS (
+  SELECT upper(trim(sku_code, '{_WS}')) AS sku, upper(trim(customer_code, '{_WS}')) AS cust,
+         CASE WHEN regexp_full_match(trim(invoice_date, '{_WS}'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+              THEN CAST(try_strptime(trim(invoice_date, '{_WS}'), '%Y-%m-%d') AS DATE) END AS d
+  FROM sales_extract)
+SELECT 'sku' AS kind, sku AS code, count(*) AS rows FROM raw
+WHERE sku IS NULL OR sku NOT IN (SELECT sku_code FROM product_sheet WHERE sku_code IS NOT NULL) GROUP BY sku
+UNION ALL
+SELECT 'customer', cust, count(*) FROM raw
+WHERE cust IS NULL OR cust NOT IN (SELECT customer_code FROM customer_sheet WHERE customer_code IS NOT NULL) GROUP BY cust
+UNION ALL
+SELECT 'month', CAST(year(d) * 100 + month(d) AS VARCHAR), count(*) FROM raw
+WHERE d IS NOT NULL AND year(d) * 100 + month(d) NOT IN (SELECT month_key FROM calendar_sheet WHERE month_key IS NOT NULL)
+GROUP BY 2
+"""

@@ -454,3 +454,63 @@ SELECT coalesce(s.brand_name, m.brand_name) AS brand_name, coalesce(s.region, m.
        CASE WHEN m.mv <> 0 THEN CAST(s.net AS DOUBLE) / CAST(m.mv AS DOUBLE) END AS market_share_pct
 FROM s FULL JOIN m ON s.brand_name = m.brand_name AND s.region = m.region AND s.year = m.year
 """
+
+NET_SALES_YTD_SQL = ENRICHED_LINES_CTE + """
+, m AS (SELECT region, year, month_key, sum(net_sales_eur) AS net FROM enriched GROUP BY ALL)
+, grid AS (SELECT r.region, c.month_key, c.year FROM (SELECT DISTINCT region FROM territory_sheet) r, calendar_sheet c)
+SELECT g.region, g.month_key, CAST(sum(m.net) AS DOUBLE) AS ytd_net_sales
+FROM grid g JOIN m ON m.region = g.region AND m.year = g.year AND m.month_key <= g.month_key
+GROUP BY g.region, g.month_key
+"""
+
+VAR_VS_BUDGET_BY_BRAND_REGION_SQL = ENRICHED_LINES_CTE + f"""
+, s AS (SELECT brand_name, region, month_key, sum(net_sales_eur) AS net FROM enriched WHERE year = 2026 GROUP BY ALL)
+, b AS (SELECT p.brand AS brand_name, te.region, pl.month_key, sum(pl.net_sales_eur) AS budget
+        FROM plan_sheet pl JOIN product_sheet p ON pl.sku_code = p.sku_code
+        JOIN territory_sheet te ON pl.territory_code = te.territory_code
+        WHERE {_BUDGET} AND pl.month_key BETWEEN 202601 AND 202612 GROUP BY ALL)
+, c AS (SELECT s.brand_name, s.region, sum(s.net) AS net, sum(b.budget) AS p
+        FROM s LEFT JOIN b USING (brand_name, region, month_key) GROUP BY s.brand_name, s.region)
+SELECT brand_name, region, CAST(net AS DOUBLE) AS net_sales, CAST(p AS DOUBLE) AS budget_in_sales_months,
+       CASE WHEN p <> 0 THEN (CAST(net AS DOUBLE) - CAST(p AS DOUBLE)) / CAST(p AS DOUBLE) END AS var_vs_budget_pct
+FROM c
+"""
+
+BVA_KPIS_SQL = ENRICHED_LINES_CTE + f"""
+, lines AS (SELECT * FROM enriched WHERE year = 2026)
+, b AS (SELECT month_key, sum(net_sales_eur) AS budget FROM plan_sheet
+        WHERE {_BUDGET} AND month_key BETWEEN 202601 AND 202612 GROUP BY month_key)
+SELECT CAST((SELECT sum(net_sales_eur) FROM lines) AS DOUBLE) AS net_sales,
+       CASE WHEN p <> 0 THEN ((SELECT CAST(sum(net_sales_eur) AS DOUBLE) FROM lines) - CAST(p AS DOUBLE)) / CAST(p AS DOUBLE)
+       END AS var_vs_budget_pct,
+       CAST((SELECT sum(budget) FROM b) AS DOUBLE) AS budget_full_year
+FROM (SELECT sum(budget) AS p FROM b WHERE month_key IN (SELECT month_key FROM lines))
+"""
+
+SALES_BY_BRAND_SKU_SQL = ENRICHED_LINES_CTE + """
+SELECT CASE WHEN grouping(brand_name) = 1 THEN 'total' WHEN grouping(sku_name) = 1 THEN 'brand' ELSE 'sku' END AS level,
+       brand_name, sku_name, CAST(sum(net_sales_eur) AS DOUBLE) AS net_sales
+FROM enriched WHERE year = 2026
+GROUP BY ROLLUP (brand_name, sku_name)
+"""
+
+TOTALS_AND_DRILL_SQL = ENRICHED_LINES_CTE + """
+SELECT CASE WHEN grouping(country) = 1 THEN 'total' WHEN grouping(region) = 1 THEN 'country'
+            WHEN grouping(territory_code) = 1 THEN 'region' ELSE 'territory' END AS level,
+       country, region, territory_code, CAST(sum(net_sales_eur) AS DOUBLE) AS net_sales,
+       CASE WHEN sum(net_sales_eur) <> 0
+            THEN CAST(coalesce(sum(gross_margin_eur), 0) AS DOUBLE) / CAST(sum(net_sales_eur) AS DOUBLE) END AS gm_pct
+FROM enriched WHERE year = 2026
+GROUP BY ROLLUP (country, region, territory_code)
+"""
+
+SLICER_VALUES_SQL = """
+SELECT 'year' AS slicer, CAST(year AS VARCHAR) AS value, CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS position
+FROM (SELECT DISTINCT year FROM calendar_sheet)
+UNION ALL
+SELECT 'month', month_name, CAST(row_number() OVER (ORDER BY s, month_name) AS INTEGER)
+FROM (SELECT month_name, min(month_start) AS s FROM calendar_sheet GROUP BY month_name)
+UNION ALL
+SELECT 'region', region, CAST(row_number() OVER (ORDER BY region) AS INTEGER)
+FROM (SELECT DISTINCT region FROM territory_sheet)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_rows
-from rxledger.operators import cleaning, enrichment, kpis, profiling, reports
+from rxledger.operators import audits, cleaning, enrichment, kpis, profiling, reports
 
 CASES = [
     (cleaning.clean_and_quarantine, cleaning.CLEAN_AND_QUARANTINE_SQL),
@@ -33,6 +33,19 @@ CASES = [
     (profiling.code_hygiene, profiling.CODE_HYGIENE_SQL),
     (profiling.date_coverage, profiling.DATE_COVERAGE_SQL),
     (profiling.profile_numeric, profiling.PROFILE_NUMERIC_SQL),
+    (profiling.key_uniqueness, profiling.KEY_UNIQUENESS_SQL),
+    (profiling.orphan_keys, profiling.ORPHAN_KEYS_SQL),
+    (cleaning.reject_future_date, cleaning.REJECT_FUTURE_DATE_SQL),
+    (cleaning.adjacent_duplicate_flag, cleaning.ADJACENT_DUPLICATE_FLAG_SQL),
+    (audits.resent_transaction_audit, audits.RESENT_TRANSACTION_AUDIT_SQL),
+    (reports.net_sales_ytd, reports.NET_SALES_YTD_SQL),
+    (reports.var_vs_budget_by_brand_region, reports.VAR_VS_BUDGET_BY_BRAND_REGION_SQL),
+    (reports.bva_kpis, reports.BVA_KPIS_SQL),
+    (reports.sales_by_brand_sku, reports.SALES_BY_BRAND_SKU_SQL),
+    (reports.totals_and_drill, reports.TOTALS_AND_DRILL_SQL),
+    (reports.slicer_values, reports.SLICER_VALUES_SQL),
+    (kpis.unit_market_share, kpis.UNIT_MARKET_SHARE_SQL),
+    (kpis.sales_per_territory_rep, kpis.SALES_PER_TERRITORY_REP_SQL),
 ]
 
 
