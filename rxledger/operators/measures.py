@@ -106,16 +106,33 @@ def drill_across(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return out
 
 
+def cell_month_sales(enriched: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Sales of each cell and month: the one pass over lines that cell measures share.
+
+    Every measure of a cell (net sales, margin, budget in months with sales)
+    is derived from this small aggregate, so the lines are read and shuffled
+    once even when several measures need them.
+    """
+    return enriched.groupBy(*cell, "month_key").agg(
+        F.sum("net_sales_eur").alias("_net"),
+        F.sum("gross_margin_eur").alias("_margin"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+
+
 def budget_in_sales_months(
-    enriched: DataFrame, budget: DataFrame, cell: Sequence[str]
+    enriched: DataFrame | None, budget: DataFrame, cell: Sequence[str], sales_cm: DataFrame | None = None
 ) -> DataFrame:
     """Per cell: net sales and the budget of the months in which the cell has lines.
 
     Returns ``cell`` columns plus ``net_sales`` (all the cell's lines) and
-    ``budget_in_sales_months`` (null when no such month has budget).
+    ``budget_in_sales_months`` (null when no such month has budget).  Pass
+    ``sales_cm`` (from ``cell_month_sales``) to reuse an aggregate already
+    built for other measures.
     """
     keys = [*cell, "month_key"]
-    sales_cm = enriched.groupBy(*keys).agg(F.sum("net_sales_eur").alias("_net"))
+    if sales_cm is None:
+        sales_cm = cell_month_sales(enriched, cell)
     budget_cm = budget.groupBy(*keys).agg(F.sum("net_sales_eur").alias("_budget"))
     return (
         sales_cm.join(budget_cm, keys, "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.ratios import safe_ratio, to_double
 from rxledger.operators.measures import (
     budget_in_sales_months,
+    cell_month_sales,
     budget_lines,
     drill_across,
     market_lines,
@@ -34,8 +35,8 @@ def _year_lines(src: SourceTables, year: int) -> DataFrame:
 
 
 def region_performance_of(src: SourceTables, year: int = REPORT_YEAR) -> DataFrame:
-    lines = _year_lines(src, year)
-    sales = sales_sums(lines, ["region"]).select("region", "net_sales", "gross_margin")
+    sales_cm = cell_month_sales(_year_lines(src, year), ["region"])
+    sales = sales_cm.groupBy("region").agg(F.sum("_net").alias("net_sales"), F.sum("_margin").alias("gross_margin"))
     market = (
         market_lines(src, with_region=True)
         .where(month_range(year))
@@ -43,7 +44,7 @@ def region_performance_of(src: SourceTables, year: int = REPORT_YEAR) -> DataFra
         .agg(F.sum("market_value_eur").alias("market_value"))
     )
     budget = budget_lines(src, with_region=True).where(month_range(year))
-    bism = budget_in_sales_months(lines, budget, ["region"]).select("region", "budget_in_sales_months")
+    bism = budget_in_sales_months(None, budget, ["region"], sales_cm).select("region", "budget_in_sales_months")
     budget_regions = budget.select("region").distinct().withColumn("_has_budget", F.lit(True))
     table = drill_across([sales, market, bism, budget_regions], ["region"])
     out = table.select(
@@ -86,12 +87,11 @@ def overview_kpis(spark: SparkSession, source: "str | SourceTables", year: int =
     with all months selected it is the whole year's net sales.
     """
     src = as_sources(spark, source)
-    lines = _year_lines(src, year)
-    sales = lines.agg(F.sum("net_sales_eur").alias("net"), F.sum("gross_margin_eur").alias("margin"))
+    sales_cm = cell_month_sales(_year_lines(src, year), [])
+    sales = sales_cm.agg(F.sum("_net").alias("net"), F.sum("_margin").alias("margin"))
     market = market_lines(src).where(month_range(year)).agg(F.sum("market_value_eur").alias("market"))
-    budget = budget_lines(src).where(month_range(year)).withColumn("_all", F.lit(1))
-    bism = budget_in_sales_months(lines.withColumn("_all", F.lit(1)), budget, ["_all"])
-    p = bism.agg(F.sum("budget_in_sales_months").alias("p"))
+    budget = budget_lines(src).where(month_range(year))
+    p = budget_in_sales_months(None, budget, [], sales_cm).select(F.col("budget_in_sales_months").alias("p"))
     return _one_row(sales, market, p).select(
         to_double("net").alias("net_sales_ytd"),
         safe_ratio("margin", "net").alias("gm_pct"),
@@ -181,12 +181,11 @@ def totals_and_drill(spark: SparkSession, source: "str | SourceTables", year: in
 def bva_kpis(spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR) -> DataFrame:
     """Net sales, variance against budget in months with sales, and full-year budget for a year."""
     src = as_sources(spark, source)
-    lines = _year_lines(src, year).withColumn("_all", F.lit(1))
-    budget = budget_lines(src).where(month_range(year)).withColumn("_all", F.lit(1))
-    bism = budget_in_sales_months(lines, budget, ["_all"])
+    sales_cm = cell_month_sales(_year_lines(src, year), [])
+    budget = budget_lines(src).where(month_range(year))
+    p = budget_in_sales_months(None, budget, [], sales_cm).select(F.col("budget_in_sales_months").alias("p"))
     full = budget.agg(F.sum("net_sales_eur").alias("full_year"))
-    sales = lines.agg(F.sum("net_sales_eur").alias("net"))
-    p = bism.agg(F.sum("budget_in_sales_months").alias("p"))
+    sales = sales_cm.agg(F.sum("_net").alias("net"))
     return _one_row(sales, p, full).select(
         to_double("net").alias("net_sales"),
         variance("net", "p").alias("var_vs_budget_pct"),
