@@ -90,3 +90,21 @@ WHERE NOT (transaction_id IS NULL OR trim(transaction_id, '{_WS}') = '')
 GROUP BY transaction_id
 HAVING count(DISTINCT source_file) >= 2
 """
+
+PERIOD_OVERLAP_GUARD_SQL = f"""
+WITH d AS (
+  SELECT source_file,
+         CAST(regexp_extract(source_file, '(\\d{{4}})_\\d{{2}}\\.csv$', 1) || regexp_extract(source_file, '\\d{{4}}_(\\d{{2}})\\.csv$', 1)
+              AS INTEGER) AS fm,
+         CASE WHEN regexp_full_match(trim(invoice_date, '{_WS}'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+              THEN CAST(try_strptime(trim(invoice_date, '{_WS}'), '%Y-%m-%d') AS DATE) END AS d
+  FROM sales_extract
+), f AS (
+  SELECT source_file, any_value(fm) AS fm, CAST(date_trunc('month', min(d)) AS DATE) AS range_start,
+         last_day(max(d)) AS range_end
+  FROM d GROUP BY source_file
+)
+SELECT f.source_file, f.range_start, f.range_end,
+       (SELECT count(*) FROM d WHERE d.fm < f.fm AND d.d BETWEEN f.range_start AND f.range_end) AS overlap_rows
+FROM f
+"""

@@ -461,3 +461,22 @@ SELECT source_file, file_row, transaction_id, invoice_date,
          AS dup_flag
 FROM sales_extract
 """
+
+# The same tagging with duplicates judged within each file, as when a file is
+# loaded on its own.
+TAGGED_PER_FILE_CTE = TAGGED_LINES_CTE.replace(
+    "PARTITION BY CASE WHEN missing THEN NULL ELSE transaction_id END",
+    "PARTITION BY source_file, CASE WHEN missing THEN NULL ELSE transaction_id END",
+)
+
+BATCH_MONTH_BOUNDS_SQL = TAGGED_PER_FILE_CTE + """
+SELECT source_file, min(month_key) FILTER (WHERE reason IS NULL) AS min_month,
+       max(month_key) FILTER (WHERE reason IS NULL) AS max_month
+FROM tagged GROUP BY source_file
+"""
+
+REPAIR_SKU_CODES_SQL = """
+SELECT sku_code, upper(trim(sku_code, ' ')) AS repaired, count(*) AS rows
+FROM sales_extract WHERE sku_code IS NOT NULL
+GROUP BY sku_code HAVING upper(trim(sku_code, ' ')) <> sku_code
+"""

@@ -277,3 +277,10 @@ MONTHLY_TOTALS_SQL = ENRICHED_LINES_CTE + """
 SELECT month_key, count(*) AS rows, CAST(sum(net_sales_eur) AS DECIMAL(22,2)) AS net_sales_eur
 FROM enriched WHERE month_key >= 202601 GROUP BY month_key
 """
+
+PLAN_ENRICHED_SQL = """
+SELECT pl.version AS version_name, pl.month_key, pl.sku_code, pl.territory_code, pl.units, pl.net_sales_eur,
+       p.brand AS brand_name, te.region
+FROM plan_sheet pl LEFT JOIN product_sheet p ON pl.sku_code = p.sku_code
+LEFT JOIN territory_sheet te ON pl.territory_code = te.territory_code
+"""

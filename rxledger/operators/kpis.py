@@ -420,3 +420,70 @@ SELECT territory_code, year, any_value(sales_rep) AS sales_rep, count(*) AS line
        CAST(sum(net_sales_eur) AS DOUBLE) AS net_sales
 FROM enriched GROUP BY territory_code, year
 """
+
+BVA_MATRIX_SQL = ENRICHED_LINES_CTE + """
+, s AS (SELECT region, month_key, sum(net_sales_eur) AS net FROM enriched WHERE year = 2026 GROUP BY ALL)
+, pl AS (SELECT te.region, p.month_key,
+                sum(p.net_sales_eur) FILTER (WHERE lower(p.version) LIKE 'budget%') AS budget,
+                sum(p.net_sales_eur) FILTER (WHERE p.version = 'FC 2026-Q2') AS forecast
+         FROM plan_sheet p JOIN territory_sheet te ON p.territory_code = te.territory_code
+         WHERE p.month_key BETWEEN 202601 AND 202612 GROUP BY ALL)
+, c AS (SELECT s.region, CAST(sum(s.net) AS DOUBLE) AS actual, CAST(sum(pl.budget) AS DOUBLE) AS budget,
+               CAST(sum(pl.forecast) AS DOUBLE) AS forecast
+        FROM s LEFT JOIN pl USING (region, month_key) GROUP BY s.region)
+, v AS (SELECT *, actual - budget AS var_budget,
+               CASE WHEN budget <> 0 THEN (actual - budget) / budget END AS var_budget_pct,
+               actual - forecast AS var_forecast,
+               CASE WHEN forecast <> 0 THEN (actual - forecast) / forecast END AS var_forecast_pct
+        FROM c)
+SELECT *, CASE WHEN var_budget_pct >= 0 THEN 'green' WHEN var_budget_pct >= -0.05 THEN 'amber'
+               WHEN var_budget_pct < -0.05 THEN 'red' END AS light
+FROM v
+"""
+
+FORECAST_MAPE_SQL = ENRICHED_LINES_CTE + """
+, v AS (SELECT version_name, cutoff_month FROM version_sheet WHERE version_type = 'Forecast')
+, f AS (SELECT p.version AS version_name, p.month_key, p.sku_code, p.territory_code, sum(p.net_sales_eur) AS fc
+        FROM plan_sheet p JOIN v ON p.version = v.version_name
+        WHERE p.month_key > v.cutoff_month
+          AND p.month_key IN (SELECT month_key FROM calendar_sheet WHERE is_closed = 'Y')
+        GROUP BY ALL)
+, e AS (SELECT f.version_name,
+               abs(CAST(a.net_sales_eur AS DOUBLE) - CAST(f.fc AS DOUBLE)) / abs(CAST(a.net_sales_eur AS DOUBLE)) AS ape
+        FROM f JOIN actuals a USING (month_key, sku_code, territory_code) WHERE a.net_sales_eur <> 0)
+SELECT v.version_name, count(e.ape) AS cells, avg(e.ape) AS mape
+FROM v LEFT JOIN e USING (version_name) GROUP BY v.version_name
+"""
+
+RUN_RATE_VS_BUDGET_SQL = ENRICHED_LINES_CTE + """
+, e AS (SELECT max(month_key) % 100 AS e FROM calendar_sheet WHERE year = 2026 AND is_closed = 'Y')
+, y AS (SELECT region, sum(net_sales_eur) AS ytd FROM enriched, e
+        WHERE year = 2026 AND month_key % 100 <= e.e GROUP BY region)
+, b AS (SELECT te.region, sum(p.net_sales_eur) AS budget FROM plan_sheet p
+        JOIN territory_sheet te ON p.territory_code = te.territory_code
+        WHERE lower(p.version) LIKE 'budget%' AND p.month_key BETWEEN 202601 AND 202612 GROUP BY te.region)
+, r AS (SELECT y.region, CAST(y.ytd AS DOUBLE) AS ytd_net_sales, CAST(y.ytd AS DOUBLE) / e.e * 12 AS run_rate,
+               CAST(b.budget AS DOUBLE) AS budget_full_year
+        FROM y CROSS JOIN e LEFT JOIN b USING (region))
+SELECT *, run_rate - budget_full_year AS gap,
+       CASE WHEN budget_full_year <> 0 THEN (run_rate - budget_full_year) / budget_full_year END AS gap_pct
+FROM r
+"""
+
+LOE_EROSION_CURVE_SQL = ENRICHED_LINES_CTE + """
+, loe AS (SELECT brand AS brand_name, CAST(date_trunc('month', min(loe_date)) AS DATE) AS l
+          FROM product_sheet WHERE loe_date IS NOT NULL GROUP BY brand)
+, last AS (SELECT max(month_key) AS m FROM enriched)
+, grid AS (
+  SELECT loe.brand_name, c.month_key,
+         CAST(datediff('month', loe.l, c.month_start) AS INTEGER) AS months_since_loe
+  FROM loe JOIN calendar_sheet c ON c.month_start >= loe.l - INTERVAL 12 MONTH
+  WHERE c.month_key <= (SELECT m FROM last))
+, u AS (SELECT brand_name, month_key, sum(units) AS units FROM enriched GROUP BY ALL)
+, g AS (SELECT grid.*, CAST(coalesce(u.units, 0) AS BIGINT) AS units FROM grid LEFT JOIN u USING (brand_name, month_key))
+, base AS (SELECT brand_name, sum(units) FILTER (WHERE months_since_loe BETWEEN -12 AND -1) / 12.0 AS baseline
+           FROM g GROUP BY brand_name)
+SELECT g.brand_name, g.month_key, g.months_since_loe, g.units,
+       CASE WHEN base.baseline <> 0 THEN g.units / base.baseline END AS erosion_index
+FROM g JOIN base USING (brand_name)
+"""

@@ -34,10 +34,14 @@ def source_inventory(spark: SparkSession, source: "str | SourceTables") -> DataF
 
 
 def profile_nulls(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
-    """Type and null count of every column of the raw sales extract (blank text is not null)."""
+    """Type and null count of every column of the raw sales extract (blank text is not null).
+
+    Types are Spark's simple names ('string', 'bigint', ...); a timestamp
+    stored with or without a time zone is reported as 'timestamp'.
+    """
     raw = as_sources(spark, source).sales_extract
     counts = raw.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in raw.columns])
-    types = dict(raw.dtypes)
+    types = {c: ("timestamp" if t == "timestamp_ntz" else t) for c, t in raw.dtypes}
     stack = F.inline(
         F.array(
             *[
@@ -317,3 +321,35 @@ SELECT 'month', CAST(year(d) * 100 + month(d) AS VARCHAR), count(*) FROM raw
 WHERE d IS NOT NULL AND year(d) * 100 + month(d) NOT IN (SELECT month_key FROM calendar_sheet WHERE month_key IS NOT NULL)
 GROUP BY 2
 """
+
+SOURCE_INVENTORY_SQL = """
+SELECT 'sales_extract' AS table_name, (SELECT count(*) FROM sales_extract) AS rows, 11 AS columns
+UNION ALL SELECT 'customer_sheet', (SELECT count(*) FROM customer_sheet), 5
+UNION ALL SELECT 'territory_sheet', (SELECT count(*) FROM territory_sheet), 6
+UNION ALL SELECT 'product_sheet', (SELECT count(*) FROM product_sheet), 10
+UNION ALL SELECT 'calendar_sheet', (SELECT count(*) FROM calendar_sheet), 7
+UNION ALL SELECT 'version_sheet', (SELECT count(*) FROM version_sheet), 4
+UNION ALL SELECT 'plan_sheet', (SELECT count(*) FROM plan_sheet), 6
+UNION ALL SELECT 'market_sheet', (SELECT count(*) FROM market_sheet), 5
+"""
+
+PROFILE_NULLS_SQL = """
+SELECT c.column_name, c.data_type, n.null_count FROM (
+  SELECT * FROM (VALUES ('transaction_id', 'string'), ('invoice_date', 'string'), ('sku_code', 'string'),
+                        ('customer_code', 'string'), ('units', 'string'), ('gross_sales_eur', 'string'),
+                        ('discount_eur', 'string'), ('rebate_eur', 'string'), ('source_file', 'string'),
+                        ('file_row', 'bigint'), ('extracted_at', 'timestamp')) t(column_name, data_type)) c
+JOIN (UNPIVOT (SELECT count(*) FILTER (WHERE transaction_id IS NULL) AS transaction_id,
+                      count(*) FILTER (WHERE invoice_date IS NULL) AS invoice_date,
+                      count(*) FILTER (WHERE sku_code IS NULL) AS sku_code,
+                      count(*) FILTER (WHERE customer_code IS NULL) AS customer_code,
+                      count(*) FILTER (WHERE units IS NULL) AS units,
+                      count(*) FILTER (WHERE gross_sales_eur IS NULL) AS gross_sales_eur,
+                      count(*) FILTER (WHERE discount_eur IS NULL) AS discount_eur,
+                      count(*) FILTER (WHERE rebate_eur IS NULL) AS rebate_eur,
+                      count(*) FILTER (WHERE source_file IS NULL) AS source_file,
+                      count(*) FILTER (WHERE file_row IS NULL) AS file_row,
+                      count(*) FILTER (WHERE extracted_at IS NULL) AS extracted_at
+               FROM sales_extract)
+      ON COLUMNS(*) INTO NAME column_name VALUE null_count) n USING (column_name)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import strip_space_only
-from rxledger.operators.cleaning import master_keys
+from rxledger.operators.cleaning import TAGGED_LINES_CTE, master_keys
 from rxledger.operators.enrichment import line_net, split_product_master_of
 from rxledger.sources.tables import SourceTables, as_sources
 from rxledger.sources.warehouse import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, Warehouse
@@ -227,3 +227,56 @@ def constraint_check(spark: SparkSession, source: "str | SourceTables") -> DataF
     """
     out = constraint_violations(warehouse_candidates(as_sources(spark, source).materialise()))
     return out.withColumn("status", F.when(F.col("violations") == 0, "OK").otherwise("VIOLATED"))
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) stating what the checks compute, used by the tests as
+# an independent check.
+RECONCILE_SQL = TAGGED_LINES_CTE + """
+, s AS (
+  SELECT count(*) AS source_rows, count(*) FILTER (WHERE reason IS NULL) AS clean_rows,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_rows,
+         CAST(sum(gross_sales_eur - discount_eur - rebate_eur) AS DECIMAL(22,2)) AS source_net,
+         CAST(sum(gross_sales_eur - discount_eur - rebate_eur) FILTER (WHERE reason IS NOT NULL) AS DECIMAL(22,2))
+           AS quarantined_net,
+         CAST(sum(gross_sales_eur - discount_eur - rebate_eur) FILTER (WHERE reason IS NULL) AS DECIMAL(22,2))
+           AS warehouse_net
+  FROM tagged)
+SELECT *, clean_rows + quarantined_rows = source_rows AS rows_balance,
+       coalesce(source_net, 0) - coalesce(quarantined_net, 0) = coalesce(warehouse_net, 0) AS net_balance
+FROM s
+"""
+
+DQ_SUITE_SQL = TAGGED_LINES_CTE + """
+, f AS (SELECT * FROM tagged WHERE reason IS NULL)
+, lc AS (SELECT max(month_key) AS m FROM calendar_sheet WHERE is_closed = 'Y')
+, v AS (
+  SELECT 1 AS check_no, 'row_count' AS check_name, (SELECT count(*) FROM f) AS value
+  UNION ALL SELECT 2, 'duplicate_transaction_id', (SELECT count(*) - count(DISTINCT transaction_id) FROM f)
+  UNION ALL SELECT 3, 'sku_not_in_dim_product',
+    (SELECT count(*) FROM f WHERE sku_code NOT IN (SELECT sku_code FROM product_sheet WHERE sku_code IS NOT NULL))
+  UNION ALL SELECT 4, 'customer_not_in_dim_customer',
+    (SELECT count(*) FROM f WHERE customer_code NOT IN (SELECT customer_code FROM customer_sheet WHERE customer_code IS NOT NULL))
+  UNION ALL SELECT 5, 'sku_not_upper', (SELECT count(*) FROM f WHERE sku_code <> upper(sku_code))
+  UNION ALL SELECT 6, 'sku_not_trimmed', (SELECT count(*) FROM f WHERE sku_code <> trim(sku_code, ' '))
+  UNION ALL SELECT 7, 'negative_units', (SELECT count(*) FROM f WHERE units < 0)
+  UNION ALL SELECT 8, 'month_after_last_closed', (SELECT count(*) FROM f, lc WHERE lc.m IS NOT NULL AND month_key > lc.m)
+  UNION ALL SELECT 9, 'null_invoice_date', (SELECT count(*) FROM f WHERE invoice_date IS NULL)
+  UNION ALL SELECT 10, 'month_not_in_dim_calendar',
+    (SELECT count(*) FROM f WHERE month_key NOT IN (SELECT month_key FROM calendar_sheet WHERE month_key IS NOT NULL))
+  UNION ALL SELECT 11, 'quarantined_rows', (SELECT count(*) FROM tagged WHERE reason IS NOT NULL)
+)
+SELECT CAST(check_no AS INTEGER) AS check_no, check_name, CAST(value AS BIGINT) AS value,
+       CASE WHEN check_no IN (1, 7, 11) THEN 'INFO' WHEN value = 0 THEN 'OK' ELSE 'CHECK' END AS status
+FROM v
+"""
+
+DQ_VERDICT_SQL = (
+    "WITH s AS (" + DQ_SUITE_SQL + """)
+SELECT CASE WHEN count(*) FILTER (WHERE status = 'CHECK') = 0 THEN 'PASS' ELSE 'FAIL' END AS verdict,
+       count(*) FILTER (WHERE status = 'CHECK') AS failures,
+       coalesce(string_agg(check_name || ': ' || CAST(value AS VARCHAR), '; ' ORDER BY check_no)
+                FILTER (WHERE status = 'CHECK'), '') AS failing
+FROM s
+"""
+)

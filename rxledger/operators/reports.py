@@ -513,3 +513,65 @@ UNION ALL
 SELECT 'region', region, CAST(row_number() OVER (ORDER BY region) AS INTEGER)
 FROM (SELECT DISTINCT region FROM territory_sheet)
 """
+
+OVERVIEW_KPIS_SQL = ENRICHED_LINES_CTE + f"""
+, lines AS (SELECT * FROM enriched WHERE year = 2026)
+, n AS (SELECT sum(net_sales_eur) AS net, sum(gross_margin_eur) AS margin FROM lines)
+, mk AS (SELECT sum(market_value_eur) AS mv FROM market_sheet WHERE month_key BETWEEN 202601 AND 202612)
+, p AS (SELECT sum(net_sales_eur) AS p FROM plan_sheet
+        WHERE {_BUDGET} AND month_key IN (SELECT DISTINCT month_key FROM lines))
+SELECT CAST(n.net AS DOUBLE) AS net_sales_ytd,
+       CASE WHEN n.net <> 0 THEN CAST(n.margin AS DOUBLE) / CAST(n.net AS DOUBLE) END AS gm_pct,
+       CASE WHEN mk.mv <> 0 THEN CAST(n.net AS DOUBLE) / CAST(mk.mv AS DOUBLE) END AS market_share_pct,
+       CASE WHEN p.p <> 0 THEN (CAST(n.net AS DOUBLE) - CAST(p.p AS DOUBLE)) / CAST(p.p AS DOUBLE) END AS var_vs_budget_pct
+FROM n, mk, p
+"""
+
+MONTHLY_ACTUAL_VS_BUDGET_SQL = ENRICHED_LINES_CTE + f"""
+, s AS (SELECT month_key, sum(net_sales_eur) AS net FROM enriched WHERE year = 2026 GROUP BY month_key)
+, b AS (SELECT month_key, sum(net_sales_eur) AS budget FROM plan_sheet WHERE {_BUDGET} GROUP BY month_key)
+SELECT c.month_start, CAST(s.net AS DOUBLE) AS net_sales, CAST(b.budget AS DOUBLE) AS budget_net_sales
+FROM calendar_sheet c LEFT JOIN s USING (month_key) LEFT JOIN b USING (month_key)
+WHERE c.year = 2026 AND (s.net IS NOT NULL OR b.budget IS NOT NULL)
+"""
+
+BRAND_VARIANCE_SQL = ENRICHED_LINES_CTE + f"""
+, s AS (SELECT brand_name, month_key, sum(net_sales_eur) AS net FROM enriched WHERE year = 2026 GROUP BY ALL)
+, b AS (SELECT p.brand AS brand_name, pl.month_key, sum(pl.net_sales_eur) AS budget
+        FROM plan_sheet pl JOIN product_sheet p ON pl.sku_code = p.sku_code
+        WHERE {_BUDGET} AND pl.month_key BETWEEN 202601 AND 202612 GROUP BY ALL)
+, c AS (SELECT s.brand_name, sum(s.net) AS net, sum(b.budget) AS p
+        FROM s LEFT JOIN b USING (brand_name, month_key) GROUP BY s.brand_name)
+, brands AS (SELECT brand_name FROM s UNION SELECT brand_name FROM b)
+, r AS (SELECT br.brand_name, CAST(c.net AS DOUBLE) AS net_sales,
+               CASE WHEN c.p <> 0 THEN (CAST(c.net AS DOUBLE) - CAST(c.p AS DOUBLE)) / CAST(c.p AS DOUBLE) END
+                 AS var_vs_budget_pct
+        FROM brands br LEFT JOIN c USING (brand_name))
+SELECT * FROM r WHERE net_sales IS NOT NULL OR var_vs_budget_pct IS NOT NULL
+"""
+
+VARIANCE_STATUS_SQL = (
+    "WITH rp AS (" + REGION_PERFORMANCE_SQL + """)
+SELECT region, var_vs_budget_pct,
+       CASE WHEN var_vs_budget_pct >= 0 THEN 'favourable' WHEN var_vs_budget_pct < 0 THEN 'unfavourable' END AS status
+FROM rp
+"""
+)
+
+SLICED_MEASURES_SQL = ENRICHED_LINES_CTE + f"""
+, s AS (SELECT brand_name, sum(net_sales_eur) AS net FROM enriched
+        WHERE month_key IN (202601, 202602, 202603) AND region IN ('Northmere', 'Isles') GROUP BY brand_name)
+, b AS (SELECT p.brand AS brand_name, sum(pl.net_sales_eur) AS budget
+        FROM plan_sheet pl JOIN product_sheet p ON pl.sku_code = p.sku_code
+        JOIN territory_sheet te ON pl.territory_code = te.territory_code
+        WHERE {_BUDGET} AND pl.month_key IN (202601, 202602, 202603) AND te.region IN ('Northmere', 'Isles')
+        GROUP BY p.brand)
+, m AS (SELECT mk.brand AS brand_name, sum(mk.market_value_eur) AS mv
+        FROM market_sheet mk JOIN territory_sheet te ON mk.territory_code = te.territory_code
+        WHERE mk.month_key IN (202601, 202602, 202603) AND te.region IN ('Northmere', 'Isles') GROUP BY mk.brand)
+, k AS (SELECT brand_name FROM s UNION SELECT brand_name FROM b UNION SELECT brand_name FROM m)
+SELECT k.brand_name, CAST(s.net AS DOUBLE) AS net_sales, CAST(b.budget AS DOUBLE) AS budget_net_sales,
+       CAST(m.mv AS DOUBLE) AS market_value
+FROM k LEFT JOIN s USING (brand_name) LEFT JOIN b USING (brand_name) LEFT JOIN m USING (brand_name)
+WHERE s.net IS NOT NULL OR b.budget IS NOT NULL OR m.mv IS NOT NULL
+"""

@@ -36,6 +36,8 @@ from rxledger.functions.parse import parse_iso_date
 from rxledger.functions.text import file_month_key
 from rxledger.operators.cleaning import (
     RAW_COLUMNS,
+    TAGGED_LINES_CTE,
+    TAGGED_PER_FILE_CTE,
     first_in_file_order,
     gate_counts,
     tag_sales_lines,
@@ -501,3 +503,48 @@ def split_product_master(spark: SparkSession, source: "str | SourceTables") -> D
     dim_brand, dim_product = split_product_master_of(src.product_sheet)
     Warehouse.scratch(spark, "products").overwrite("dim_product", dim_product)
     return dim_brand
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) stating what the loads compute, as one set-based
+# statement over the source tables; used by the tests as an independent check.
+INSERTED_LINES_CTE = TAGGED_PER_FILE_CTE.rstrip() + """
+, landed AS (SELECT source_file, min(extracted_at) AS at FROM sales_extract GROUP BY source_file)
+, flagged AS (
+  SELECT t.*, CAST(regexp_extract(t.source_file, '(\\d{4})_\\d{2}\\.csv$', 1)
+                   || regexp_extract(t.source_file, '\\d{4}_(\\d{2})\\.csv$', 1) AS INTEGER) AS file_month,
+         t.reason IS NULL AND row_number() OVER (
+           PARTITION BY CASE WHEN t.reason IS NULL THEN t.transaction_id END ORDER BY l.at, t.source_file) = 1
+           AS inserted
+  FROM tagged t JOIN landed l USING (source_file)
+)
+"""
+
+MONTHLY_LOAD_SQL = INSERTED_LINES_CTE + """
+SELECT source_file, count(*) AS rows_read, count(*) FILTER (WHERE reason IS NULL) AS rows_clean,
+       count(*) FILTER (WHERE inserted) AS rows_loaded,
+       count(*) FILTER (WHERE reason IS NULL) - count(*) FILTER (WHERE inserted) AS rows_already_present,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rows_quarantined,
+       CAST(coalesce(sum(gross_sales_eur - discount_eur - rebate_eur) FILTER (WHERE inserted), 0) AS DECIMAL(22,2))
+         AS net_sales_loaded,
+       max(month_key) FILTER (WHERE reason IS NULL) AS closed_through
+FROM flagged GROUP BY source_file
+"""
+
+LATE_INVOICE_RESTATEMENT_SQL = INSERTED_LINES_CTE + """
+SELECT source_file, month_key, count(*) AS rows,
+       CAST(sum(gross_sales_eur - discount_eur - rebate_eur) AS DECIMAL(22,2)) AS net_sales_eur
+FROM flagged WHERE inserted AND month_key < file_month GROUP BY source_file, month_key
+"""
+
+CLOSE_MONTHS_SQL = TAGGED_LINES_CTE + """
+, m AS (SELECT max(month_key) AS m FROM tagged WHERE reason IS NULL)
+SELECT month_key, CASE WHEN is_closed = 'Y' OR month_key <= (SELECT m FROM m) THEN 'Y' ELSE 'N' END AS is_closed
+FROM calendar_sheet
+"""
+
+LAST_CLOSED_MONTH_SQL = (
+    "WITH c AS (" + CLOSE_MONTHS_SQL + ") SELECT max(month_key) FILTER (WHERE is_closed = 'Y') AS last_closed FROM c"
+)
+
+SPLIT_PRODUCT_MASTER_SQL = "SELECT DISTINCT brand AS brand_name, therapeutic_area FROM product_sheet"

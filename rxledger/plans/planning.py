@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxledger.operators.enrichment import ENRICHED_LINES_CTE
 from rxledger.operators.enrichment import PLAN_GRAIN, actuals_at_plan_grain
 from rxledger.sources.tables import SourceTables, as_sources
 from rxledger.sources.warehouse import Warehouse, schema_of
@@ -214,3 +215,25 @@ def planning_warehouse_for_import(spark: SparkSession, source: "str | SourceTabl
     """A new warehouse holding the versions and plans of ``source``, ready for an import."""
     src = as_sources(spark, source)
     return _planning_warehouse(spark, src, "plan-import"), src
+
+
+# ----------------------------------------------------------------- checks
+# SQL (DuckDB dialect) for snapshots made from the latest forecast, used by
+# the tests as an independent check.
+def _snapshot_sql(steps: tuple[tuple[str, int], ...]) -> str:
+    values = ", ".join(f"('{name}', {cutoff})" for name, cutoff in steps)
+    return ENRICHED_LINES_CTE + f"""
+, src AS (SELECT version_name FROM version_sheet WHERE version_type = 'Forecast'
+          ORDER BY cutoff_month DESC NULLS LAST, version_name DESC LIMIT 1)
+, steps(version_name, cutoff) AS (VALUES {values})
+SELECT s.version_name, p.month_key, p.sku_code, p.territory_code,
+       CASE WHEN p.month_key <= s.cutoff THEN coalesce(a.units, 0) ELSE CAST(p.units AS BIGINT) END AS units,
+       CAST(CASE WHEN p.month_key <= s.cutoff THEN coalesce(a.net_sales_eur, 0) ELSE p.net_sales_eur END
+            AS DECIMAL(22,2)) AS net_sales_eur
+FROM plan_sheet p JOIN src ON p.version = src.version_name CROSS JOIN steps s
+LEFT JOIN actuals a ON a.month_key = p.month_key AND a.sku_code = p.sku_code AND a.territory_code = p.territory_code
+"""
+
+
+FORECAST_SNAPSHOT_SQL = _snapshot_sql((("FC 2026-Q3", 202609),))
+ROLLING_FORECAST_CHAIN_SQL = _snapshot_sql(ROLLING_STEPS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.operators.enrichment import actuals_at_plan_grain
+from rxledger.operators.enrichment import ACTUALS_AT_PLAN_GRAIN_SQL, actuals_at_plan_grain
 from rxledger.operators.measures import is_budget_version
 from rxledger.sources.tables import SourceTables, as_sources
 from rxledger.sources.warehouse import work_root
@@ -89,3 +89,8 @@ def plan_actuals_export(spark: SparkSession, source: "str | SourceTables") -> Da
 
     path = f"{work_root(spark)}/plan-actuals-{uuid.uuid4().hex[:12]}"
     return export_actuals(spark, as_sources(spark, source), path)
+
+
+# SQL (DuckDB dialect) for what the actuals export reads back, used by the
+# tests as an independent check.
+PLAN_ACTUALS_EXPORT_SQL = ACTUALS_AT_PLAN_GRAIN_SQL

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_rows
-from rxledger.operators import audits, cleaning, enrichment, kpis, profiling, reports
+from rxledger.operators import audits, cleaning, enrichment, kpis, profiling, quality, reports
+from rxledger.plans import loading, planning
+from rxledger.sources import export
 
 CASES = [
     (cleaning.clean_and_quarantine, cleaning.CLEAN_AND_QUARANTINE_SQL),
@@ -46,6 +48,32 @@ CASES = [
     (reports.slicer_values, reports.SLICER_VALUES_SQL),
     (kpis.unit_market_share, kpis.UNIT_MARKET_SHARE_SQL),
     (kpis.sales_per_territory_rep, kpis.SALES_PER_TERRITORY_REP_SQL),
+    (quality.reconcile, quality.RECONCILE_SQL),
+    (quality.dq_suite, quality.DQ_SUITE_SQL),
+    (quality.dq_verdict, quality.DQ_VERDICT_SQL),
+    (cleaning.batch_month_bounds, cleaning.BATCH_MONTH_BOUNDS_SQL),
+    (cleaning.repair_sku_codes, cleaning.REPAIR_SKU_CODES_SQL),
+    (audits.period_overlap_guard, audits.PERIOD_OVERLAP_GUARD_SQL),
+    (loading.monthly_load, loading.MONTHLY_LOAD_SQL),
+    (loading.late_invoice_restatement, loading.LATE_INVOICE_RESTATEMENT_SQL),
+    (loading.close_months, loading.CLOSE_MONTHS_SQL),
+    (loading.last_closed_month, loading.LAST_CLOSED_MONTH_SQL),
+    (loading.split_product_master, loading.SPLIT_PRODUCT_MASTER_SQL),
+    (planning.forecast_snapshot, planning.FORECAST_SNAPSHOT_SQL),
+    (planning.rolling_forecast_chain, planning.ROLLING_FORECAST_CHAIN_SQL),
+    (export.plan_actuals_export, export.PLAN_ACTUALS_EXPORT_SQL),
+    (reports.overview_kpis, reports.OVERVIEW_KPIS_SQL),
+    (reports.monthly_actual_vs_budget, reports.MONTHLY_ACTUAL_VS_BUDGET_SQL),
+    (reports.brand_variance, reports.BRAND_VARIANCE_SQL),
+    (reports.variance_status, reports.VARIANCE_STATUS_SQL),
+    (reports.sliced_measures, reports.SLICED_MEASURES_SQL),
+    (kpis.bva_matrix, kpis.BVA_MATRIX_SQL),
+    (kpis.forecast_mape, kpis.FORECAST_MAPE_SQL),
+    (kpis.run_rate_vs_budget, kpis.RUN_RATE_VS_BUDGET_SQL),
+    (kpis.loe_erosion_curve, kpis.LOE_EROSION_CURVE_SQL),
+    (enrichment.plan_enriched, enrichment.PLAN_ENRICHED_SQL),
+    (profiling.source_inventory, profiling.SOURCE_INVENTORY_SQL),
+    (profiling.profile_nulls, profiling.PROFILE_NULLS_SQL),
 ]
 
 
