@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.functions.text import WHITESPACE as _WS
 from rxledger.functions.parse import parse_amount, parse_iso_date, parse_optional_amount, parse_units
 from rxledger.operators.cleaning import TAGGED_LINES_CTE
 from rxledger.sources.tables import SourceTables, as_sources
@@ -179,6 +180,11 @@ def split_product_master_of(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dim_brand, dim_product
 
 
+def consolidation_refresh_lines(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Every raw line with case-insensitive lookups and the adjacent-duplicate flag (no logging)."""
+    return raw_lookup_enrich(as_sources(spark, source))
+
+
 def raw_lookup_enrich(src: SourceTables) -> DataFrame:
     """Raw, uncleaned lines with lookups that ignore case but not padding.
 
@@ -284,3 +290,31 @@ SELECT pl.version AS version_name, pl.month_key, pl.sku_code, pl.territory_code,
 FROM plan_sheet pl LEFT JOIN product_sheet p ON pl.sku_code = p.sku_code
 LEFT JOIN territory_sheet te ON pl.territory_code = te.territory_code
 """
+
+CONSOLIDATION_REFRESH_SQL = f"""
+WITH amounts AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(gross_sales_eur, '{_WS}'), '-?\\d+(\\.\\d{{1,2}})?')
+         THEN TRY_CAST(trim(gross_sales_eur, '{_WS}') AS DECIMAL(18,2)) END AS g,
+    CASE WHEN discount_eur IS NULL OR trim(discount_eur, '{_WS}') = '' THEN 0
+         WHEN regexp_full_match(trim(discount_eur, '{_WS}'), '-?\\d+(\\.\\d{{1,2}})?')
+         THEN TRY_CAST(trim(discount_eur, '{_WS}') AS DECIMAL(18,2)) END AS di,
+    CASE WHEN rebate_eur IS NULL OR trim(rebate_eur, '{_WS}') = '' THEN 0
+         WHEN regexp_full_match(trim(rebate_eur, '{_WS}'), '-?\\d+(\\.\\d{{1,2}})?')
+         THEN TRY_CAST(trim(rebate_eur, '{_WS}') AS DECIMAL(18,2)) END AS rb
+  FROM sales_extract)
+SELECT r.source_file, r.file_row, r.transaction_id,
+       CASE WHEN regexp_full_match(trim(r.invoice_date, '{_WS}'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+            THEN CAST(try_strptime(trim(r.invoice_date, '{_WS}'), '%Y-%m-%d') AS DATE) END AS invoice_date,
+       r.sku_code, r.customer_code, p.brand, p.therapeutic_area, c.channel, t.region, t.sales_rep,
+       CASE WHEN regexp_full_match(trim(r.units, '{_WS}'), '-?\\d+') THEN TRY_CAST(trim(r.units, '{_WS}') AS INTEGER) END
+         AS units,
+       CAST(r.g - r.di - r.rb AS DECIMAL(18,2)) AS net_sales_eur,
+       coalesce(r.transaction_id IS NOT NULL AND lag(r.transaction_id) OVER (
+         PARTITION BY r.invoice_date ORDER BY r.transaction_id NULLS FIRST, r.source_file, r.file_row) = r.transaction_id,
+         false) AS dup_flag
+FROM amounts r
+LEFT JOIN product_sheet p ON upper(r.sku_code) = p.sku_code
+LEFT JOIN customer_sheet c ON upper(r.customer_code) = c.customer_code
+LEFT JOIN territory_sheet t ON c.territory_code = t.territory_code
+"""

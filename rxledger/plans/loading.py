@@ -548,3 +548,51 @@ LAST_CLOSED_MONTH_SQL = (
 )
 
 SPLIT_PRODUCT_MASTER_SQL = "SELECT DISTINCT brand AS brand_name, therapeutic_area FROM product_sheet"
+
+_FILE_MONTH_SQL = (
+    "CAST(regexp_extract(source_file, '(\\d{4})_\\d{2}\\.csv$', 1) "
+    "|| regexp_extract(source_file, '\\d{4}_(\\d{2})\\.csv$', 1) AS INTEGER)"
+)
+
+
+def _tagged_where(condition: str) -> str:
+    return (
+        TAGGED_LINES_CTE.replace(
+            "WITH stripped AS",
+            f"WITH sales_extract AS (SELECT * FROM main.sales_extract WHERE {condition}), stripped AS",
+            1,
+        )
+        + "SELECT * FROM tagged"
+    )
+
+
+NEW_ROWS_ONLY_SQL = f"""
+SELECT b.source_file, b.file_row, b.transaction_id
+FROM ({_tagged_where(_FILE_MONTH_SQL + " = 202609")}) b
+WHERE b.reason IS NULL
+  AND b.transaction_id NOT IN (SELECT s.transaction_id FROM ({_tagged_where(_FILE_MONTH_SQL + " < 202609")}) s
+                               WHERE s.reason IS NULL)
+"""
+
+HISTORICAL_LOAD_SQL = TAGGED_LINES_CTE + """
+SELECT 'dim_calendar' AS table_name, (SELECT count(*) FROM calendar_sheet) AS rows
+UNION ALL SELECT 'dim_brand', (SELECT count(*) FROM (SELECT DISTINCT brand, therapeutic_area FROM product_sheet))
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM product_sheet)
+UNION ALL SELECT 'dim_territory', (SELECT count(*) FROM territory_sheet)
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM customer_sheet)
+UNION ALL SELECT 'dim_version', (SELECT count(*) FROM version_sheet)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM tagged WHERE reason IS NULL)
+UNION ALL SELECT 'fact_plan', (SELECT count(*) FROM plan_sheet)
+UNION ALL SELECT 'fact_market', (SELECT count(*) FROM market_sheet)
+UNION ALL SELECT 'quarantine_sales', (SELECT count(*) FROM tagged WHERE reason IS NOT NULL)
+"""
+
+WAREHOUSE_SETUP_SQL = """
+SELECT name, kind, CAST(columns AS INTEGER) AS columns,
+       CASE WHEN name = 'dim_version' THEN (SELECT count(*) FROM version_sheet) ELSE 0 END AS rows
+FROM (VALUES ('dim_calendar', 'table', 7), ('dim_brand', 'table', 2), ('dim_product', 'table', 9),
+             ('dim_territory', 'table', 6), ('dim_customer', 'table', 5), ('dim_version', 'table', 4),
+             ('fact_sales', 'table', 9), ('fact_plan', 'table', 6), ('fact_market', 'table', 5),
+             ('quarantine_sales', 'table', 12), ('etl_log', 'table', 8), ('v_sales_enriched', 'view', 24),
+             ('v_bva', 'view', 6)) t(name, kind, columns)
+"""

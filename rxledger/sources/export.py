@@ -94,3 +94,14 @@ def plan_actuals_export(spark: SparkSession, source: "str | SourceTables") -> Da
 # SQL (DuckDB dialect) for what the actuals export reads back, used by the
 # tests as an independent check.
 PLAN_ACTUALS_EXPORT_SQL = ACTUALS_AT_PLAN_GRAIN_SQL
+
+EXPORT_CSV_BUNDLE_SQL = """
+SELECT 'export_calendar' AS file_name, (SELECT count(*) FROM calendar_sheet) AS rows
+UNION ALL SELECT 'export_products', (SELECT count(*) FROM product_sheet)
+UNION ALL SELECT 'export_customers', (SELECT count(*) FROM customer_sheet)
+UNION ALL SELECT 'export_territories', (SELECT count(*) FROM territory_sheet)
+UNION ALL SELECT 'export_sales_raw', (SELECT count(*) FROM sales_extract)
+UNION ALL SELECT 'export_budget', (SELECT count(*) FROM plan_sheet WHERE lower(version) LIKE 'budget%')
+UNION ALL SELECT 'export_forecast', (SELECT count(*) FROM plan_sheet WHERE NOT coalesce(lower(version) LIKE 'budget%', false))
+UNION ALL SELECT 'export_market', (SELECT count(*) FROM market_sheet)
+"""

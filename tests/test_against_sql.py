@@ -74,6 +74,11 @@ CASES = [
     (enrichment.plan_enriched, enrichment.PLAN_ENRICHED_SQL),
     (profiling.source_inventory, profiling.SOURCE_INVENTORY_SQL),
     (profiling.profile_nulls, profiling.PROFILE_NULLS_SQL),
+    (enrichment.consolidation_refresh_lines, enrichment.CONSOLIDATION_REFRESH_SQL),
+    (loading.new_rows_only, loading.NEW_ROWS_ONLY_SQL),
+    (loading.historical_load, loading.HISTORICAL_LOAD_SQL),
+    (loading.warehouse_setup, loading.WAREHOUSE_SETUP_SQL),
+    (export.export_csv_bundle, export.EXPORT_CSV_BUNDLE_SQL),
 ]
 
 
