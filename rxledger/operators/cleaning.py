@@ -87,25 +87,28 @@ ROW_BITS = 40  # file_row must stay below 2**40 lines per file
 
 
 def with_file_order(rows: DataFrame) -> DataFrame:
-    """Add ``_ord``: one long that sorts like ``(source_file, file_row)``.
+    """Add ``_ord``: a key that sorts like ``(source_file, file_row)``.
 
     Files are numbered in name order from the list of distinct file names
-    (file metadata, bounded by the number of files, not by lines); the key
-    is ``file number * 2**40 + file_row``.  A long minimum aggregates in a
-    hash table, where a minimum over a (text, number) pair would need a sort.
+    (file metadata, not lines) and the key is the long
+    ``file number * 2**40 + file_row``, whose minimum aggregates in a hash
+    table.  When a batch holds more than ``FILE_INDEX_MAX`` files the name
+    list is not gathered at all; the key is then the (name, row) pair itself,
+    whose minimum Spark aggregates by sorting.  Both give the same order.
     """
     spark = rows.sparkSession
-    names = sorted(r[0] for r in rows.select("source_file").distinct().collect() if r[0] is not None)
-    if len(names) > FILE_INDEX_MAX:
-        raise ValueError(f"{len(names)} extract files in one batch; split the batch")
+    found = rows.select("source_file").distinct().limit(FILE_INDEX_MAX + 1).collect()
+    if len(found) > FILE_INDEX_MAX:
+        return rows.withColumn("_ord", F.struct("source_file", "file_row"))
+    names = sorted(r[0] for r in found if r[0] is not None)
     numbered = spark.createDataFrame(list(zip(names, range(len(names)))), "source_file string, _file_no long")
     return rows.join(F.broadcast(numbered), "source_file", "left").withColumn(
         "_ord", F.shiftleft(F.col("_file_no"), ROW_BITS) + F.col("file_row")
     ).drop("_file_no")
 
 
-# Extract files are few (one per business unit and month); the file index is
-# broadcast, and a batch above this many files is refused.
+# Extract files are few (one per business unit and month).  Up to this many
+# the file index is broadcast; above it the ordering key stays a pair.
 FILE_INDEX_MAX = 1_000_000
 
 

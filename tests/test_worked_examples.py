@@ -117,3 +117,11 @@ def test_forecast_snapshot_freezes_months_to_actuals(spark):
     refused = snapshot_forecast(warehouse, actuals, "fc 2026-s1", 202603)
     assert refused.count() == 0
     assert warehouse.read("fact_plan").where("version_name = 'FC 2026-S1'").count() == 3
+
+
+def test_file_order_key_without_index_gives_same_tags(spark, monkeypatch):
+    src = small_sources(spark, CLEANING_ROWS)
+    expected = sorted(tuple(r) for r in cleaning.clean_and_quarantine(spark, src).collect())
+    monkeypatch.setattr(cleaning, "FILE_INDEX_MAX", 0)
+    again = small_sources(spark, CLEANING_ROWS)
+    assert sorted(tuple(r) for r in cleaning.clean_and_quarantine(spark, again).collect()) == expected
