@@ -24,11 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.parse import (
-    is_amount_text,
     is_blank,
-    is_integer_text,
     is_numeric_text,
-    is_optional_amount_text,
     month_key_of,
     parse_amount,
     parse_iso_date,
@@ -36,7 +33,7 @@ from rxledger.functions.parse import (
     parse_units,
 )
 from rxledger.functions.text import WHITESPACE as _WS
-from rxledger.functions.text import file_month_key, normalise_code, strip_space_only, strip_white
+from rxledger.functions.text import file_month_key, strip_space_only, strip_white
 from rxledger.sources.tables import SourceTables, as_sources
 
 log = logging.getLogger(__name__)

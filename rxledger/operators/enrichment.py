@@ -120,6 +120,14 @@ def actuals_at_plan_grain(spark: SparkSession, source: "str | SourceTables") ->
     return actuals_at_plan_grain_of(src.clean, src.small("customer_sheet", "customer_code", "territory_code"))
 
 
+def stack_plans(*sheets: DataFrame) -> DataFrame:
+    """Budget and forecast sheets as one plan fact: aligned by column name, repeats kept."""
+    out = sheets[0]
+    for sheet in sheets[1:]:
+        out = out.unionByName(sheet, allowMissingColumns=True)
+    return out
+
+
 def bva_long_of(src: SourceTables) -> DataFrame:
     actual = actuals_at_plan_grain(src.spark, src).withColumn("version_name", F.lit("Actual"))
     plans = src.plan_sheet.select(

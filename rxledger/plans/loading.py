@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,6 @@ from rxledger.operators.cleaning import (
     RAW_COLUMNS,
     TAGGED_LINES_CTE,
     TAGGED_PER_FILE_CTE,
-    first_in_file_order,
     gate_counts,
     tag_sales_lines,
 )

@@ -65,6 +65,34 @@ def check_header(columns: list[str], expected=EXTRACT_HEADER) -> None:
         raise HeaderError(f"extract is missing required columns: {', '.join(missing)}")
 
 
+def check_header_by_position(columns: list[str], expected=EXTRACT_HEADER) -> None:
+    """Stricter import check: the first columns must be the expected ones, in order.
+
+    Names compare trimmed and case-insensitively; the first mismatch is
+    reported.  Used where a template's column order is part of the contract.
+    """
+    for i, want in enumerate(expected):
+        got = columns[i] if i < len(columns) else None
+        if got is None or got.strip().upper() != want.upper():
+            raise HeaderError(f"column {i + 1} is {got!r}, expected {want!r}")
+
+
+def require_rows(df: DataFrame) -> None:
+    """Refuse a batch without any data line."""
+    if df.isEmpty():
+        raise HeaderError("extract has a header but no lines")
+
+
+# Sheet headers that do not follow the warehouse names after snake-casing.
+HEADER_RENAMES = {"brand": "brand_name", "version": "version_name"}
+
+
+def snake_headers(df: DataFrame) -> DataFrame:
+    """Strip and lower-case column names, then apply the warehouse renames."""
+    names = [c.strip().lower() for c in df.columns]
+    return df.toDF(*[HEADER_RENAMES.get(n, n) for n in names])
+
+
 def extract_name(path_col, root: str):
     """The extract's name relative to ``root``; a folder of CSV parts counts as one extract."""
     bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/").lstrip("/")

@@ -10,7 +10,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import small_sources
 from rxledger.operators import quality

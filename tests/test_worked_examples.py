@@ -125,3 +125,31 @@ def test_file_order_key_without_index_gives_same_tags(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "FILE_INDEX_MAX", 0)
     again = small_sources(spark, CLEANING_ROWS)
     assert sorted(tuple(r) for r in cleaning.clean_and_quarantine(spark, again).collect()) == expected
+
+
+def test_header_checks_and_sheet_helpers(spark):
+    import pytest
+
+    from rxledger.operators.enrichment import stack_plans
+    from rxledger.sources.csv_extract import (
+        EXTRACT_HEADER,
+        HeaderError,
+        check_header,
+        check_header_by_position,
+        require_rows,
+        snake_headers,
+    )
+
+    check_header(list(reversed(EXTRACT_HEADER)) + ["Extra"])
+    with pytest.raises(HeaderError, match="Units"):
+        check_header([h for h in EXTRACT_HEADER if h != "Units"])
+    check_header_by_position([f" {h.lower()} " for h in EXTRACT_HEADER])
+    with pytest.raises(HeaderError, match="column 2"):
+        check_header_by_position([EXTRACT_HEADER[0], EXTRACT_HEADER[2], *EXTRACT_HEADER[1:]])
+    with pytest.raises(HeaderError, match="no lines"):
+        require_rows(spark.createDataFrame([], "a string"))
+    sheet = snake_headers(spark.createDataFrame([("Alpha", "x")], "` Brand ` string, `SKU_Code` string"))
+    assert sheet.columns == ["brand_name", "sku_code"]
+    budget = spark.createDataFrame([("Budget 2026", 1)], "version_name string, units int")
+    forecast = spark.createDataFrame([(2, "FC 2026-Q1"), (2, "FC 2026-Q1")], "units int, version_name string")
+    assert stack_plans(budget, forecast).count() == 3
