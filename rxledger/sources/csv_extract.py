@@ -104,6 +104,8 @@ def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) ->
     """Read extract CSV files: eight text columns, ``source_file`` and 1-based ``file_row``.
 
     ``root`` is the inbox folder; ``source_file`` is each file's path below it.
+    The first file's header must carry the required names (any order, extras
+    allowed); every other file's header must match it column for column.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     header = spark.read.options(**CSV_OPTIONS).csv(paths[0]).columns
@@ -113,6 +115,10 @@ def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) ->
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
+        # Validate every file's header against the first file's, by position:
+        # a file with other columns or another order fails instead of being
+        # read misaligned.
+        .option("enforceSchema", False)
         .csv(paths)
         .select(
             *[F.col(src).alias(dst) for src, dst in zip(EXTRACT_HEADER, MODEL_NAMES)],

@@ -105,3 +105,12 @@ def test_odd_tables_conserve_rows_and_money(spark, odd_dir):
     assert all(r["rows_already_present"] >= 0 for r in report)
     stored = sum(r["rows_loaded"] for r in report)
     assert stored <= row["clean_rows"] + sum(r["rows_clean"] for r in report)
+
+
+def test_csv_reader_refuses_a_reordered_file(spark, inbox):
+    swapped = [EXTRACT_HEADER[1], EXTRACT_HEADER[0], *EXTRACT_HEADER[2:]]
+    df = spark.createDataFrame([tuple("x" * 8)], ", ".join(f"`{h}` string" for h in swapped))
+    write_csv(df, f"{inbox}/bu01/sales_2026_04.csv")
+    paths = [f"{inbox}/bu01/sales_2026_01.csv", f"{inbox}/bu01/sales_2026_04.csv"]
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_extract_csv(spark, paths, inbox).collect()
