@@ -69,7 +69,7 @@ def check_header_by_position(columns: list[str], expected=EXTRACT_HEADER) -> Non
     """Stricter import check: the first columns must be the expected ones, in order.
 
     Names compare trimmed and case-insensitively; the first mismatch is
-    reported.  Used where a template's column order is part of the contract.
+    reported.  Used where a delivery template fixes the column order.
     """
     for i, want in enumerate(expected):
         got = columns[i] if i < len(columns) else None
