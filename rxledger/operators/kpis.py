@@ -357,6 +357,62 @@ def channel_mix(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     )
 
 
+def forecast_bias(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Signed accuracy of each forecast version: does it run high or low?
+
+    Over the same cells as ``forecast_mape`` (the version's plan cells after
+    its cutoff, in closed months, with a non-zero actual), ``bias`` is the
+    mean of (forecast - actual) / |actual|: positive when the version
+    over-forecasts.  ``over_cells`` counts cells forecast above actual.
+    """
+    src = as_sources(spark, source)
+    versions = src.version_sheet.where(F.col("version_type") == "Forecast").select("version_name", "cutoff_month")
+    closed = src.small("calendar_sheet", "month_key", "is_closed").where(F.col("is_closed") == "Y").select("month_key")
+    forecast = (
+        src.plan_sheet.withColumnRenamed("version", "version_name")
+        .join(versions, "version_name")
+        .where(F.col("month_key") > F.col("cutoff_month"))
+        .join(closed, "month_key", "left_semi")
+        .groupBy("version_name", "month_key", "sku_code", "territory_code")
+        .agg(F.sum("net_sales_eur").alias("fc"))
+    )
+    actual = actuals_at_plan_grain(spark, src).where(F.col("net_sales_eur") != 0)
+    errors = forecast.join(actual, ["month_key", "sku_code", "territory_code"]).select(
+        "version_name",
+        ((to_double("fc") - to_double("net_sales_eur")) / F.abs(to_double("net_sales_eur"))).alias("pe"),
+    )
+    per_version = errors.groupBy("version_name").agg(
+        F.count(F.lit(1)).alias("cells"), F.avg("pe").alias("bias"), F.count_if(F.col("pe") > 0).alias("over_cells")
+    )
+    return versions.select("version_name").join(per_version, "version_name", "left").select(
+        "version_name",
+        F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells"),
+        "bias",
+        F.coalesce("over_cells", F.lit(0)).cast("bigint").alias("over_cells"),
+    )
+
+
+def rep_tenure_performance(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Net sales per territory before and after its current representative started.
+
+    A line is 'before' when its invoice date precedes the territory's
+    ``rep_start_date`` and 'after' otherwise; a vacant territory's lines are
+    'vacant'.  Sales reach the territory through the customer's current one.
+    """
+    src = as_sources(spark, source)
+    starts = src.small("territory_sheet", "territory_code", "rep_start_date")
+    period = (
+        F.when(F.col("rep_start_date").isNull() | F.col("sales_rep").isNull(), "vacant")
+        .when(F.col("invoice_date") < F.col("rep_start_date"), "before")
+        .otherwise("after")
+    )
+    return (
+        src.enriched.join(starts, "territory_code")
+        .groupBy("territory_code", "sales_rep", period.alias("period"))
+        .agg(F.count(F.lit(1)).alias("lines"), to_double(F.sum("net_sales_eur")).alias("net_sales"))
+    )
+
+
 # ----------------------------------------------------------------- checks
 # SQL (DuckDB dialect) stating what the KPIs compute, used by the tests as an
 # independent check.
@@ -487,3 +543,26 @@ SELECT g.brand_name, g.month_key, g.months_since_loe, g.units,
        CASE WHEN base.baseline <> 0 THEN g.units / base.baseline END AS erosion_index
 FROM g JOIN base USING (brand_name)
 """
+
+FORECAST_BIAS_SQL = ENRICHED_LINES_CTE + """
+, v AS (SELECT version_name, cutoff_month FROM version_sheet WHERE version_type = 'Forecast')
+, f AS (SELECT p.version AS version_name, p.month_key, p.sku_code, p.territory_code, sum(p.net_sales_eur) AS fc
+        FROM plan_sheet p JOIN v ON p.version = v.version_name
+        WHERE p.month_key > v.cutoff_month
+          AND p.month_key IN (SELECT month_key FROM calendar_sheet WHERE is_closed = 'Y')
+        GROUP BY ALL)
+, e AS (SELECT f.version_name,
+               (CAST(f.fc AS DOUBLE) - CAST(a.net_sales_eur AS DOUBLE)) / abs(CAST(a.net_sales_eur AS DOUBLE)) AS pe
+        FROM f JOIN actuals a USING (month_key, sku_code, territory_code) WHERE a.net_sales_eur <> 0)
+SELECT v.version_name, count(e.pe) AS cells, avg(e.pe) AS bias, count(*) FILTER (WHERE e.pe > 0) AS over_cells
+FROM v LEFT JOIN e USING (version_name) GROUP BY v.version_name
+"""
+
+REP_TENURE_PERFORMANCE_SQL = ENRICHED_LINES_CTE + """
+SELECT e.territory_code, e.sales_rep,
+       CASE WHEN t.rep_start_date IS NULL OR e.sales_rep IS NULL THEN 'vacant'
+            WHEN e.invoice_date < t.rep_start_date THEN 'before' ELSE 'after' END AS period,
+       count(*) AS lines, CAST(sum(e.net_sales_eur) AS DOUBLE) AS net_sales
+FROM enriched e JOIN territory_sheet t ON e.territory_code = t.territory_code
+GROUP BY 1, 2, 3
+"""

@@ -31,6 +31,8 @@ CASES = [
     (kpis.yoy_growth, kpis.YOY_GROWTH_SQL),
     (kpis.consolidation_summary, kpis.CONSOLIDATION_SUMMARY_SQL),
     (kpis.channel_mix, kpis.CHANNEL_MIX_SQL),
+    (kpis.forecast_bias, kpis.FORECAST_BIAS_SQL),
+    (kpis.rep_tenure_performance, kpis.REP_TENURE_PERFORMANCE_SQL),
     (profiling.code_length_histogram, profiling.CODE_LENGTH_HISTOGRAM_SQL),
     (profiling.code_hygiene, profiling.CODE_HYGIENE_SQL),
     (profiling.date_coverage, profiling.DATE_COVERAGE_SQL),
