@@ -223,7 +223,7 @@ def tag_sales_lines(
 
 
 def master_keys(src: SourceTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct product codes, customer codes and calendar months, size-checked for broadcast."""
+    """Distinct product codes, customer codes and calendar months (broadcast when Spark's size check allows)."""
     return (
         src.keys("product_sheet", "sku_code"),
         src.keys("customer_sheet", "customer_code"),

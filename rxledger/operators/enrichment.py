@@ -3,8 +3,9 @@
 ``sales_enriched`` is the line-level view every sales measure reads: the
 clean fact joined to product, brand, customer, the customer's current
 territory and the calendar.  Dimensions are joined with a broadcast when
-their size allows (``SourceTables.small``), so the fact is never shuffled
-for enrichment.
+Spark's size check allows it (``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution at run time), so the fact is not shuffled for enrichment;
+a dimension beyond the threshold is joined with a shuffle instead.
 """
 
 from __future__ import annotations
