@@ -413,6 +413,54 @@ def rep_tenure_performance(spark: SparkSession, source: "str | SourceTables") ->
     )
 
 
+def price_volume_mix(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Year-on-year net sales change per brand split into volume, price and mix effects.
+
+    Our definition, for brand b from year y-1 to y:
+
+    * volume = (units_y - units_y-1) x the brand's average price in y-1;
+    * price = sum over products sold with non-zero units in both years of
+      units_y x (price_y - price_y-1), prices being net sales over units;
+    * mix = the rest of the change (product mix, launches, withdrawals).
+
+    The three add up to ``change`` exactly.  One row per brand and year with
+    lines in that year or the year before; a year without prior sales has
+    null volume and price effects.
+    """
+    enriched = as_sources(spark, source).enriched
+    sku = enriched.groupBy("brand_name", "sku_code", "year").agg(
+        F.sum("net_sales_eur").alias("n"), F.sum("units").alias("u")
+    )
+    prior = sku.select(
+        "brand_name", "sku_code", (F.col("year") + 1).alias("year"), F.col("n").alias("n0"), F.col("u").alias("u0")
+    )
+    both = sku.join(prior, ["brand_name", "sku_code", "year"], "full")
+    price_term = F.when(
+        (F.col("u") != 0) & (F.col("u0") != 0),
+        to_double("u") * (to_double("n") / to_double("u") - to_double("n0") / to_double("u0")),
+    )
+    brand = both.groupBy("brand_name", "year").agg(
+        F.sum("n").alias("n"), F.sum("u").alias("u"), F.sum("n0").alias("n0"), F.sum("u0").alias("u0"),
+        F.sum(price_term).alias("price"),
+    )
+    change = F.coalesce(to_double("n"), F.lit(0.0)) - F.coalesce(to_double("n0"), F.lit(0.0))
+    volume = F.when(
+        F.col("u0").isNotNull() & (F.col("u0") != 0),
+        (F.coalesce(to_double("u"), F.lit(0.0)) - to_double("u0")) * to_double("n0") / to_double("u0"),
+    )
+    price = F.when(F.col("u0").isNotNull(), F.coalesce("price", F.lit(0.0)))
+    return brand.select(
+        "brand_name",
+        "year",
+        to_double("n0").alias("prior_net_sales"),
+        to_double("n").alias("net_sales"),
+        change.alias("change"),
+        volume.alias("volume_effect"),
+        price.alias("price_effect"),
+        (change - F.coalesce(volume, F.lit(0.0)) - F.coalesce(price, F.lit(0.0))).alias("mix_effect"),
+    )
+
+
 # ----------------------------------------------------------------- checks
 # SQL (DuckDB dialect) stating what the KPIs compute, used by the tests as an
 # independent check.
@@ -566,3 +614,22 @@ SELECT e.territory_code, e.sales_rep,
 FROM enriched e JOIN territory_sheet t ON e.territory_code = t.territory_code
 GROUP BY 1, 2, 3
 """
+
+PRICE_VOLUME_MIX_SQL = ENRICHED_LINES_CTE + """
+, s AS (SELECT brand_name, sku_code, year, sum(net_sales_eur) AS n, sum(units) AS u FROM enriched GROUP BY ALL)
+, b AS (
+  SELECT coalesce(c.brand_name, p.brand_name) AS brand_name, coalesce(c.year, p.year + 1) AS year,
+         sum(c.n) AS n, sum(c.u) AS u, sum(p.n) AS n0, sum(p.u) AS u0,
+         sum(CASE WHEN c.u <> 0 AND p.u <> 0
+                  THEN CAST(c.u AS DOUBLE) * (CAST(c.n AS DOUBLE) / c.u - CAST(p.n AS DOUBLE) / p.u) END) AS price
+  FROM s c FULL JOIN s p ON c.brand_name = p.brand_name AND c.sku_code = p.sku_code AND c.year = p.year + 1
+  GROUP BY 1, 2)
+, r AS (
+  SELECT brand_name, year, CAST(n0 AS DOUBLE) AS prior_net_sales, CAST(n AS DOUBLE) AS net_sales,
+         coalesce(CAST(n AS DOUBLE), 0) - coalesce(CAST(n0 AS DOUBLE), 0) AS change,
+         CASE WHEN u0 IS NOT NULL AND u0 <> 0
+              THEN (coalesce(CAST(u AS DOUBLE), 0) - u0) * CAST(n0 AS DOUBLE) / u0 END AS volume_effect,
+         CASE WHEN u0 IS NOT NULL THEN coalesce(price, 0) END AS price_effect
+  FROM b)
+SELECT *, change - coalesce(volume_effect, 0) - coalesce(price_effect, 0) AS mix_effect FROM r
+"""
