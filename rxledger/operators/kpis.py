@@ -461,6 +461,39 @@ def price_volume_mix(spark: SparkSession, source: "str | SourceTables") -> DataF
     )
 
 
+def customer_concentration(spark: SparkSession, source: "str | SourceTables", top_n: int = 10) -> DataFrame:
+    """Share of each year's net sales held by the largest customers.
+
+    Per year: buying customers, net sales, the share of the ``top_n`` largest
+    customers (by net sales, ties by code) and the largest customer with its
+    share.  The ranking filter keeps ``top_n`` rows per year in every
+    partition before the shuffle, so a year never gathers all its customers
+    in one task.
+    """
+    enriched = as_sources(spark, source).enriched
+    per_customer = enriched.groupBy("year", "customer_code").agg(F.sum("net_sales_eur").alias("net"))
+    w = Window.partitionBy("year").orderBy(F.col("net").desc(), F.col("customer_code"))
+    top = (
+        per_customer.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= top_n)
+        .groupBy("year")
+        .agg(
+            F.sum("net").alias("top_net"),
+            F.min_by("customer_code", "_rank").alias("largest_customer"),
+            F.min_by("net", "_rank").alias("largest_net"),
+        )
+    )
+    totals = per_customer.groupBy("year").agg(F.count(F.lit(1)).alias("customers"), F.sum("net").alias("total"))
+    return totals.join(top, "year").select(
+        "year",
+        "customers",
+        to_double("total").alias("net_sales"),
+        safe_ratio("top_net", "total").alias("top_customers_share"),
+        F.col("largest_customer").alias("largest_customer_code"),
+        safe_ratio("largest_net", "total").alias("largest_customer_share"),
+    )
+
+
 # ----------------------------------------------------------------- checks
 # SQL (DuckDB dialect) stating what the KPIs compute, used by the tests as an
 # independent check.
@@ -633,3 +666,15 @@ PRICE_VOLUME_MIX_SQL = ENRICHED_LINES_CTE + """
   FROM b)
 SELECT *, change - coalesce(volume_effect, 0) - coalesce(price_effect, 0) AS mix_effect FROM r
 """
+
+CUSTOMER_CONCENTRATION_SQL = ENRICHED_LINES_CTE + """
+, c AS (SELECT year, customer_code, sum(net_sales_eur) AS net FROM enriched GROUP BY year, customer_code)
+, r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY net DESC, customer_code) AS rk FROM c)
+SELECT year, count(*) AS customers, CAST(sum(net) AS DOUBLE) AS net_sales,
+       CASE WHEN sum(net) <> 0 THEN CAST(sum(net) FILTER (WHERE rk <= 10) AS DOUBLE) / CAST(sum(net) AS DOUBLE) END
+         AS top_customers_share,
+       any_value(customer_code) FILTER (WHERE rk = 1) AS largest_customer_code,
+       CASE WHEN sum(net) <> 0 THEN CAST(any_value(net) FILTER (WHERE rk = 1) AS DOUBLE) / CAST(sum(net) AS DOUBLE) END
+         AS largest_customer_share
+FROM r GROUP BY year
+"""

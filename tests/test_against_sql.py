@@ -34,6 +34,7 @@ CASES = [
     (kpis.forecast_bias, kpis.FORECAST_BIAS_SQL),
     (kpis.rep_tenure_performance, kpis.REP_TENURE_PERFORMANCE_SQL),
     (kpis.price_volume_mix, kpis.PRICE_VOLUME_MIX_SQL),
+    (kpis.customer_concentration, kpis.CUSTOMER_CONCENTRATION_SQL),
     (profiling.code_length_histogram, profiling.CODE_LENGTH_HISTOGRAM_SQL),
     (profiling.code_hygiene, profiling.CODE_HYGIENE_SQL),
     (profiling.date_coverage, profiling.DATE_COVERAGE_SQL),
