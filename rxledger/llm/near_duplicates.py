@@ -154,24 +154,27 @@ def _compare_blocks(similarity: float, everything: bool):
     return compare
 
 
-def _candidates(classes: DataFrame, similarity: float, across: bool, everything: bool) -> DataFrame:
+def _candidates(
+    members: DataFrame, signatures: DataFrame, similarity: float, across: bool, everything: bool
+) -> DataFrame:
     """Pairs (a, b) of one bucket and different components that may be similar.
 
-    Buckets are cut into blocks of about BLOCK members; ``across`` compares
-    blocks with one another, otherwise each within itself.
+    ``members`` has (bucket, id, component).  Buckets are cut into blocks of
+    about BLOCK members; ``across`` compares blocks with one another,
+    otherwise each within itself.
     """
-    rows = classes.select("id", "component", "signature", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     sizes = sizes.where("high > low").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     blocks = (
-        rows.join(sizes, "bucket")
+        members.join(sizes, "bucket")
+        .join(signatures, "id")
         .groupBy("bucket", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
         .agg(F.collect_list(F.struct("id", "component", "signature")).alias("members"))
     )
     if not across:
         pairs = blocks.select("members", F.col("members").alias("others"))
     else:
-        # Block i meets blocks i to i + half of a ring, so each two blocks meet once.
+        # Block i meets blocks i to i + half of a ring, so each two blocks meet.
         ring = blocks.select("*", F.explode(F.sequence(F.lit(0), F.floor(F.col("blocks") / 2).cast("int"))).alias("step"))
         ring = ring.withColumn("other", F.pmod(F.col("block") + F.col("step"), F.col("blocks")))
         others = blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("others"))
@@ -231,14 +234,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
         .dropDuplicates(["id", "digest"])
         .select("id", "signature", "bands")
     )
+    signatures = classes.select("id", "signature").checkpoint()
+    rows = classes.select("id", F.explode("bands").alias("bucket"))
+    met = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = rows.join(met, "bucket").checkpoint()
     links = components = tested = None
     for across, everything in ((False, False), (True, False), (True, True)):
         if components is None:
-            labelled = classes.withColumn("component", F.col("id"))
+            labelled = members.withColumn("component", F.col("id"))
         else:
             known = components.toDF("id", "known")
-            labelled = classes.join(known, "id", "left").withColumn("component", F.coalesce("known", "id")).drop("known")
-        pairs = _candidates(labelled, similarity, across, everything)
+            labelled = members.join(known, "id", "left").withColumn("component", F.coalesce("known", "id")).drop("known")
+        pairs = _candidates(labelled, signatures, similarity, across, everything)
         pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
         found = confirmed(pairs, texts, shingle, similarity)
         links = (found if links is None else links.union(found)).checkpoint()

@@ -153,7 +153,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
 
 
 def _cut(window: int):
-    """Batches of (doc_id, text, spans) to the text that remains of each."""
+    """Batches of (doc_id, text, spans, ...) to the text that remains of each."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,8 +187,9 @@ def _cut(window: int):
                         pa.array(np.diff(removed)),
                         pa.array(digests),
                         pa.array(kept, pa.string()),
+                        *(column.slice(row, len(texts)) for column in batch.columns[3:]),
                     ],
-                    names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
+                    names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text", *batch.schema.names[3:]],
                 )
 
     return cut
@@ -203,20 +204,25 @@ def _joined(data: np.ndarray) -> bytes:
     return data.tobytes().strip(b" ")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut from every document the words covered by ``window``-word passages that an earlier document has too.
 
     ``docs`` needs doc_id and text; the result has one row per document with
     doc_id, n_words, n_removed, kept_sha256 (of the kept words joined by single
     spaces) and kept_text (the text without the removed words and the white
-    space after each).  "Earlier" means a smaller doc_id; repeats within one
+    space after each), and the columns named in ``carry``.  "Earlier" means a smaller doc_id; repeats within one
     document, or between rows of one doc_id, stay.  Null texts have no words,
     and rows without an id are kept whole.  An empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *carry)
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans")).checkpoint()
     cut = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string"
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_cut(window), cut)
+    cut = ", ".join([cut, *(f"{name} {docs.schema[name].dataType.simpleString()}" for name in carry)])
+    # Texts that surely have no such passage are not shuffled to meet the spans.
+    touched = thinned(texts, spans, "doc_id").join(spans, "doc_id", "left").select("doc_id", "text", "spans", *carry)
+    others = thinned(texts, spans, "doc_id", "left_anti")
+    others = others.select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"), *carry)
+    return touched.mapInArrow(_cut(window), cut).union(others.mapInArrow(_cut(window), cut))
 
 
 def passage_removal(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,33 +14,39 @@ from pyspark.sql import types as T
 SLOTS = 1 << 19
 
 
-def thinned(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def thinned(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """Rows whose key may be among ``keys``: all that are, and few others while keys are few.
 
     Wide rows (texts) that an exact join on ``key`` would drop anyway are
     dropped before that join's shuffle.  Only hash slots are broadcast, at most
-    ``SLOTS`` of them at any size; the caller still joins exactly.
+    ``SLOTS`` of them at any size; the caller still joins exactly.  With
+    ``how="left_anti"`` it gives the other rows, none of which is in ``keys``.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
     slots = keys.select(slot.alias("_slot")).distinct()
-    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", how).drop("_slot")
 
 
-def running_total(rows: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is not among ``keys``; most of them stay where they are."""
+    return thinned(rows, keys, key, "left_anti").union(thinned(rows, keys, key).join(keys.select(key), key, "left_anti").select(*rows.columns))
+
+
+def running_total(
+    rows: DataFrame, order: list[Column], value: str, name: str, make: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Add the sum of ``value`` over all rows before each row in ``order``, over the whole table.
 
     Rows are range-partitioned and sorted once and kept by ``checkpoint()``;
     only one total per partition visits the driver.  Tied rows keep the order
     of the checkpoint, so give an order without ties for repeatable results.
+    Costly columns, ``value`` among them, are left to ``make``: it gets the
+    sorted rows and adds to them row by row, once, where ``rows`` runs twice.
     """
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept = (
-        rows.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
+    kept = make(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order))
+    kept = kept.withColumn("_part", F.spark_partition_id()).checkpoint()
     before, at = {}, 0
     for part, total in kept.groupBy("_part").agg(F.sum(value)).orderBy("_part").collect():
         before[part] = at
@@ -61,3 +67,8 @@ def running_total(rows: DataFrame, order: list[Column], value: str, name: str) -
 
     fields = [f for f in kept.schema.fields if f.name != "_part"]
     return kept.mapInArrow(add, T.StructType([*fields, T.StructField(name, T.LongType())]))
+
+
+def outside_fold(folds: int, held_out: int) -> Column:
+    """Whether a document is used for training: its id, as text, falls outside the held-out fold."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != held_out
