@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.llm.tables import running_total
-from rxledger.llm.words import CHUNK_BYTES, Words, find_words, text_chunks
+from rxledger.llm.words import Words, find_words, text_chunks
 
 #: Ids in a sequence, and the id that ends every document.
 LENGTH, END_ID = 4096, 2
 #: Hash buckets of the word vectors, dimensions they are projected to, and bits per dimension on the curve.
 BUCKETS, DIMENSIONS, BITS = 1024, 3, 12
 #: Distinct words whose ids a Python worker remembers, about; then it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 #: Signs that close words.
 CLOSING = np.zeros(256, bool)
@@ -153,7 +153,7 @@ def _tokenize(tokenizer: str, end_id: int):
         memory = _word_ids(tokenizer)
         narrow = max(end_id, memory.tokenizer.get_vocab_size()) < 1 << 16  # ids take two bytes while they are kept
         for batch in batches:
-            for row, texts in text_chunks(batch.column(1), 4 * CHUNK_BYTES):
+            for row, texts in text_chunks(batch.column(1)):
                 ids, sizes = memory.encode(texts)
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u2" if narrow else "<u4")
                 ends = np.concatenate(([0], np.cumsum(sizes + 1))) * ids.itemsize
