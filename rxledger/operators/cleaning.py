@@ -80,52 +80,31 @@ def missing_id(c: str | Column = "transaction_id") -> Column:
     return is_blank(c)
 
 
-ROW_BITS = 40  # file_row must stay below 2**40 lines per file
-
-
-def with_file_order(rows: DataFrame) -> DataFrame:
-    """Add ``_ord``: a key that sorts like ``(source_file, file_row)``.
-
-    Files are numbered in name order from the list of distinct file names
-    (file metadata, not lines) and the key is the long
-    ``file number * 2**40 + file_row``, whose minimum aggregates in a hash
-    table.  When a batch holds more than ``FILE_INDEX_MAX`` files the name
-    list is not gathered at all; the key is then the (name, row) pair itself,
-    whose minimum Spark aggregates by sorting.  Both give the same order.
-    """
-    spark = rows.sparkSession
-    found = rows.select("source_file").distinct().limit(FILE_INDEX_MAX + 1).collect()
-    if len(found) > FILE_INDEX_MAX:
-        return rows.withColumn("_ord", F.struct("source_file", "file_row"))
-    names = sorted(r[0] for r in found if r[0] is not None)
-    numbered = spark.createDataFrame(list(zip(names, range(len(names)))), "source_file string, _file_no long")
-    return rows.join(F.broadcast(numbered), "source_file", "left").withColumn(
-        "_ord", F.shiftleft(F.col("_file_no"), ROW_BITS) + F.col("file_row")
-    ).drop("_file_no")
-
-
-# Extract files are few (one per business unit and month).  Up to this many
-# the file index is broadcast; above it the ordering key stays a pair.
-FILE_INDEX_MAX = 1_000_000
-
-
 def first_in_file_order(rows: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = ()) -> DataFrame:
     """Flag ``is_first``: the row is the earliest in file order of its ``keys`` group.
 
-    Implemented as a grouped minimum of the file-order key joined back on the
+    File order is by name, then by row; within one file the row is enough.
+    Implemented as a grouped minimum of that order joined back on the
     keys; the minimum combines map-side, so a key carried by a large share of
     rows does not gather into one task.  ``null_safe`` keys compare null
     equal to null; otherwise rows with a null last key are never first.
     """
-    if "_ord" not in rows.columns:
-        rows = with_file_order(rows)
-    firsts = rows.where(F.col(keys[-1]).isNotNull()) if not null_safe else rows
+    order = F.col("file_row") if "source_file" in keys else F.struct("source_file", "file_row")
+    rows = rows.withColumn("_ord", order)
+    last = F.col(keys[-1])
+    firsts = rows.where(last.isNotNull()) if not null_safe else rows
     firsts = firsts.groupBy(*keys).agg(F.min("_ord").alias("_first"))
     firsts = firsts.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_first")
+    if not null_safe:
+        # Rows without a key meet nothing: a value of their own spreads them over the join's partitions.
+        rows = rows.withColumn("_key", F.coalesce(last, F.concat(F.lit("\0"), F.col("file_row"))))
     cond = [
-        F.col(k).eqNullSafe(F.col(f"_f_{k}")) if k in null_safe else F.col(k) == F.col(f"_f_{k}") for k in keys
+        F.col(k).eqNullSafe(F.col(f"_f_{k}"))
+        if k in null_safe
+        else F.col("_key" if k == keys[-1] and not null_safe else k) == F.col(f"_f_{k}")
+        for k in keys
     ]
-    joined = rows.join(firsts, cond, "left").drop(*[f"_f_{k}" for k in keys])
+    joined = rows.join(firsts, cond, "left").drop("_key", *[f"_f_{k}" for k in keys])
     return joined.withColumn("is_first", F.col("_first") == F.col("_ord")).drop("_first", "_ord")
 
 
@@ -137,6 +116,7 @@ def tag_sales_lines(
     *,
     per_file: bool = False,
     reject_future: bool = False,
+    keep_delivered: bool = False,
 ) -> DataFrame:
     """Tag raw sales lines with normalised codes, parsed values and a quarantine reason.
 
@@ -147,7 +127,9 @@ def tag_sales_lines(
 
     With ``per_file`` duplicates are judged within each file only, as when a
     file is loaded on its own.  With ``reject_future`` a date after the month
-    named in the file name is rejected right after the null-date rule.
+    named in the file name is rejected right after the null-date rule.  With
+    ``keep_delivered`` rejected lines also carry their eight values as they
+    came, in the struct ``delivered``.
     """
     base = raw.select(
         "source_file",
@@ -170,6 +152,7 @@ def tag_sales_lines(
         "file_row",
         "transaction_id",
         "is_first",
+        F.struct(*RAW_COLUMNS).alias("delivered"),
         *[strip_white(c).alias(c) for c in RAW_COLUMNS if c != "transaction_id"],
     )
     units = parse_units("units", strip=False)
@@ -180,6 +163,7 @@ def tag_sales_lines(
         "source_file",
         "file_row",
         "transaction_id",
+        "delivered",
         parse_iso_date("invoice_date", strip=False).alias("invoice_date"),
         F.upper("sku_code").alias("sku_code"),
         F.upper("customer_code").alias("customer_code"),
@@ -219,7 +203,10 @@ def tag_sales_lines(
     reason = reason.when(F.col("_k_month").isNull(), F.lit(UNKNOWN_MONTH)).when(
         ~F.col("_numbers_ok"), F.lit(INVALID_NUMBER)
     )
-    return lines.withColumn("reason", reason).select(*TAGGED_COLUMNS)
+    tagged = lines.withColumn("reason", reason)
+    if not keep_delivered:
+        return tagged.select(*TAGGED_COLUMNS)
+    return tagged.select(*TAGGED_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("delivered")).alias("delivered"))
 
 
 def master_keys(src: SourceTables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -231,10 +218,9 @@ def master_keys(src: SourceTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
-def clean_and_quarantine_of(src: SourceTables, *, per_file: bool = False, reject_future: bool = False) -> DataFrame:
-    return tag_sales_lines(
-        src.sales_extract, *master_keys(src), per_file=per_file, reject_future=reject_future
-    )
+def clean_and_quarantine_of(src: SourceTables, **options: bool) -> DataFrame:
+    """All lines of the extracts, tagged; ``options`` are those of ``tag_sales_lines``."""
+    return tag_sales_lines(src.sales_extract, *master_keys(src), **options)
 
 
 def clean_and_quarantine(spark: SparkSession, source: "str | SourceTables") -> DataFrame:

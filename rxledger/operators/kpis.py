@@ -424,7 +424,7 @@ def price_volume_mix(spark: SparkSession, source: "str | SourceTables") -> DataF
     * mix = the rest of the change (product mix, launches, withdrawals).
 
     The three add up to ``change`` exactly.  One row per brand and year with
-    lines in that year or the year before; a year without prior sales has
+    lines in that year or the year before, up to the last year with sales; a year without prior sales has
     null volume and price effects.
     """
     enriched = as_sources(spark, source).enriched
@@ -435,6 +435,7 @@ def price_volume_mix(spark: SparkSession, source: "str | SourceTables") -> DataF
         "brand_name", "sku_code", (F.col("year") + 1).alias("year"), F.col("n").alias("n0"), F.col("u").alias("u0")
     )
     both = sku.join(prior, ["brand_name", "sku_code", "year"], "full")
+    both = both.join(sku.select("year").distinct(), "year", "left_semi")  # the year after the last has no sales yet
     price_term = F.when(
         (F.col("u") != 0) & (F.col("u0") != 0),
         to_double("u") * (to_double("n") / to_double("u") - to_double("n0") / to_double("u0")),
@@ -665,6 +666,7 @@ PRICE_VOLUME_MIX_SQL = ENRICHED_LINES_CTE + """
          CASE WHEN u0 IS NOT NULL THEN coalesce(price, 0) END AS price_effect
   FROM b)
 SELECT *, change - coalesce(volume_effect, 0) - coalesce(price_effect, 0) AS mix_effect FROM r
+WHERE year IN (SELECT year FROM s)
 """
 
 CUSTOMER_CONCENTRATION_SQL = ENRICHED_LINES_CTE + """

@@ -162,6 +162,12 @@ def dimensions_from_sheets(src: SourceTables) -> dict[str, DataFrame]:
     }
 
 
+def as_delivered(tagged: DataFrame, loaded_at) -> DataFrame:
+    """Rejected lines with their values as they came, for the quarantine table."""
+    rejected = tagged.where(F.col("reason").isNotNull())
+    return rejected.select("delivered.*", "month_key", "reason", "source_file", F.lit(loaded_at).alias("loaded_at"))
+
+
 def historical_load_into(warehouse: Warehouse, src: SourceTables, loaded_at=None) -> DataFrame:
     """Build the whole warehouse from the sheets and the full sales history.
 
@@ -188,7 +194,7 @@ def historical_load_into(warehouse: Warehouse, src: SourceTables, loaded_at=None
     warehouse.overwrite("fact_sales", candidates["fact_sales"])
     warehouse.overwrite("fact_plan", candidates["fact_plan"])
     warehouse.overwrite("fact_market", candidates["fact_market"])
-    quarantine = src.tagged.where(F.col("reason").isNotNull()).withColumn("loaded_at", F.lit(loaded_at))
+    quarantine = as_delivered(src.tagged_as_delivered, loaded_at)
     warehouse.overwrite("quarantine_sales", quarantine)
 
     order = [*dimensions_from_sheets(src), "fact_sales", "fact_plan", "fact_market", "quarantine_sales"]
@@ -216,10 +222,8 @@ def _stage(warehouse: Warehouse, df: DataFrame, label: str) -> DataFrame:
 
 
 def _read_or_empty(warehouse: Warehouse, name: str, schema: T.StructType) -> DataFrame:
-    try:
-        return warehouse.spark.read.parquet(f"{warehouse.root}/{name}")
-    except Exception:
-        return warehouse.spark.createDataFrame([], schema)
+    found = warehouse.read_or_none(f"{warehouse.root}/{name}")
+    return warehouse.spark.createDataFrame([], schema) if found is None else found
 
 
 def load_extracts(
@@ -241,8 +245,9 @@ def load_extracts(
     cust = warehouse.read("dim_customer").select("customer_code").distinct()
     month = warehouse.read("dim_calendar").select("month_key").distinct()
 
-    tagged = tag_sales_lines(batch, sku, cust, month, per_file=True)
-    landed = batch.select("source_file", "extracted_at").distinct()
+    tagged = tag_sales_lines(batch, sku, cust, month, per_file=True, keep_delivered=True)
+    # A file has landed with its first part.
+    landed = batch.groupBy("source_file").agg(F.min("extracted_at").alias("extracted_at"))
     tagged = tagged.join(landed, "source_file")
 
     # Among clean lines, the first file in load order wins an id.
@@ -275,9 +280,12 @@ def load_extracts(
     journal_rows.write.mode("append").parquet(f"{warehouse.root}/{JOURNAL}")
     warehouse.append("fact_sales", inserted.select(*FACT_COLUMNS))
 
-    quarantine = staged.where(F.col("reason").isNotNull()).withColumn("loaded_at", F.lit(loaded_at))
-    if quarantine.limit(1).count():
+    # A rerun replaces a file's rejects, also where none are left.
+    quarantine = as_delivered(staged, loaded_at)
+    if not quarantine.isEmpty():
         warehouse.replace_partitions("quarantine_sales", quarantine)
+    files = staged.groupBy("source_file").agg(F.count("reason").alias("rejects"))
+    warehouse.empty_partitions("quarantine_sales", files.where("rejects = 0").select("source_file"))
 
     report = staged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -309,10 +317,7 @@ def load_extracts(
 
 def _log_runs(warehouse: Warehouse, report: DataFrame) -> None:
     """Append one run-log row per file of ``report`` in load order, in one write."""
-    try:
-        prev = warehouse.spark.read.parquet(warehouse.path("etl_log")).agg(F.max("run_id")).first()[0] or 0
-    except Exception:
-        prev = 0
+    prev = warehouse.read("etl_log").agg(F.max("run_id")).first()[0] or 0
     now = utc_now()
     files = report.orderBy("extracted_at", "source_file").collect()
     rows = [

@@ -90,13 +90,23 @@ def snapshot_forecast(warehouse: Warehouse, actuals: DataFrame, new_name: str, c
     registered = spark.createDataFrame(
         [(new_name, "Forecast", cutoff // 100, cutoff)], schema_of("dim_version")
     )
+    append_plan(warehouse, staged, new_name)
     warehouse.append("dim_version", registered)
-    warehouse.append("fact_plan", staged)
     n = staged.count()
     warehouse.log_action("SnapshotForecastVersion", f"{new_name} from {source}: {n} rows, cutoff {cutoff}")
     return staged
 
 
+def append_plan(warehouse: Warehouse, rows: DataFrame, name: str) -> None:
+    """Append the rows of a version that is registered next.
+
+    A run that stopped in between has left its rows without a registered
+    version; repeating it finds them and only registers the version.
+    """
+    if warehouse.read("fact_plan").where(F.col("version_name") == name).isEmpty():
+        warehouse.append("fact_plan", rows)
+
+
 def _planning_warehouse(spark: SparkSession, src: SourceTables, label: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark, label)
     warehouse.overwrite("dim_version", src.version_sheet)
@@ -171,6 +181,8 @@ def import_plan_version(
     spark = warehouse.spark
     rows = spark.read.schema(PLAN_FILE_SCHEMA).option("header", True).csv(path)
     names = rows.select("version").distinct().collect()
+    if len(names) > 1:
+        raise ValueError(f"a plan file holds one version, this one has {len(names)}")
     name = names[0][0] if names else ""
     exists = name_taken(warehouse.read("dim_version"), name)
     cell = list(PLAN_GRAIN)
@@ -199,10 +211,8 @@ def import_plan_version(
     accepted = summary["rows_accepted"]
     if accepted > 0:
         plan_year = staged.agg(F.min("month_key")).first()[0] // 100
+        append_plan(warehouse, staged.where(F.col("reason").isNull()).withColumnRenamed("version", "version_name"), name)
         warehouse.append("dim_version", spark.createDataFrame([(name, version_type, plan_year, None)], schema_of("dim_version")))
-        warehouse.append(
-            "fact_plan", staged.where(F.col("reason").isNull()).withColumnRenamed("version", "version_name")
-        )
     staged.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{warehouse.root}/plan_rejects")
     warehouse.log_action("ImportPlanVersion", f"{name}: {accepted} accepted, {summary['rows_rejected']} rejected")
     return spark.createDataFrame(

@@ -20,7 +20,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxledger.sources.tables import broadcast_if_small
 
 # Text exactly as delivered: no trimming of leading or trailing spaces.
 CSV_OPTIONS = {
@@ -123,7 +122,7 @@ def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) ->
         .select(
             *[F.col(src).alias(dst) for src, dst in zip(EXTRACT_HEADER, MODEL_NAMES)],
             extract_name(F.col("_metadata.file_path"), root).alias("source_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("extracted_at"),
             F.monotonically_increasing_id().alias("_pos"),
         )
@@ -133,8 +132,8 @@ def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) ->
     )
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # One row per (file, split): bounded by the input size over the split size.
-    offsets = broadcast_if_small(blocks.select("source_file", "_block", "_offset", "_first_pos"), 1_000_000)
+    # One row per split of a part; an extract's parts follow one another by name.
+    offsets = blocks.select("source_file", "_block", "_offset", "_first_pos")
     return raw.join(offsets, ["source_file", "_block"]).select(
         *MODEL_NAMES,
         "source_file",

@@ -26,24 +26,6 @@ SOURCE_TABLES = (
     "market_sheet",
 )
 
-# Dimensions joined to facts are broadcast only when Spark's size check allows:
-# the optimizer compares the scan's size estimate (and, with adaptive
-# execution, the measured size of a finished shuffle stage) with
-# ``spark.sql.autoBroadcastJoinThreshold``; above it the join stays a shuffled
-# sort-merge join, with adaptive skew splitting for hot keys.  That check needs
-# no extra job, unlike counting the rows first.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` after checking it holds at most ``max_rows`` rows (one small job).
-
-    For frames whose size is not known from files, such as results built
-    at run time; dimensions read from files rely on the optimizer's size check.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 @dataclass
 class SourceTables:
@@ -79,7 +61,8 @@ class SourceTables:
         also cuts the lineage so a lost executor recomputes nothing upstream.
         """
         if not self.__dict__.get("_materialised"):
-            self.__dict__["tagged"] = self.tagged.checkpoint()
+            self.__dict__["tagged_as_delivered"] = self.tagged_as_delivered.checkpoint()
+            self.__dict__.pop("tagged", None)
             self.__dict__.pop("clean", None)
             self.__dict__.pop("enriched", None)
             self.__dict__["enriched"] = self.enriched.checkpoint()
@@ -88,10 +71,15 @@ class SourceTables:
 
     # Derived frames.  Imports are local to keep the module graph acyclic.
     @cached_property
-    def tagged(self) -> DataFrame:
+    def tagged_as_delivered(self) -> DataFrame:
+        """Tagged lines; rejected ones with their values as they came, in ``delivered``."""
         from rxledger.operators.cleaning import clean_and_quarantine_of
 
-        return clean_and_quarantine_of(self)
+        return clean_and_quarantine_of(self, keep_delivered=True)
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        return self.tagged_as_delivered.drop("delivered")
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -112,15 +113,16 @@ TABLES: dict[str, tuple[Col, ...]] = {
         Col("market_value_eur", DEC_12_2, False),
     ),
     "quarantine_sales": (
+        # The eight values as delivered, so that a rejected line can be repaired and loaded again.
         _s("transaction_id", 12, True),
-        Col("invoice_date", T.DateType()),
+        Col("invoice_date", T.StringType()),
         Col("month_key", T.IntegerType()),
         _s("sku_code", 20, True),
         _s("customer_code", 20, True),
-        Col("units", T.IntegerType()),
-        Col("gross_sales_eur", DEC_12_2),
-        Col("discount_eur", DEC_12_2),
-        Col("rebate_eur", DEC_12_2),
+        Col("units", T.StringType()),
+        Col("gross_sales_eur", T.StringType()),
+        Col("discount_eur", T.StringType()),
+        Col("rebate_eur", T.StringType()),
         _s("reason", 60),
         _s("source_file", 80, True),
         Col("loaded_at", T.TimestampType(), False),
@@ -242,16 +244,19 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def _current_location(self, table: str) -> str | None:
-        ptr = self._read_or_none(f"{self.root}/_pointers")
+        ptr = self.read_or_none(f"{self.root}/_pointers")
         if ptr is None:
             return None
         row = ptr.where(F.col("table_name") == table).agg(F.max_by("location", "seq")).first()
         return row[0] if row else None
 
-    def _read_or_none(self, path: str) -> DataFrame | None:
+    def read_or_none(self, path: str) -> DataFrame | None:
+        """The table at ``path``, or None if there is none yet; any other read error is raised."""
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     # -- reads -----------------------------------------------------------
@@ -263,10 +268,10 @@ class Warehouse:
         return self.spark.read.parquet(location)
 
     def exists(self, table: str) -> bool:
-        return self._read_or_none(self.path(table)) is not None
+        return self.read_or_none(self.path(table)) is not None
 
     def read(self, table: str) -> DataFrame:
-        df = self._read_or_none(self.path(table))
+        df = self.read_or_none(self.path(table))
         if df is None:
             schema = schema_of(table)
             return self.spark.createDataFrame([], schema)
@@ -305,11 +310,22 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def empty_partitions(self, table: str, values: DataFrame) -> None:
+        """Empty the partitions of ``table`` named in ``values``, which has its partition columns."""
+        stored = self.read_or_none(self.path(table))
+        if stored is None:
+            return
+        folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+        found = stored.select(*self.PARTITIONS[table], folder.alias("_folder")).distinct()
+        nothing = self.spark.createDataFrame([], schema_of(table)).drop(*self.PARTITIONS[table])
+        for row in found.join(values, list(self.PARTITIONS[table]), "left_semi").select("_folder").distinct().collect():
+            nothing.write.mode("overwrite").parquet(unquote(row[0]))
+
     def switch(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as a new copy of ``table``, then make that copy current."""
         location = f"{self.root}/{table}@{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(location)
-        ptr = self._read_or_none(f"{self.root}/_pointers")
+        ptr = self.read_or_none(f"{self.root}/_pointers")
         seq = 0 if ptr is None else (ptr.agg(F.max("seq")).first()[0] or 0) + 1
         self.spark.createDataFrame([(table, location, seq)], POINTER_SCHEMA).write.mode("append").parquet(
             f"{self.root}/_pointers"
@@ -327,7 +343,7 @@ class Warehouse:
         run_at: datetime | None = None,
     ) -> None:
         """Append one row to ``etl_log``; counts are null on failure, the message is cut to 255."""
-        log = self._read_or_none(self.path("etl_log"))
+        log = self.read_or_none(self.path("etl_log"))
         run_id = 1 if log is None else (log.agg(F.max("run_id")).first()[0] or 0) + 1
         row = (run_id, run_at or utc_now(), source_file, rows_read, rows_loaded, rows_quarantined, status, message[:255])
         self.spark.createDataFrame([row], schema_of("etl_log")).write.mode("append").parquet(self.path("etl_log"))
@@ -344,7 +360,7 @@ class Warehouse:
 
     def last_action(self, action: str) -> datetime | None:
         """Time of the latest logged ``action`` (the "last refresh" stamp)."""
-        log = self._read_or_none(f"{self.root}/action_log")
+        log = self.read_or_none(f"{self.root}/action_log")
         if log is None:
             return None
         return log.where(F.col("action") == action).agg(F.max("logged_at")).first()[0]

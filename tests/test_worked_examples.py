@@ -8,8 +8,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from helpers import small_sources
-from rxledger.operators import cleaning, quality, reports
+from rxledger.operators import cleaning, kpis, quality, reports
 from rxledger.operators.enrichment import actuals_at_plan_grain
 from rxledger.plans.loading import load_extracts, seed_dimensions
 from rxledger.plans.planning import snapshot_forecast
@@ -119,12 +121,60 @@ def test_forecast_snapshot_freezes_months_to_actuals(spark):
     assert warehouse.read("fact_plan").where("version_name = 'FC 2026-S1'").count() == 3
 
 
-def test_file_order_key_without_index_gives_same_tags(spark, monkeypatch):
-    src = small_sources(spark, CLEANING_ROWS)
-    expected = sorted(tuple(r) for r in cleaning.clean_and_quarantine(spark, src).collect())
-    monkeypatch.setattr(cleaning, "FILE_INDEX_MAX", 0)
-    again = small_sources(spark, CLEANING_ROWS)
-    assert sorted(tuple(r) for r in cleaning.clean_and_quarantine(spark, again).collect()) == expected
+def test_extract_in_parts_loads_as_one_file(spark, tmp_path):
+    """Parts that landed at different times follow one another by name and are loaded once."""
+    import os
+
+    from rxledger.sources.csv_extract import EXTRACT_HEADER, read_extract_csv
+
+    folder = tmp_path / "bu01" / "sales_2026_01.csv"
+    folder.mkdir(parents=True)
+    for part in range(3):
+        lines = [",".join(EXTRACT_HEADER)]
+        lines += [f"INV{part}{i},2026-01-10,A1,C1,1,10.00,0,0" for i in range(2)] + ["INV00,2026-01-11,A1,C1,5,50.00,0,0"]
+        path = folder / f"part-0000{part}.csv"
+        path.write_text("\n".join(lines) + "\n")
+        os.utime(path, (1_770_000_000 - 60 * part,) * 2)
+    batch = read_extract_csv(spark, str(folder), str(tmp_path))
+    rows = sorted((row.file_row, row.transaction_id) for row in batch.collect())
+    assert [n for n, _ in rows] == list(range(1, 10)) and rows[0][1] == "INV00" and rows[3][1] == "INV10"
+    src = small_sources(spark, CLEANING_ROWS[:1])
+    warehouse = Warehouse.scratch(spark, "test-parts")
+    seed_dimensions(warehouse, src)
+    report = load_extracts(warehouse, batch).collect()
+    assert [(row.rows_read, row.rows_loaded, row.rows_quarantined) for row in report] == [(9, 6, 3)]
+    fact = warehouse.read("fact_sales")
+    assert fact.count() == 6 and fact.where("transaction_id = 'INV00'").first()["units"] == 1
+
+
+def test_quarantine_keeps_delivered_values_until_the_file_is_repaired(spark):
+    broken = [_line("A", "31/12/2025", " a1", "C1", "1O", "10.00", "0", "0", 1)]
+    src = small_sources(spark, broken)
+    warehouse = Warehouse.scratch(spark, "test-quarantine")
+    seed_dimensions(warehouse, src)
+    load_extracts(warehouse, src.sales_extract)
+    kept = warehouse.read("quarantine_sales").first()
+    assert (kept["invoice_date"], kept["sku_code"], kept["units"]) == ("31/12/2025", " a1", "1O")
+    repaired = small_sources(spark, [_line("A", "2026-01-12", "A1", "C1", "1", "10.00", "0", "0", 1)])
+    load_extracts(warehouse, repaired.sales_extract)
+    assert warehouse.read("quarantine_sales").count() == 0 and warehouse.read("fact_sales").count() == 1
+
+
+def test_stopped_snapshot_can_be_repeated(spark):
+    src = small_sources(spark, [], plan_rows=[("FC 2026-Q1", 202601, "A1", "T1", 10, Decimal("100.00"))])
+    warehouse = Warehouse.scratch(spark, "test-stopped")
+    warehouse.overwrite("dim_version", src.version_sheet)
+    warehouse.overwrite("fact_plan", src.plan_sheet.withColumnRenamed("version", "version_name"))
+    rows = warehouse.read("fact_plan").withColumn("version_name", F.lit("FC new"))
+    warehouse.append("fact_plan", rows)  # written, but the run stopped before the version was registered
+    assert snapshot_forecast(warehouse, actuals_at_plan_grain(spark, src), "FC new", 202512).count() == 1
+    assert warehouse.read("fact_plan").where("version_name = 'FC new'").count() == 1
+    assert warehouse.read("dim_version").where("version_name = 'FC new'").count() == 1
+
+
+def test_price_volume_mix_ends_with_the_last_year_of_sales(spark):
+    src = small_sources(spark, [_sale("S1", 1, "C1", 100, 1)])
+    assert [row["year"] for row in kpis.price_volume_mix(spark, src).collect()] == [2026]
 
 
 def test_header_checks_and_sheet_helpers(spark):
