@@ -27,6 +27,8 @@ LENGTH, END_ID = 4096, 2
 BUCKETS, DIMENSIONS, BITS = 1024, 3, 12
 #: Distinct words whose ids a Python worker remembers, about; then it starts anew.
 REMEMBERED = 500_000
+#: Texts whose word vectors are in memory together.
+CHUNK_TEXTS = 1024
 
 #: Signs that close words.
 CLOSING = np.zeros(256, bool)
@@ -107,10 +109,8 @@ class WordIds:
         self.size = np.concatenate((self.size, size))[order]
         self.ids = np.concatenate((self.ids, np.fromiter((i for ids in lists for i in ids), np.uint32, size.sum())))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in turn, and how many each text has."""
-        words = _units(texts)
-        codes = words.hashes()
+    def encode(self, words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words' texts in turn, and how many each text has; ``codes`` are the words' hashes."""
         distinct, example, nth = np.unique(codes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self._forget()
@@ -127,42 +127,43 @@ class WordIds:
 @cache
 def _word_ids(path: str) -> WordIds:
     """One per Python worker, so that its tasks share what they have learned."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only hold memory
     from tokenizers import Tokenizer
 
     return WordIds(Tokenizer.from_file(path))
 
 
-def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of (doc_id, text) with each text's place on the curve."""
-    directions = np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS))
-    for batch in batches:
-        keys = [np.zeros(0, np.int64)]
-        for _, texts in text_chunks(batch.column(1)):
-            words = find_words(texts, lower=True)
-            cells = words.text_of_word() * BUCKETS + (words.hashes() % np.uint64(BUCKETS)).astype(np.int64)
-            vectors = np.sqrt(np.bincount(cells, minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS))
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            # Most places along a random direction lie within 2 of 0; they become whole numbers.
-            places = np.clip((vectors @ directions + 2) / 4, 0, 1) * ((1 << BITS) - 1)
-            keys.append(hilbert_keys(places.astype(np.int64), BITS))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(keys))], names=["doc_id", "text", "key"])
+def curve_places(words: Words, codes: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Where each text lies on the curve, by its hashed words projected to ``directions``."""
+    cells = words.text_of_word() * BUCKETS + (codes % np.uint64(BUCKETS)).astype(np.int64)
+    vectors = np.sqrt(np.bincount(cells, minlength=(len(words.first) - 1) * BUCKETS).reshape(-1, BUCKETS))
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    # Most places along a random direction lie within 2 of 0; they become whole numbers.
+    places = np.clip((vectors @ directions + 2) / 4, 0, 1) * ((1 << BITS) - 1)
+    return hilbert_keys(places.astype(np.int64), BITS)
 
 
 def _tokenize(tokenizer: str, end_id: int):
+    """Batches of (doc_id, text) to each text's place on the curve and its token ids."""
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _word_ids(tokenizer)
+        directions = np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS))
         narrow = max(end_id, memory.tokenizer.get_vocab_size()) < 1 << 16  # ids take two bytes while they are kept
         for batch in batches:
-            for row, texts in text_chunks(batch.column(1)):
-                ids, sizes = memory.encode(texts)
+            for row, texts in text_chunks(batch.column(1), rows=CHUNK_TEXTS):
+                words = _units(texts)
+                codes = words.hashes()
+                ids, sizes = memory.encode(words, codes)
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u2" if narrow else "<u4")
                 ends = np.concatenate(([0], np.cumsum(sizes + 1))) * ids.itemsize
                 blobs = pa.Array.from_buffers(
                     pa.large_binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)]
                 )
+                places = curve_places(words, codes, directions)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), pa.array(sizes + 1), blobs.cast(pa.binary())],
-                    names=["doc_id", "doc_tokens", "ids"],
+                    [batch.column(0).slice(row, len(texts)), pa.array(places), pa.array(sizes + 1), blobs.cast(pa.binary())],
+                    names=["doc_id", "key", "doc_tokens", "ids"],
                 )
 
     return tokenize
@@ -208,14 +209,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id
     rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    placed = texts.mapInArrow(_place, "doc_id bigint, text string, key bigint")
-    ordered = running_total(
-        placed,
-        [F.col("key"), F.col("doc_id"), F.xxhash64("text")],
-        "doc_tokens",
-        "before",
-        lambda rows: rows.mapInArrow(_tokenize(tokenizer, end_id), "doc_id bigint, doc_tokens bigint, ids binary"),
-    )
+    # Only ids are kept and sorted: they take less than half the room of their texts.
+    encoded = texts.mapInArrow(_tokenize(tokenizer, end_id), "doc_id bigint, key bigint, doc_tokens bigint, ids binary")
+    order = [F.col("key"), F.col("doc_id"), F.xxhash64("ids")]
+    ordered = running_total(encoded.checkpoint(), order, "doc_tokens", "before")
     return ordered.mapInArrow(_pieces(length), PIECE)
 
 

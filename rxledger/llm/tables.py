@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +32,17 @@ def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return thinned(rows, keys, key, "left_anti").union(thinned(rows, keys, key).join(keys.select(key), key, "left_anti").select(*rows.columns))
 
 
-def running_total(
-    rows: DataFrame, order: list[Column], value: str, name: str, make: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
+def running_total(rows: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over all rows before each row in ``order``, over the whole table.
 
     Rows are range-partitioned and sorted once and kept by ``checkpoint()``;
     only one total per partition visits the driver.  Tied rows keep the order
     of the checkpoint, so give an order without ties for repeatable results.
-    Costly columns, ``value`` among them, are left to ``make``: it gets the
-    sorted rows and adds to them row by row, once, where ``rows`` runs twice.
+    ``rows`` runs twice, so keep costly ones by ``checkpoint()`` before.
     """
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept = make(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order))
+    kept = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     kept = kept.withColumn("_part", F.spark_partition_id()).checkpoint()
     before, at = {}, 0
     for part, total in kept.groupBy("_part").agg(F.sum(value)).orderBy("_part").collect():

@@ -76,14 +76,17 @@ def run_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray, kind: str
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of a text column of at most ``limit`` bytes (or one text), with their first row; nulls are empty."""
+def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 31) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of a text column with their first row; nulls are empty.
+
+    A slice has at most ``rows`` texts and ``limit`` bytes, or one longer text.
+    """
     texts = pc.fill_null(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, "")
     ends = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))
     row = 0
     while row < len(texts):
         before = ends[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(ends, before + limit, "right")))
+        stop = min(row + rows, max(row + 1, int(np.searchsorted(ends, before + limit, "right"))))
         yield row, texts.slice(row, stop - row)
         row = stop
 
