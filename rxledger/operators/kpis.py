@@ -223,6 +223,35 @@ def loe_erosion_curve(spark: SparkSession, source: "str | SourceTables") -> Data
     )
 
 
+def launch_uptake_curve(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Units of each product by months since its launch, to compare how fast launches ramp up.
+
+    One row per calendar month from the launch month (month 0, whatever the
+    day) to the last month with any sale.  Months without lines count 0 and
+    returns count negatively.  Products without a launch date, or launched
+    after the last sale, have no rows.
+    """
+    src = as_sources(spark, source)
+    enriched = src.enriched
+    last = enriched.agg(F.max("month_key").alias("k")).select(
+        F.make_date(F.floor(F.col("k") / 100).cast("int"), (F.col("k") % 100).cast("int"), F.lit(1))
+    ).scalar()
+    launched = src.product_sheet.select("sku_code", F.col("brand").alias("brand_name"), F.trunc("launch_date", "month").alias("l"))
+    months = launched.distinct().where(F.col("l") <= last).withColumn(
+        "m", F.explode(F.sequence("l", F.greatest("l", last), F.expr("INTERVAL 1 MONTH")))
+    ).select(
+        "sku_code",
+        "brand_name",
+        (F.year("m") * 100 + F.month("m")).cast("int").alias("month_key"),
+        F.months_between("m", "l").cast("int").alias("months_since_launch"),
+    )
+    spine = months.join(src.small("calendar_sheet", "month_key"), "month_key", "left_semi")
+    units = enriched.groupBy("sku_code", "month_key").agg(F.sum("units").alias("u"))
+    return spine.join(units, ["sku_code", "month_key"], "left").select(
+        "sku_code", "brand_name", "month_key", "months_since_launch", F.coalesce("u", F.lit(0)).cast("bigint").alias("units")
+    )
+
+
 def sales_per_territory_rep(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     """Net sales per territory and its current representative by year; a vacancy shows a null rep."""
     return (
@@ -626,6 +655,17 @@ SELECT g.brand_name, g.month_key, g.months_since_loe, g.units,
 FROM g JOIN base USING (brand_name)
 """
 
+LAUNCH_UPTAKE_CURVE_SQL = ENRICHED_LINES_CTE + """
+, u AS (SELECT sku_code, month_key, sum(units) AS units FROM enriched GROUP BY ALL)
+SELECT p.sku_code, p.brand AS brand_name, c.month_key,
+       CAST(datediff('month', p.launch_date, c.month_start) AS INTEGER) AS months_since_launch,
+       CAST(coalesce(u.units, 0) AS BIGINT) AS units
+FROM product_sheet p
+JOIN calendar_sheet c ON c.month_start >= date_trunc('month', p.launch_date)
+LEFT JOIN u ON u.sku_code = p.sku_code AND u.month_key = c.month_key
+WHERE c.month_key <= (SELECT max(month_key) FROM enriched)
+"""
+
 FORECAST_BIAS_SQL = ENRICHED_LINES_CTE + """
 , v AS (SELECT version_name, cutoff_month FROM version_sheet WHERE version_type = 'Forecast')
 , f AS (SELECT p.version AS version_name, p.month_key, p.sku_code, p.territory_code, sum(p.net_sales_eur) AS fc

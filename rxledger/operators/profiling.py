@@ -7,7 +7,7 @@ one scan, not N.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.parse import month_key_of, parse_iso_date
@@ -54,51 +54,59 @@ def profile_nulls(spark: SparkSession, source: "str | SourceTables") -> DataFram
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], qs: tuple[float, ...], counts: dict, accuracy: int = 1_000_000) -> dict:
-    """Aggregate expressions for exact interpolated quantiles without sorting a column in one task.
+    """Exact interpolated quantiles ``{(col, q): float}`` without sorting a column in one task.
 
     Position ``(n-1)*q`` (from 0) is interpolated between its two neighbours.
     A quantile sketch first brackets each position: with ``accuracy`` A the
     sketch's rank error is at most n/A, so a bracket of half-width
-    ``5/A + 3/n`` in quantile space always holds both neighbours.  Only the
-    values inside the bracket (about 12n/A of them) are gathered and sorted;
-    values below it are just counted.  One pass finds every bracket; the
-    returned expressions (``{(col, q): Column}``) finish in one more pass.
+    ``5/A + 3/n`` in quantile space always holds both neighbours.  Lines are
+    then reduced to one row per distinct value with its count, so a value that
+    fills half the column is one row too, and only the distinct values inside
+    a bracket are gathered; values below it are just counted.
     """
+    cols = [c for c in cols if counts[c]]
+    if not cols:
+        return {}
     sketch = []
     for c in cols:
-        n = counts[c]
-        if n == 0:
-            continue
-        w = min(0.5, 5.0 / accuracy + 3.0 / n)
+        w = min(0.5, 5.0 / accuracy + 3.0 / counts[c])
         bounds = [x for q in qs for x in (max(0.0, q - w), min(1.0, q + w))]
         sketch.append(F.percentile_approx(F.col(c).cast("double"), bounds, accuracy).alias(c))
-    found = df.agg(*sketch).first() if sketch else {}
-    out = {}
+    found = df.agg(*sketch).first()
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])
+    distinct = df.select(F.inline(cells)).where("v is not null").groupBy("name", "v").agg(F.count("*").alias("n"))
+
+    wanted = []
     for c in cols:
-        n = counts[c]
-        v = F.col(c).cast("double")
         for i, q in enumerate(qs):
-            if n == 0:
-                out[(c, q)] = F.lit(None).cast("double")
-                continue
             lo, hi = found[c][2 * i], found[c][2 * i + 1]
-            pos = (n - 1) * q
-            k0 = int(pos)
-            k1 = min(k0 + 1, n - 1)
-            below = F.count_if(v < F.lit(lo))
-            bracket = F.sort_array(F.collect_list(F.when(v.between(F.lit(lo), F.lit(hi)), v)))
-            x0 = F.element_at(bracket, (F.lit(k0) - below + 1).cast("int"))
-            x1 = F.element_at(bracket, (F.lit(k1) - below + 1).cast("int"))
-            out[(c, q)] = x0 + (x1 - x0) * F.lit(pos - k0)
-    return out
+            mine, v = F.col("name") == c, F.col("v")
+            below = F.coalesce(F.sum(F.when(mine & (v < lo), F.col("n"))), F.lit(0))
+            bracket = F.sort_array(F.collect_list(F.when(mine & v.between(lo, hi), F.struct("v", "n"))))
+            position = (counts[c] - 1) * q
+            ranks = (int(position), min(int(position) + 1, counts[c] - 1))
+            x0, x1 = (_value_at(bracket, below, rank) for rank in ranks)
+            wanted.append((x0 + (x1 - x0) * F.lit(position - ranks[0])).alias(f"{c}__{i}"))
+    values = distinct.agg(*wanted).first()
+    return {(c, q): values[f"{c}__{i}"] for c in cols for i, q in enumerate(qs)}
+
+
+def _value_at(bracket: Column, below: Column, rank: int) -> Column:
+    """The value at ``rank`` (from 0), from sorted (v, n) pairs that ``below`` smaller lines precede."""
+    start = F.struct(below.cast("bigint").alias("seen"), F.lit(None).cast("double").alias("value"))
+    step = lambda done, pair: F.struct(
+        (done["seen"] + pair["n"]).alias("seen"),
+        F.coalesce(done["value"], F.when(done["seen"] + pair["n"] > rank, pair["v"])).alias("value"),
+    )
+    return F.aggregate(bracket, start, step)["value"]
 
 
 def profile_numeric(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max of clean numeric columns.
 
-    The clean values are checkpointed once; counts, quantile brackets and the
-    final statistics are then three passes over them, each covering every
-    column.  Quartiles are exact yet never sort a whole column in one task
+    The clean values are checkpointed once; counts, quantile brackets, quartiles
+    and the other statistics are then four passes over them, each covering
+    every column.  Quartiles are exact yet never sort a whole column in one task
     (see ``exact_quantiles``).
     """
     clean = as_sources(spark, source).clean.withColumn("net_sales_eur", line_net())
@@ -114,7 +122,7 @@ def profile_numeric(spark: SparkSession, source: "str | SourceTables") -> DataFr
             F.avg(c).alias(f"{c}__mean"),
             F.stddev_samp(c).alias(f"{c}__std"),
             F.min(c).alias(f"{c}__min"),
-            *[quantiles[(c, q)].alias(f"{c}__p{int(q * 100)}") for q in qs],
+            *[F.lit(quantiles.get((c, q))).cast("double").alias(f"{c}__p{int(q * 100)}") for q in qs],
             F.max(c).alias(f"{c}__max"),
         ]
     fields = ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]

@@ -75,6 +75,7 @@ CASES = [
     (kpis.forecast_mape, kpis.FORECAST_MAPE_SQL),
     (kpis.run_rate_vs_budget, kpis.RUN_RATE_VS_BUDGET_SQL),
     (kpis.loe_erosion_curve, kpis.LOE_EROSION_CURVE_SQL),
+    (kpis.launch_uptake_curve, kpis.LAUNCH_UPTAKE_CURVE_SQL),
     (enrichment.plan_enriched, enrichment.PLAN_ENRICHED_SQL),
     (profiling.source_inventory, profiling.SOURCE_INVENTORY_SQL),
     (profiling.profile_nulls, profiling.PROFILE_NULLS_SQL),

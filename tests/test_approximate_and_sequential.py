@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
 from helpers import duckdb_rows
 from rxledger.operators import kpis
 from rxledger.operators.enrichment import SALES_ENRICHED_SQL
+from rxledger.operators.profiling import exact_quantiles
 from rxledger.plans.loading import raw_import
 
 
@@ -41,6 +43,14 @@ def test_approx_quantiles_within_rank_bound(spark, sf001):
             assert lo <= got[brand][col] <= hi
 
 
+def test_quartiles_are_exact_where_one_value_fills_half_the_rows(spark):
+    values = [7.0] * 500 + [float(i) for i in range(-150, 350)] + [None]
+    df = spark.createDataFrame([(v, None) for v in values], "a double, b double")
+    found = exact_quantiles(df, ["a", "b"], (0.0, 0.25, 0.5, 0.75, 1.0), {"a": 1000, "b": 0}, accuracy=100)
+    assert [found["a", q] for q in (0.0, 0.25, 0.5, 0.75, 1.0)] == np.quantile(values[:-1], (0.0, 0.25, 0.5, 0.75, 1.0)).tolist()
+    assert ("b", 0.5) not in found
+
+
 def test_raw_import_equals_file_by_file_simulation(spark, data_dir):
     source = f"{data_dir}/odd"
     raw = pd.DataFrame(
