@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from rxledger.functions.parse import parse_iso_date
 from rxledger.functions.text import file_month_key
+from rxledger.sources.csv_extract import read_extract_csv
 from rxledger.operators.cleaning import (
     RAW_COLUMNS,
     TAGGED_LINES_CTE,
@@ -315,6 +316,21 @@ def load_extracts(
     return report.select(*LOAD_REPORT_COLUMNS)
 
 
+def load_named_extract(warehouse: Warehouse, inbox: str, name: str) -> DataFrame:
+    """Load the extract ``name``, a CSV file or folder of parts below ``inbox``, as one monthly load.
+
+    Returns the load report.  A header without a required column, a missing
+    file or any other error logs a ``FAIL`` run with its message and is raised
+    again; the same name can then be delivered and loaded anew.
+    """
+    try:
+        batch = read_extract_csv(warehouse.spark, f"{inbox.rstrip('/')}/{name}", inbox)
+        return load_extracts(warehouse, batch)
+    except Exception as error:
+        warehouse.log_run(name, None, None, None, "FAIL", str(error))
+        raise
+
+
 def _log_runs(warehouse: Warehouse, report: DataFrame) -> None:
     """Append one run-log row per file of ``report`` in load order, in one write."""
     prev = warehouse.read("etl_log").agg(F.max("run_id")).first()[0] or 0
@@ -329,7 +345,8 @@ def _log_runs(warehouse: Warehouse, report: DataFrame) -> None:
             f["rows_loaded"],
             f["rows_quarantined"],
             "OK",
-            f"loaded {f['rows_loaded']}, already present {f['rows_already_present']}"[:255],
+            f"read {f['rows_read']} | clean {f['rows_clean']} | loaded {f['rows_loaded']} | "
+            f"already present {f['rows_already_present']} | quarantined {f['rows_quarantined']}"[:255],
         )
         for i, f in enumerate(files)
     ]

@@ -61,7 +61,7 @@ class HeaderError(ValueError):
 def check_header(columns: list[str], expected=EXTRACT_HEADER) -> None:
     missing = [c for c in expected if c not in columns]
     if missing:
-        raise HeaderError(f"extract is missing required columns: {', '.join(missing)}")
+        raise HeaderError(f"Header mismatch, missing columns: {missing}")
 
 
 def check_header_by_position(columns: list[str], expected=EXTRACT_HEADER) -> None:

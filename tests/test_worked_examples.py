@@ -8,13 +8,16 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import small_sources
 from rxledger.operators import cleaning, kpis, quality, reports
 from rxledger.operators.enrichment import actuals_at_plan_grain
-from rxledger.plans.loading import load_extracts, seed_dimensions
+from rxledger.plans.loading import load_extracts, load_named_extract, seed_dimensions
 from rxledger.plans.planning import snapshot_forecast
+from rxledger.sources.csv_extract import EXTRACT_HEADER, HeaderError
 from rxledger.sources.warehouse import Warehouse
 
 LANDED = dt.datetime(2026, 4, 2, 6, 0)
@@ -147,6 +150,25 @@ def test_extract_in_parts_loads_as_one_file(spark, tmp_path):
     assert fact.count() == 6 and fact.where("transaction_id = 'INV00'").first()["units"] == 1
 
 
+def test_load_by_name_logs_failed_and_good_deliveries(spark, tmp_path):
+    """An extract first comes without its units, then complete; another never arrives."""
+    warehouse = Warehouse.scratch(spark, "test-named")
+    seed_dimensions(warehouse, small_sources(spark, CLEANING_ROWS[:1]))
+    file = tmp_path / "sales_2026_01.csv"
+    file.write_text(",".join(c for c in EXTRACT_HEADER if c != "Units") + "\nINV1,2026-01-10,A1,C1,10.00,0,0\n")
+    with pytest.raises(HeaderError):
+        load_named_extract(warehouse, str(tmp_path), file.name)
+    assert warehouse.read("fact_sales").count() == 0
+    file.write_text(",".join(EXTRACT_HEADER) + "\nINV1,2026-01-10,A1,C1,1,10.00,0,0\nINV2,31/12/2025,A1,C1,1,10.00,0,0\n")
+    load_named_extract(warehouse, str(tmp_path), file.name)
+    with pytest.raises(AnalysisException):
+        load_named_extract(warehouse, str(tmp_path), "sales_2026_02.csv")
+    runs = warehouse.read("etl_log").orderBy("run_id").collect()
+    assert [(run.run_id, run.status, run.rows_loaded) for run in runs] == [(1, "FAIL", None), (2, "OK", 1), (3, "FAIL", None)]
+    assert runs[0].message == "Header mismatch, missing columns: ['Units']"
+    assert runs[1].message == "read 2 | clean 1 | loaded 1 | already present 0 | quarantined 1"
+
+
 def test_quarantine_keeps_delivered_values_until_the_file_is_repaired(spark):
     broken = [_line("A", "31/12/2025", " a1", "C1", "1O", "10.00", "0", "0", 1)]
     src = small_sources(spark, broken)
