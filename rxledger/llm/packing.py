@@ -9,9 +9,11 @@ be short.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,16 @@ LENGTH, END_ID = 4096, 2
 #: Hash buckets of the word vectors, dimensions they are projected to, and bits per dimension on the curve.
 BUCKETS, DIMENSIONS, BITS = 1024, 3, 12
 #: Distinct words whose ids a Python worker remembers, about; then it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 2_000_000
 #: Texts whose word vectors are in memory together.
 CHUNK_TEXTS = 1024
 
-#: Signs that close words.
+#: Words that go through the tokenizer as one text, and the sign that parts them there.
+JOINED, BAR = 256, "|"
+
+#: ASCII signs that can follow a word; an apostrophe may belong to it, as in "it's".
 CLOSING = np.zeros(256, bool)
-CLOSING[list(b".,;:!?")] = True
+CLOSING[[ord(sign) for sign in string.punctuation if sign != "'"]] = True
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -63,7 +68,7 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _units(texts: pa.Array) -> Words:
-    """Words with A-Z lower-cased, and closing punctuation after a letter as a word of its own.
+    """Words with A-Z lower-cased, and signs after a word's last letter as a word of their own.
 
     Both leave the token ids as they are and make for fewer distinct words.
     """
@@ -84,12 +89,14 @@ def _units(texts: pa.Array) -> Words:
 class WordIds:
     """Token ids of texts, found once per distinct word.
 
-    The tokenizer must lower-case, drop white space and part letters from
-    signs, as word-level BPE does: then a text's ids are its words' ids in turn.
+    The tokenizer must lower-case, drop white space, part letters from signs
+    and have an id for a bar, as word-level BPE does: then a text's ids are
+    its words' ids in turn.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        (self.bar,) = tokenizer.encode(BAR, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -97,26 +104,43 @@ class WordIds:
         self.first = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in turn, and how many each has."""
+        lists = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.array([len(ids) for ids in lists], np.int64)
+
     def _learn(self, words: Words, codes: np.ndarray, unknown: np.ndarray) -> None:
+        """Remember words that are ``unknown``, given in the order of their codes."""
         data = words.data.tobytes()
         texts = [data[words.start[i] : words.end[i]].decode() for i in unknown]
-        lists = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.array([len(ids) for ids in lists], np.int64)
-        known = np.concatenate((self.known, codes[unknown]))
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(size) - size))[order]
-        self.size = np.concatenate((self.size, size))[order]
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in lists for i in ids), np.uint32, size.sum())))
+        # A call for many words costs less than one for each.  Only a word with a bar in it could be mistaken for the bars between.
+        barred = np.array([BAR in text for text in texts], bool)
+        plain = [text for text in texts if BAR not in text]
+        joined = [f" {BAR} ".join([*plain[i : i + JOINED], ""]) for i in range(0, len(plain), JOINED)]
+        ids, _ = self._tokenize(joined)
+        bars = np.flatnonzero(ids == self.bar)
+        alone, alone_size = self._tokenize([text for text in texts if BAR in text])
+        size = np.empty(len(texts), np.int64)
+        size[~barred], size[barred] = np.diff(bars, prepend=-1) - 1, alone_size
+        first = np.empty(len(texts), np.int64)
+        first[~barred] = len(self.ids) + np.concatenate(([0], bars[:-1] + 1))[: len(plain)]
+        first[barred] = len(self.ids) + len(ids) + np.cumsum(alone_size) - alone_size
+        at = np.searchsorted(self.known, codes[unknown])
+        self.known = np.insert(self.known, at, codes[unknown])
+        self.first = np.insert(self.first, at, first)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate((self.ids, ids, alone))
 
     def encode(self, words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words' texts in turn, and how many each text has; ``codes`` are the words' hashes."""
         distinct, example, nth = np.unique(codes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self._forget()
-        missing = example[~np.isin(distinct, self.known, assume_unique=True)]
-        if len(missing):
-            self._learn(words, codes, missing)
+        at = np.searchsorted(self.known, distinct)
+        missing = np.append(self.known, np.uint64(0))[at] != distinct
+        missing |= at == len(self.known)
+        if missing.any():
+            self._learn(words, codes, example[missing])
         at = np.searchsorted(self.known, distinct)[nth]
         size = self.size[at]
         ends = np.cumsum(size)
