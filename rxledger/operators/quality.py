@@ -14,7 +14,7 @@ from rxledger.functions.text import strip_space_only
 from rxledger.operators.cleaning import TAGGED_LINES_CTE, master_keys
 from rxledger.operators.enrichment import line_net, split_product_master_of
 from rxledger.sources.tables import SourceTables, as_sources
-from rxledger.sources.warehouse import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, Warehouse
+from rxledger.sources.warehouse import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, Warehouse, work_root
 
 INFO_CHECKS = (1, 7, 11)
 
@@ -89,12 +89,16 @@ def verdict_of(checks: DataFrame) -> DataFrame:
 def dq_verdict(
     spark: SparkSession, source: "str | SourceTables", warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Summarise the checks into one verdict row; with a warehouse, log the verdict as an action."""
+    """Summarise the checks into one verdict row, and log the verdict as an action.
+
+    The action log is that of ``warehouse``, or one kept for checks of sources
+    in the shared work folder.
+    """
     result = verdict_of(dq_suite_of(as_sources(spark, source)))
-    if warehouse is not None:
-        row = result.first()
-        warehouse.log_action("ValidateData", f"{row['verdict']}: {row['failing']}"[:255])
-    return result
+    row = result.first()
+    warehouse = warehouse or Warehouse(spark, f"{work_root(spark)}/source-checks")
+    warehouse.log_action("ValidateData", f"{row['verdict']}: {row['failing']}")
+    return spark.createDataFrame([row], result.schema)
 
 
 def reconcile(spark: SparkSession, source: "str | SourceTables") -> DataFrame:

@@ -31,7 +31,7 @@ REPORT_YEAR = 2026
 
 
 def _year_lines(src: SourceTables, year: int) -> DataFrame:
-    return src.enriched.where(F.col("year") == year)
+    return src.enriched.where((F.col("year") == year) & month_range(year))
 
 
 def region_performance_of(src: SourceTables, year: int = REPORT_YEAR) -> DataFrame:
@@ -58,20 +58,32 @@ def region_performance_of(src: SourceTables, year: int = REPORT_YEAR) -> DataFra
     return out.where(" OR ".join(f"{m} IS NOT NULL" for m in measures))
 
 
-def region_performance(spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR) -> DataFrame:
+def region_performance(
+    spark: SparkSession,
+    source: "str | SourceTables",
+    year: int = REPORT_YEAR,
+    months: Sequence[int] | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
     """Per region for a year: net sales, gross margin %, market share and variance against budget.
 
     Largest net sales first.  Market share does not align months: the
     region's whole-year market value is the divisor.
     """
-    return region_performance_of(as_sources(spark, source), year).orderBy(
+    return region_performance_of(as_sources(spark, source).sliced(year, months, regions), year).orderBy(
         F.col("net_sales").desc_nulls_last(), "region"
     )
 
 
-def variance_status(spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR) -> DataFrame:
+def variance_status(
+    spark: SparkSession,
+    source: "str | SourceTables",
+    year: int = REPORT_YEAR,
+    months: Sequence[int] | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
     """Each region's variance against budget labelled favourable (>= 0) or unfavourable."""
-    perf = region_performance_of(as_sources(spark, source), year)
+    perf = region_performance_of(as_sources(spark, source).sliced(year, months, regions), year)
     v = F.col("var_vs_budget_pct")
     return perf.select(
         "region",
@@ -80,20 +92,31 @@ def variance_status(spark: SparkSession, source: "str | SourceTables", year: int
     )
 
 
-def overview_kpis(spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR) -> DataFrame:
+def overview_kpis(
+    spark: SparkSession,
+    source: "str | SourceTables",
+    year: int = REPORT_YEAR,
+    months: Sequence[int] | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
     """One row of headline measures for a year: YTD net sales, GM %, market share, variance.
 
-    Year-to-date runs from January to the last calendar month of the year, so
-    with all months selected it is the whole year's net sales.
+    Year-to-date runs from January to the last selected month, so with all
+    months selected it is the whole year's net sales.  The others cover the
+    selected months.
     """
-    src = as_sources(spark, source)
-    sales_cm = cell_month_sales(_year_lines(src, year), [])
+    tables = as_sources(spark, source).sliced(year, regions=regions)
+    src = tables.sliced(year, months)
+    by_month = cell_month_sales(_year_lines(tables, year), [])
+    selected = list(range(1, 13) if months is None else months)
+    to_date = by_month.where(month_range(year, 1, max(selected, default=0))).agg(F.sum("_net").alias("ytd"))
+    sales_cm = by_month.where(F.col("month_key").isin([year * 100 + month for month in selected]))
     sales = sales_cm.agg(F.sum("_net").alias("net"), F.sum("_margin").alias("margin"))
     market = market_lines(src).where(month_range(year)).agg(F.sum("market_value_eur").alias("market"))
     budget = budget_lines(src).where(month_range(year))
     p = budget_in_sales_months(None, budget, [], sales_cm).select(F.col("budget_in_sales_months").alias("p"))
-    return _one_row(sales, market, p).select(
-        to_double("net").alias("net_sales_ytd"),
+    return _one_row(to_date, sales, market, p).select(
+        to_double("ytd").alias("net_sales_ytd"),
         safe_ratio("margin", "net").alias("gm_pct"),
         safe_ratio("net", "market").alias("market_share_pct"),
         variance("net", "p").alias("var_vs_budget_pct"),
@@ -113,10 +136,16 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 
 
 def monthly_actual_vs_budget(
-    spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR
+    spark: SparkSession,
+    source: "str | SourceTables",
+    year: int = REPORT_YEAR,
+    regions: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Net sales and budget by month of a year, in month order, budget-only months kept."""
-    src = as_sources(spark, source)
+    """Net sales and budget by month of a year, in month order, budget-only months kept.
+
+    The month slicer doesn't apply: the table shows how all months compare.
+    """
+    src = as_sources(spark, source).sliced(year, regions=regions)
     calendar = src.small("calendar_sheet", "month_key", "month_start", "year").where(F.col("year") == year)
     sales = _year_lines(src, year).groupBy("month_key").agg(F.sum("net_sales_eur").alias("net"))
     budget = (
@@ -131,9 +160,15 @@ def monthly_actual_vs_budget(
     )
 
 
-def sales_by_brand_sku(spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR) -> DataFrame:
+def sales_by_brand_sku(
+    spark: SparkSession,
+    source: "str | SourceTables",
+    year: int = REPORT_YEAR,
+    months: Sequence[int] | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
     """Net sales by brand with drill to product name, plus a grand total, for a year."""
-    src = as_sources(spark, source)
+    src = as_sources(spark, source).sliced(year, months, regions)
     rolled = (
         _year_lines(src, year)
         .rollup("brand_name", "sku_name")
@@ -178,13 +213,23 @@ def totals_and_drill(spark: SparkSession, source: "str | SourceTables", year: in
     )
 
 
-def bva_kpis(spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR) -> DataFrame:
-    """Net sales, variance against budget in months with sales, and full-year budget for a year."""
-    src = as_sources(spark, source)
+def bva_kpis(
+    spark: SparkSession,
+    source: "str | SourceTables",
+    year: int = REPORT_YEAR,
+    months: Sequence[int] | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
+    """Net sales, variance against budget in months with sales, and full-year budget for a year.
+
+    The budget of the full year ignores the month slicer.
+    """
+    tables = as_sources(spark, source).sliced(year, regions=regions)
+    src = tables.sliced(year, months)
     sales_cm = cell_month_sales(_year_lines(src, year), [])
     budget = budget_lines(src).where(month_range(year))
     p = budget_in_sales_months(None, budget, [], sales_cm).select(F.col("budget_in_sales_months").alias("p"))
-    full = budget.agg(F.sum("net_sales_eur").alias("full_year"))
+    full = budget_lines(tables).where(month_range(year)).agg(F.sum("net_sales_eur").alias("full_year"))
     sales = sales_cm.agg(F.sum("_net").alias("net"))
     return _one_row(sales, p, full).select(
         to_double("net").alias("net_sales"),
@@ -193,9 +238,15 @@ def bva_kpis(spark: SparkSession, source: "str | SourceTables", year: int = REPO
     )
 
 
-def brand_variance(spark: SparkSession, source: "str | SourceTables", year: int = REPORT_YEAR) -> DataFrame:
+def brand_variance(
+    spark: SparkSession,
+    source: "str | SourceTables",
+    year: int = REPORT_YEAR,
+    months: Sequence[int] | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
     """Net sales and variance against budget per brand for a year, worst variance first."""
-    src = as_sources(spark, source)
+    src = as_sources(spark, source).sliced(year, months, regions)
     lines = _year_lines(src, year)
     budget = budget_lines(src, with_brand=True).where(month_range(year))
     bism = budget_in_sales_months(lines, budget, ["brand_name"])

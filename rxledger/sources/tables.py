@@ -8,6 +8,7 @@ logical plan instead of re-deriving it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -69,6 +70,39 @@ class SourceTables:
             self.__dict__["_materialised"] = True
         return self
 
+    def with_sales(self, **derived: DataFrame) -> "SourceTables":
+        """These tables with finished sales lines (``tagged``, ``clean`` or ``enriched``) instead of an extract."""
+        return self._finished(self.frames, derived)
+
+    def _finished(self, frames: dict[str, DataFrame], derived: dict[str, DataFrame]) -> "SourceTables":
+        tables = SourceTables(self.spark, frames)
+        tables.__dict__.update(derived, _materialised=True)
+        return tables
+
+    def sliced(
+        self, year: int, months: Sequence[int] | None = None, regions: Sequence[str] | None = None
+    ) -> "SourceTables":
+        """The tables as seen through slicers: months 1 to 12 of ``year``, and regions; None leaves a slicer open.
+
+        Month and region reach sales (by the customer's territory), plans and
+        market data (by their own); other tables stay whole.
+        """
+        if months is None and regions is None:
+            return self
+        frames = {name: self.frames[name] for name in SOURCE_TABLES if name != "sales_extract"}
+        sales = self.enriched
+        if months is not None:
+            picked = F.col("month_key").isin([year * 100 + month for month in months])
+            sales = sales.where(picked)
+            frames |= {name: frames[name].where(picked) for name in ("plan_sheet", "market_sheet")}
+        if regions is not None:
+            picked = F.col("region").isin(list(regions))
+            sales = sales.where(picked)
+            territories = frames["territory_sheet"].where(picked).select("territory_code")
+            for name in ("plan_sheet", "market_sheet"):
+                frames[name] = frames[name].join(territories, "territory_code", "left_semi")
+        return self._finished(frames, {"enriched": sales})
+
     # Derived frames.  Imports are local to keep the module graph acyclic.
     @cached_property
     def tagged_as_delivered(self) -> DataFrame:

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxledger.sources.tables import SourceTables
+
 
 @dataclass(frozen=True)
 class Col:
@@ -277,6 +279,31 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema_of(table).fields])
 
+    def tables(self) -> SourceTables:
+        """The loaded tables for measures, reports and checks, which then clean nothing again.
+
+        Their sales are ``fact_sales``, stored by month, so a report reads its months only.
+        """
+        brands = self.read("dim_brand")
+        tables = SourceTables(
+            self.spark,
+            {
+                "customer_sheet": self.read("dim_customer"),
+                "territory_sheet": self.read("dim_territory"),
+                "product_sheet": self.read("dim_product").join(brands, "brand_name", "left").withColumnRenamed("brand_name", "brand"),
+                "calendar_sheet": self.read("dim_calendar"),
+                "version_sheet": self.read("dim_version"),
+                "plan_sheet": self.read("fact_plan").withColumnRenamed("version_name", "version"),
+                "market_sheet": self.read("fact_market").withColumnRenamed("brand_name", "brand"),
+            },
+        )
+        clean = self.read("fact_sales")
+        # Rejects are stored as text; what can't be read as a value of the fact is null here.
+        rejects = self.read("quarantine_sales").select(
+            *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in clean.schema.fields], "reason"
+        )
+        return tables.with_sales(clean=clean, tagged=clean.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects))
+
     # -- writes ----------------------------------------------------------
     def overwrite(self, table: str, df: DataFrame) -> None:
         df = conform(df, table)
