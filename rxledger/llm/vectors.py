@@ -2,9 +2,11 @@
 
 Every tree splits vectors again and again by a random direction until few are
 left together.  Vectors near a split go to both sides, so close ones rarely
-part, and what one tree parts another keeps together.  Only vectors of one leaf
-are compared, exactly.  Splits are fitted on a bounded sample; every vector is
-sent through every tree.
+part, and what one tree parts another keeps together.  Splits are fitted on a
+bounded sample; every vector is sent through every tree.
+
+Leaves only tell which vectors belong to one group, as splits also cut through
+large groups.  Links are then counted by comparing all vectors of each group.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from rxledger.llm.components import connected_components
 TREES, LEAF, SPILL = 10, 300, 0.06
 #: Vectors on which splits are fitted, at most, and the leaf size above which a leaf is split again.
 SAMPLE, LARGE = 16_384, 2_048
+#: Groups above BLOCK vectors are compared in up to GRID blocks, so that several tasks share them, or in more with at most MOST vectors each.
+BLOCK, GRID, MOST = 256, 16, 16_384
 
 
 class Tree:
@@ -77,24 +81,31 @@ def _send_down(forest: list[Tree]):
     return send
 
 
-def _link_leaf(threshold: float):
-    def link(leaf: pd.DataFrame) -> pd.DataFrame:
+def _join_leaf(threshold: float):
+    def join(leaf: pd.DataFrame) -> pd.DataFrame:
+        leaf = leaf.sort_values("vec_id")
         vectors, ids = np.stack(leaf["vector"].to_numpy()), leaf["vec_id"].to_numpy()
-        found = [np.zeros((0, 2), np.int64)]
+        root = np.arange(len(ids))
         for at in range(0, len(ids), 1024):
-            i, j = np.nonzero(vectors[at : at + 1024] @ vectors.T >= threshold)
-            i, j = ids[i + at], ids[j]
-            found.append(np.stack((i, j), axis=1)[i < j])
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            close = vectors[at : at + 1024] @ vectors.T >= threshold
+            np.fill_diagonal(close[:, at:], True)
+            for i in np.flatnonzero(close.sum(axis=1) > 1):
+                roots = np.unique(root[close[i]])
+                if len(roots) > 1:
+                    root[np.isin(root, roots)] = roots[0]
+        joined = root < np.arange(len(ids))
+        return pd.DataFrame({"a": ids[root[joined]], "b": ids[joined]})
 
-    return link
+    return join
 
 
 def similar_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b), a < b, of unit vectors (node, vec_id, vector) of one node whose product reaches ``threshold``.
+    """Pairs (a, b), a < b, that join unit vectors (node, vec_id, vector) of one node whose products reach ``threshold``.
 
-    Nodes are groups to be compared within; all their vectors have one length.
-    Leaves that stay large are sent through further trees until they no longer shrink.
+    They lead from each vector to all that its links lead to, but are fewer
+    than the links: at most one per vector and leaf.  Nodes are groups to be
+    compared within; all their vectors have one length.  Leaves that stay large
+    are sent through further trees until they no longer shrink.
     """
     growing, leaves, most, turn = vectors, None, None, 0
     while True:
@@ -119,11 +130,58 @@ def similar_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
         turn += 1
         if growing.isEmpty():
             break
-    return leaves.groupBy("node").applyInPandas(_link_leaf(threshold), "a bigint, b bigint").distinct()
+    return leaves.groupBy("node").applyInPandas(_join_leaf(threshold), "a bigint, b bigint").distinct()
+
+
+def _count_links(threshold: float):
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, first, second = key
+        late = rows["late"].to_numpy()
+        left, right = rows[~late], rows[~late] if first == second else rows[late]
+        if left.empty or right.empty:
+            return pd.DataFrame({"id": [], "others": []}, dtype="int64")
+        vectors, others = np.stack(left["vector"].to_numpy()), np.stack(right["vector"].to_numpy())
+        members, other_members = left["members"].to_numpy(), right["members"].to_numpy()
+        found, other_found = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
+        for at in range(0, len(left), 1024):
+            close = vectors[at : at + 1024] @ others.T >= threshold
+            if first == second:
+                np.fill_diagonal(close[:, at:], False)
+            else:
+                other_found += members[at : at + 1024] @ close
+            found[at : at + 1024] = close @ other_members
+        counts = pd.DataFrame({"id": left["vec_id"], "others": found})
+        return counts if first == second else pd.concat([counts, pd.DataFrame({"id": right["vec_id"], "others": other_found})])
+
+    return count
+
+
+def linked_members(grouped: DataFrame, threshold: float) -> DataFrame:
+    """(id, others): for each unit vector (component, vec_id, members, vector), the members of those linked with it.
+
+    Compares all vectors of each component, which must have one length.  A
+    large component is dealt into blocks and each pair of blocks is a task's
+    work; counts are added up there, so no link is listed.
+    """
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    blocks = F.greatest(F.least(F.ceil(F.col("n") / BLOCK), F.lit(GRID)), F.ceil(F.col("n") / MOST))
+    dealt = grouped.join(F.broadcast(sizes.select("component", blocks.cast("int").alias("blocks"))), "component", "left")
+    dealt = dealt.withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select(
+        "component",
+        F.least("own", "other").alias("first"),
+        F.greatest("own", "other").alias("second"),
+        (F.col("own") > F.col("other")).alias("late"),
+        *("vec_id", "members", "vector"),
+    )
+    counted = dealt.groupBy("component", "first", "second").applyInPandas(_count_links(threshold), "id bigint, others bigint")
+    return counted.groupBy("id").agg(F.sum("others").alias("others"))
 
 
 def _similar_by_length(single: DataFrame, threshold: float) -> DataFrame:
-    """Similar pairs within each label; vectors of each length, few in practice, are compared apart."""
+    """Pairs that join similar vectors of each label; vectors of each length, few in practice, are compared apart."""
     single = single.select(F.xxhash64("label").alias("node"), "vec_id", "vector", F.size("vector").alias("length"))
     found = single.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")).where("false")
     for (length,) in single.select("length").distinct().collect():
@@ -153,12 +211,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     single = usable.join(classes, [usable.code == classes.code, usable.vec_id == classes.id]).dropDuplicates(["vec_id"])
     pairs = _similar_by_length(single, threshold).checkpoint()
 
-    counts = classes.select("id", "members")
-    both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
-    linked = (
-        both.join(counts.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.sum("members").alias("others"))
-    )
-    components = connected_components(pairs).toDF("id", "component")
+    components = connected_components(pairs).toDF("id", "component").checkpoint()
+    grouped = single.join(components, single.vec_id == components.id).select("component", "vec_id", "members", "vector")
+    linked = linked_members(grouped, threshold)
     classes = classes.join(linked, "id", "left").join(components, "id", "left")
     found = usable.select("vec_id", "code").join(classes, "code")
     found = found.groupBy(F.col("vec_id").alias("linked_id")).agg(

@@ -125,6 +125,26 @@ def test_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (451, 452, 453, 454, 455))
 
 
+def unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def vector_table(spark, rows: np.ndarray):
+    ids = pa.array(np.arange(len(rows)))
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": lists, "label": pa.array(np.zeros(len(rows), np.int64))}))
+
+
+def test_links_of_a_large_group_of_near_copies_are_all_counted(spark):
+    random = np.random.default_rng(6)
+    rows = random.standard_normal((30_000, 32))
+    rows[:10_000] = rows[0] + 0.25 * random.standard_normal((10_000, 32))
+    rows = unit(rows)
+    links = np.concatenate([(rows[at : at + 1000] @ rows[:10_000].T >= 0.93).sum(axis=1) - 1 for at in range(0, 10_000, 1000)])
+    found = vectors.near_duplicate_vectors(vector_table(spark, rows)).where("vec_id < 10000").toPandas().set_index("vec_id")
+    assert 0.2 < links.mean() / 10_000 < 1 and found["n_links"].sum() >= 0.999 * links.sum()
+
+
 def test_archives_are_zip_files_and_come_back(spark, tmp_path):
     rows = [(1, "http://a.example/x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example", None), (4, "u", ""), (None, "v", "z")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
