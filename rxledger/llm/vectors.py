@@ -17,6 +17,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +70,15 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 def _send_down(forest: list[Tree]):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2_000):
-                part = batch.slice(at, 2_000)
-                for number, tree in enumerate(forest):
+            for number, tree in enumerate(forest):
+                own = batch.filter(pc.equal(pc.fill_null(batch["tree"], number), number))
+                for at in range(0, own.num_rows, 2_000):
+                    part = own.slice(at, 2_000)
                     rows, leaves = tree.leaves(_matrix(part["vector"]))
+                    part = part.take(pa.array(rows))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(leaves * len(forest) + number), *part.take(pa.array(rows)).columns],
-                        names=["leaf", "node", "vec_id", "vector"],
+                        [pa.array(leaves), pa.array(np.full(len(rows), number)), part["node"], part["vec_id"], part["vector"]],
+                        names=["leaf", "tree", "node", "vec_id", "vector"],
                     )
 
     return send
@@ -105,31 +108,36 @@ def similar_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     They lead from each vector to all that its links lead to, but are fewer
     than the links: at most one per vector and leaf.  Nodes are groups to be
     compared within; all their vectors have one length.  Leaves that stay large
-    are sent through further trees until they no longer shrink.
+    are split further, by directions of their tree's own, until they no longer
+    shrink.
     """
-    growing, leaves, most, turn = vectors, None, None, 0
+    growing, leaves, most, turn = vectors.withColumn("tree", F.lit(None).cast("bigint")), None, None, 0
     while True:
         largest, total = growing.groupBy("node").agg(F.count("*").alias("n")).agg(F.max("n"), F.sum("n")).first()
         if not largest or (most and largest > 0.8 * most):
-            leaves = growing if leaves is None else leaves.union(growing)
+            leaves = growing if leaves is None else leaves.unionByName(growing)
             break
         most = largest
         # A uniform sample: the rows with the smallest hashes, about SAMPLE of them.
-        share = F.pmod(F.xxhash64("vec_id", F.lit(turn)), F.lit(1 << 30)) < int((1 << 30) * min(1.0, 0.9 * SAMPLE / total))
+        place = F.pmod(F.xxhash64("node", "vec_id", F.lit(turn)), F.lit(1 << 30))
+        share = place < int((1 << 30) * min(1.0, 0.9 * SAMPLE / total))
         sample = np.array([row.vector for row in growing.where(share).select("vector").limit(SAMPLE).collect()])
         depth = min(ceil(log(max(1.0, largest / LEAF)) / -log(0.5 + SPILL)), int(log(max(32, len(sample)) / 32, 2)))
-        forest = [Tree(sample, depth, 1000 * turn + i) for i in range(TREES if not turn else 1)] if len(sample) else []
+        forest = [Tree(sample, depth, 1000 * turn + i) for i in range(TREES)] if len(sample) else []
         if not forest:
             return growing.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")).where("false")
-        sent = growing.mapInArrow(_send_down(forest), "leaf bigint, node bigint, vec_id bigint, vector array<double>")
-        sent = sent.select(F.xxhash64("node", "leaf").alias("node"), "vec_id", "vector").checkpoint()
+        sent = growing.select("tree", "node", "vec_id", "vector").mapInArrow(
+            _send_down(forest), "leaf bigint, tree bigint, node bigint, vec_id bigint, vector array<double>"
+        )
+        sent = sent.select(F.xxhash64("node", "tree", "leaf").alias("node"), "vec_id", "vector", "tree").checkpoint()
         large = sent.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > LARGE).select("node")
         small = sent.join(large, "node", "left_anti")
-        leaves = small if leaves is None else leaves.union(small)
+        leaves = small if leaves is None else leaves.unionByName(small)
         growing = sent.join(large, "node", "left_semi").checkpoint()
         turn += 1
         if growing.isEmpty():
             break
+    leaves = leaves.select("node", "vec_id", "vector")
     return leaves.groupBy("node").applyInPandas(_join_leaf(threshold), "a bigint, b bigint").distinct()
 
 

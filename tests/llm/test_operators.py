@@ -145,6 +145,19 @@ def test_links_of_a_large_group_of_near_copies_are_all_counted(spark):
     assert 0.2 < links.mean() / 10_000 < 1 and found["n_links"].sum() >= 0.999 * links.sum()
 
 
+def test_pairs_are_found_after_leaves_are_split_again(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SAMPLE", 1_024)
+    monkeypatch.setattr(vectors, "LARGE", 100)
+    monkeypatch.setattr(vectors, "LEAF", 30)
+    random = np.random.default_rng(7)
+    rows = unit(random.standard_normal((12_000, 32)))
+    apart = random.standard_normal((2_000, 32))
+    apart = unit(apart - (apart * rows[:2_000]).sum(axis=1, keepdims=True) * rows[:2_000])
+    rows[2_000:4_000] = 0.94 * rows[:2_000] + np.sqrt(1 - 0.94**2) * apart
+    found = vectors.near_duplicate_vectors(vector_table(spark, rows)).where("vec_id < 2000 and n_links > 0").count()
+    assert found >= 1_980
+
+
 def test_archives_are_zip_files_and_come_back(spark, tmp_path):
     rows = [(1, "http://a.example/x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example", None), (4, "u", ""), (None, "v", "z")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
