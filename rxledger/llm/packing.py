@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.llm.tables import running_total
-from rxledger.llm.words import Words, find_words, text_chunks
+from rxledger.llm.words import LOWER, Words, find_words, text_chunks
 
 #: Ids in a sequence, and the id that ends every document.
 LENGTH, END_ID = 4096, 2
@@ -67,16 +67,34 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _units(texts: pa.Array) -> Words:
+def _as_written(words: Words, lowered: np.ndarray, added: list[bytes]) -> np.ndarray:
+    """Which words hold one of the ``added`` tokens in any case; ``lowered`` gets these words back in their own case."""
+    text, at = lowered.tobytes(), []
+    for token in added:
+        place = text.find(token)
+        while place >= 0:
+            at.append(place)
+            place = text.find(token, place + 1)
+    found = np.zeros(len(words.start), bool)
+    found[np.searchsorted(words.start, np.array(at, np.int64), "right") - 1] = True
+    for start, end in zip(words.start[found], words.end[found]):
+        lowered[start:end] = words.data[start:end]
+    return found
+
+
+def _units(texts: pa.Array, added: list[bytes]) -> Words:
     """Words with A-Z lower-cased, and signs after a word's last letter as a word of their own.
 
     Both leave the token ids as they are and make for fewer distinct words.
+    Only words with one of the ``added`` tokens (in lower case) stay whole and
+    in their own case: the tokenizer looks for these first, as they are written.
     """
-    words = find_words(texts, lower=True)
-    data, start, end = words.data, words.start, words.end
+    words = find_words(texts)
+    data, start, end = LOWER[words.data], words.start, words.end
+    whole = _as_written(words, data, added)
     inner = np.maximum.accumulate(np.where(CLOSING[data], -1, np.arange(len(data))))
     core = inner[end - 1] + 1 if len(end) else end
-    parts = (core > start) & (core < end)
+    parts = (core > start) & (core < end) & ~whole
     parts[parts] = (data[core[parts] - 1] >= 97) & (data[core[parts] - 1] <= 122)
     ends = np.cumsum(1 + parts)
     own = ends - 1 - parts
@@ -96,6 +114,7 @@ class WordIds:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
         (self.bar,) = tokenizer.encode(BAR, add_special_tokens=False).ids
         self._forget()
 
@@ -176,7 +195,7 @@ def _tokenize(tokenizer: str, end_id: int):
         narrow = max(end_id, memory.tokenizer.get_vocab_size()) < 1 << 16  # ids take two bytes while they are kept
         for batch in batches:
             for row, texts in text_chunks(batch.column(1), rows=CHUNK_TEXTS):
-                words = _units(texts)
+                words = _units(texts, memory.added)
                 codes = words.hashes()
                 ids, sizes = memory.encode(words, codes)
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u2" if narrow else "<u4")

@@ -213,16 +213,20 @@ def test_packing_round_trip(docs, none):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: a text with stray end and start markers, as scraped pages have them.
+    marked = "One.<|endoftext|> <|startoftext|>Two <|endoftext|>, three<|EndOfText|> <|ENDOFTEXT|>x four<|startoftext|>"
+    docs = docs.union(docs.where("doc_id = 9").withColumn("doc_id", F.lit(11)).withColumn("text", F.lit(marked)))
     rows = packing.pack_documents(docs, path, length=64).collect()
     sequences = {}
     for row in sorted(rows, key=lambda row: (row.sequence_id, row.offset)):
         assert row.offset == sequences.get(row.sequence_id, 0) and row.ids_crc32 == zlib.crc32(row.ids)
         sequences[row.sequence_id] = row.offset + row.length
     assert all(n == 64 for i, n in sequences.items() if i < max(sequences))
-    own = sorted((row for row in rows if row.doc_id == 9), key=lambda row: row.start)
-    ids = np.frombuffer(b"".join(row.ids for row in own), "<u4")
-    text = docs.where("doc_id = 9").first().text
-    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [2]
+    for doc_id in (9, 11):
+        own = sorted((row for row in rows if row.doc_id == doc_id), key=lambda row: row.start)
+        ids = np.frombuffer(b"".join(row.ids for row in own), "<u4")
+        text = docs.where(F.col("doc_id") == doc_id).first().text
+        assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [2]
     assert packing.pack_documents(none, path).count() == 0
 
 
