@@ -29,7 +29,7 @@ LENGTH, END_ID = 4096, 2
 BUCKETS, DIMENSIONS, BITS = 1024, 3, 12
 #: Distinct words whose ids a Python worker remembers, about; then it starts anew.
 REMEMBERED = 2_000_000
-#: Texts whose word vectors are in memory together.
+#: Texts whose word vectors, or pieces, are in memory together.
 CHUNK_TEXTS = 1024
 
 #: Words that go through the tokenizer as one text, and the sign that parts them there.
@@ -214,7 +214,7 @@ def _tokenize(tokenizer: str, end_id: int):
 
 def _pieces(length: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, CHUNK_TEXTS) for batch in batches for at in range(0, batch.num_rows, CHUNK_TEXTS)):
             out = []
             for doc_id, size, ids, before in zip(*(batch[name].to_pylist() for name in ("doc_id", "doc_tokens", "ids", "before"))):
                 ids = np.frombuffer(ids, f"<u{len(ids) // size}").astype("<u4").tobytes()
