@@ -5,6 +5,11 @@ bands; documents that agree in a band meet in its bucket, where their
 signatures are compared batch by batch, and a pair is dropped as soon as the
 posterior probability that it is similar enough falls below ``MISS``.  Pairs
 that survive are confirmed on their full shingle sets.
+
+Most links are found by looking only at each document's likeliest partners.
+Groups that look alike but are not linked yet then meet with their full sets in
+cells of bounded size, where all remaining pairs are confirmed.  Cells return
+which groups belong together, never lists of pairs.
 """
 
 from __future__ import annotations
@@ -26,8 +31,10 @@ from rxledger.llm.words import find_words, mix, run_hashes, text_chunks
 BANDS, ROWS = 24, 5
 #: Hashes compared before the posterior is looked at again, and the posterior below which a pair is dropped.
 BATCH, MISS = 24, 0.001
-#: Documents of a bucket that are compared with one another at once.
+#: Documents of a bucket whose likeliest partners are sought among one another.
 BLOCK = 256
+#: Documents and shingles on each side of a cell, about.
+MEMBERS, SHINGLES = 1_024, 1 << 19
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -95,91 +102,214 @@ def _signatures(size: int):
     return sign
 
 
-def _pairs_in_lists(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Positions (list, i, j) of all pairs between the two halves of each list, some million at a time."""
+def _pairs(left_at: np.ndarray, left: np.ndarray, right_at: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs between ``left`` and ``right`` members of each list, some million at a time.
+
+    The members lie from ``left_at`` and ``right_at`` on.
+    """
     sizes = left * right
-    first = np.cumsum(left + right) - left - right
     done = 0
     while done < len(sizes):
         stop = max(done + 1, int(np.searchsorted(np.cumsum(sizes[done:]), 1 << 20, "right")) + done)
         which = np.repeat(np.arange(done, stop), sizes[done:stop])
         nth = np.arange(len(which)) - np.repeat(np.cumsum(sizes[done:stop]) - sizes[done:stop], sizes[done:stop])
-        yield which, first[which] + nth // right[which], first[which] + left[which] + nth % right[which]
+        yield left_at[which] + nth // right[which], right_at[which] + nth % right[which]
         done = stop
 
 
-def _compare_blocks(similarity: float, everything: bool):
-    """Rows (left members, right members) of one bucket to the pairs that may be similar and are not yet connected.
+def _alike(hashes: np.ndarray, i: np.ndarray, j: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs whose signatures leave it possible that they are similar, with their numbers of equal hashes."""
+    same = np.zeros(len(i), np.int64)
+    for done in range(0, BANDS * ROWS, BATCH):
+        same += (hashes[i, done : done + BATCH] == hashes[j, done : done + BATCH]).sum(1)
+        keep = same >= fewest_matches(similarity, min(done + BATCH, BANDS * ROWS))
+        i, j, same = i[keep], j[keep], same[keep]
+    return i, j, same
 
-    Each member keeps its most similar partner and the block's most central
-    member, or with ``everything`` all partners.
-    """
+
+def _signature_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def _likeliest(similarity: float):
+    """Each member's most similar partner and the most central one in its list, if they may be similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sides = [batch.column(0), batch.column(1)]
-            left, right = (np.diff(np.asarray(side.offsets)).astype(np.int64) for side in sides)
-            members = [side.flatten() for side in sides]
-            # Left and right members of each row in turn.
-            order = np.argsort(np.concatenate((np.repeat(np.arange(len(left)) * 2, left), np.repeat(np.arange(len(right)) * 2 + 1, right))), kind="stable")
-            column = lambda name: np.concatenate([np.asarray(m.field(name)) for m in members])[order]
-            ids, groups = column("id"), column("component")
-            hashes = np.concatenate(
-                [np.frombuffer(b"".join(m.field("signature").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for m in members]
-            )[order]
-            for which, i, j in _pairs_in_lists(left, right):
-                keep = (groups[i] != groups[j]) & (ids[i] != ids[j])
-                which, i, j = which[keep], i[keep], j[keep]
-                same = np.zeros(len(i), np.int64)
-                for done in range(0, BANDS * ROWS, BATCH):
-                    same += (hashes[i, done : done + BATCH] == hashes[j, done : done + BATCH]).sum(1)
-                    keep = same >= fewest_matches(similarity, min(done + BATCH, BANDS * ROWS))
-                    which, i, j, same = which[keep], i[keep], j[keep], same[keep]
-                if not everything and len(i):
-                    keep = np.zeros(len(i), bool)
-                    total = np.zeros(len(ids), np.int64)
-                    np.add.at(total, i, same)
-                    np.add.at(total, j, same)
-                    for side, other in ((i, j), (j, i)):
-                        for score in (same, total[other]):
-                            best = np.lexsort((-score, side))
-                            keep[best[np.concatenate(([True], side[best][1:] != side[best][:-1]))]] = True
-                    i, j = i[keep], j[keep]
-                if len(i):
-                    found = np.unique(np.stack((np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]))), axis=1)
+            members, sizes = batch.column(0).flatten(), np.diff(np.asarray(batch.column(0).offsets)).astype(np.int64)
+            ids, hashes, at = np.asarray(members.field("id")), _signature_rows(members.field("signature")), np.cumsum(sizes) - sizes
+            for i, j in _pairs(at, sizes, at, sizes):
+                i, j, same = _alike(hashes, i[i < j], j[i < j], similarity)
+                total = np.zeros(len(ids), np.int64)
+                np.add.at(total, i, same)
+                np.add.at(total, j, same)
+                keep = np.zeros(len(i), bool)
+                for side, other in ((i, j), (j, i)):
+                    for score in (same, total[other]):
+                        best = np.lexsort((-score, side))
+                        keep[best[np.diff(side[best], prepend=-1) != 0]] = True
+                if keep.any():
+                    found = np.sort(np.stack((ids[i[keep]], ids[j[keep]])), axis=0)
                     yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
     return compare
 
 
-def _candidates(
-    members: DataFrame, signatures: DataFrame, similarity: float, across: bool, everything: bool
-) -> DataFrame:
-    """Pairs (a, b) of one bucket and different components that may be similar.
+def _candidates(members: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """Likely pairs (a, b) among members (bucket, id), at most four for each member and bucket.
 
-    ``members`` has (bucket, id, component).  Buckets are cut into blocks of
-    about BLOCK members; ``across`` compares blocks with one another,
-    otherwise each within itself.
+    Large buckets are cut into blocks, differently for every band, so that
+    blocks of one band are joined by the others.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    sizes = sizes.where("high > low").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    blocks = (
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).select("bucket", blocks.alias("blocks"))
+    lists = (
         members.join(sizes, "bucket")
         .join(signatures, "id")
-        .groupBy("bucket", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
-        .agg(F.collect_list(F.struct("id", "component", "signature")).alias("members"))
+        .groupBy("bucket", F.pmod(F.xxhash64("id", "bucket"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("id", "signature")).alias("members"))
     )
-    if not across:
-        pairs = blocks.select("members", F.col("members").alias("others"))
-    else:
-        # Block i meets blocks i to i + half of a ring, so each two blocks meet.
-        ring = blocks.select("*", F.explode(F.sequence(F.lit(0), F.floor(F.col("blocks") / 2).cast("int"))).alias("step"))
-        ring = ring.withColumn("other", F.pmod(F.col("block") + F.col("step"), F.col("blocks")))
-        others = blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("others"))
-        pairs = ring.join(others, ["bucket", "other"]).select("members", "others")
-    return pairs.mapInArrow(_compare_blocks(similarity, everything), "a bigint, b bigint").distinct()
+    return lists.select("members").mapInArrow(_likeliest(similarity), "a bigint, b bigint").distinct()
+
+
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Merge groups, each named by its smallest node in ``root``, along links (i, j)."""
+    while True:
+        one, other = root[i], root[j]
+        apart = one != other
+        if not apart.any():
+            return root
+        i, j, one, other = i[apart], j[apart], one[apart], other[apart]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+class ShingleBits:
+    """Shingle sets as bits, one for each shingle that several sets of a group share, so that sets meet by popcounts."""
+
+    def __init__(self, sets: list[np.ndarray], group: np.ndarray):
+        self.sizes = np.array([len(s) for s in sets])
+        row = np.repeat(np.arange(len(sets)), self.sizes)
+        shingles = np.concatenate(sets) + mix(group[row].astype(np.uint64))
+        _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        row, column = row[shared], column[shared]
+        # Number the shared shingles of each group from 0.
+        owner = np.full(len(count), -1)
+        owner[column] = group[row]
+        order = np.argsort(owner, kind="stable")
+        number = np.empty(len(count), np.int64)
+        number[order] = np.arange(len(count)) - np.searchsorted(owner[order], owner[order])
+        widths = -(-np.bincount(owner[owner >= 0], minlength=int(group.max(initial=0)) + 1) // 64)
+        self.width = widths[group]
+        self.at = np.cumsum(self.width) - self.width
+        self.bits = np.zeros(int(self.width.sum()), np.uint64)
+        np.add.at(self.bits, self.at[row] + number[column] // 64, np.uint64(1) << (number[column] % 64).astype(np.uint64))
+
+    def similar(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """Whether the sets of each pair, of one group, have at least ``percent`` of their union in common."""
+        both, done = np.zeros(len(i), np.int64), 0
+        ends = np.cumsum(self.width[i])
+        while done < len(i):
+            stop = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + (1 << 20), "right")))
+            width = self.width[i[done:stop]]
+            pair = np.repeat(np.arange(stop - done), width)
+            word = np.arange(len(pair)) - np.repeat(np.cumsum(width) - width, width)
+            common = np.bitwise_count(self.bits[self.at[i[done:stop]][pair] + word] & self.bits[self.at[j[done:stop]][pair] + word])
+            both[done:stop] = np.bincount(pair, common, stop - done).astype(np.int64)
+            done = stop
+        return (both > 0) & (100 * both >= percent * (self.sizes[i] + self.sizes[j] - both))
+
+
+def _meet(similarity: float, exact: bool):
+    """Which components of a cell belong together: by signatures alone, or confirmed on full shingle sets.
+
+    By signatures, each document that has a possible partner gets a row; with
+    ``exact``, each component that is linked with a smaller one does.
+    """
+
+    def meet(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("group", "ascending"), ("late", "ascending")])
+        ids, group, late = (np.asarray(rows[name]) for name in ("id", "group", "late"))
+        hashes = _signature_rows(rows["signature"])
+        components, node = np.unique(np.asarray(rows["component"]), return_inverse=True)
+        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        sizes = np.diff(np.append(first, len(ids)))
+        right = np.add.reduceat(late.astype(np.int64), first)
+        alone = right == 0  # both sides of the cell are the same block
+        left, right_at = sizes - right, np.where(alone, first, first + sizes - right)
+        if exact:
+            sets = ShingleBits([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()], np.repeat(np.arange(len(first)), sizes))
+        root, possible = np.arange(len(components)), np.zeros(len(ids), bool)
+        for i, j in _pairs(first, left, right_at, np.where(alone, left, right)):
+            apart = (root[node[i]] != root[node[j]]) if exact else (node[i] != node[j])
+            i, j, same = _alike(hashes, i[apart], j[apart], similarity)
+            if not exact:
+                possible[i] = possible[j] = True
+                root = _joined(root, node[i], node[j])
+                continue
+            # The likeliest first: what they join need not be compared any more.
+            order, step = np.argsort(-same, kind="stable"), len(ids)
+            i, j = i[order], j[order]
+            while len(i):
+                linked = sets.similar(i[:step], j[:step], round(100 * similarity))
+                root = _joined(root, node[i[:step]][linked], node[j[:step]][linked])
+                i, j, step = i[step:], j[step:], 2 * step
+                apart = root[node[i]] != root[node[j]]
+                i, j = i[apart], j[apart]
+        if exact:
+            nodes = np.flatnonzero(root < np.arange(len(root)))
+            found = components[nodes], components[nodes], components[root[nodes]]
+        else:
+            found = ids[possible], components[node[possible]], components[root[node[possible]]]
+        return pa.table([pa.array(values) for values in found], names=["id", "component", "root"])
+
+    return meet
+
+
+def _join_components(rows: DataFrame, similarity: float, exact: bool) -> DataFrame:
+    """(id, component, root) where components of a group belong together, see ``_meet``.
+
+    ``rows`` has group, id, component, signature, n_shingles (and shingles).
+    Small groups share cells.  Large ones are cut into blocks that meet in
+    pairs, but the largest component of a group never meets itself.
+    """
+    size = F.greatest(F.col("n") / MEMBERS, F.col("shingles") / SHINGLES)
+    sizes = rows.groupBy("group", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).withColumn("size", size)
+    sizes = sizes.groupBy("group").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("n"))
+    whole = F.col("size") <= 1
+    groups = sizes.where("n > 1").select(
+        "group",
+        F.when(~whole, F.col("main.component")).alias("main"),
+        F.when(~whole, F.ceil("main.size")).cast("int").alias("main_blocks"),
+        F.when(~whole, F.ceil(F.col("size") - F.col("main.size"))).cast("int").alias("blocks"),
+        F.when(whole, F.col("size")).alias("size"),
+    ).checkpoint()
+    shared = F.lit(int(groups.agg(F.sum("size")).first()[0] or 0) + 1)
+
+    place, small, main = F.xxhash64("id", "group"), F.col("main").isNull(), F.col("component") == F.col("main")
+    own = F.when(small, 0).when(main, F.col("blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "blocks")).cast("int")
+    last = F.when(small, 0).when(main, F.col("blocks") - 1).otherwise(F.col("blocks") + F.col("main_blocks") - 1)
+    dealt = rows.join(groups, "group").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    pair = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = dealt.select(*rows.columns, (F.col("own") > F.col("other")).alias("late"), F.when(small, F.pmod(F.xxhash64("group"), shared)).otherwise(pair).alias("cell"))
+    return dealt.groupBy("cell").applyInArrow(_meet(similarity, exact), "id bigint, component bigint, root bigint")
+
+
+def _add_sets(size: int):
+    """Batches of (text, ...) to the same columns with the text's shingle set instead."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, sets in shingle_sets(batch.column(0), size):
+                others = [column.slice(row, len(sets)) for column in batch.columns[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array([s.tobytes() for s in sets], pa.binary()), *others], names=["shingles", *batch.schema.names[1:]])
+
+    return add
 
 
 def _confirm(size: int, similarity: float):
@@ -218,10 +348,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     one document; a null id links with nothing and is kept.  An empty table
     gives no rows.
 
-    A first round links each document to its most similar and most central
-    partner in every bucket.  Later rounds compare only documents that are
-    still in different components, the last one with every pair that may be
-    similar, so large groups need no list of all their pairs.
+    A group of look-alikes that are not linked costs the square of its size in
+    time, but not in rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     signed = texts.mapInArrow(
@@ -232,25 +360,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     classes = (
         named.join(first.withColumnRenamed("digest", "of").withColumnRenamed("n_shingles", "n"), F.expr("id = doc_id and of = digest and n = n_shingles"))
         .dropDuplicates(["id", "digest"])
-        .select("id", "signature", "bands")
+        .select("id", "n_shingles", "signature", "bands")
     )
-    signatures = classes.select("id", "signature").checkpoint()
+    signatures = classes.select("id", "n_shingles", "signature").checkpoint()
     rows = classes.select("id", F.explode("bands").alias("bucket"))
     met = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = rows.join(met, "bucket").checkpoint()
-    links = components = tested = None
-    for across, everything in ((False, False), (True, False), (True, True)):
-        if components is None:
-            labelled = members.withColumn("component", F.col("id"))
-        else:
-            known = components.toDF("id", "known")
-            labelled = members.join(known, "id", "left").withColumn("component", F.coalesce("known", "id")).drop("known")
-        pairs = _candidates(labelled, signatures, similarity, across, everything)
-        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
-        found = confirmed(pairs, texts, shingle, similarity)
-        links = (found if links is None else links.union(found)).checkpoint()
-        tested = pairs if tested is None else tested.union(pairs)
-        components = connected_components(links).checkpoint()
+
+    links = confirmed(_candidates(members, signatures, similarity).checkpoint(), texts, shingle, similarity).checkpoint()
+    known = connected_components(links).toDF("id", "known").checkpoint()
+
+    # Components that look alike by signatures form families, in which all pairs are confirmed.
+    component = F.coalesce("known", "id").alias("component")
+    mixed = members.join(known, "id", "left").select("id", F.col("bucket").alias("group"), component)
+    several = mixed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("high > low").select("group")
+    alike = _join_components(mixed.join(several, "group").join(signatures, "id"), similarity, exact=False).checkpoint()
+    families = connected_components(alike.select(F.col("component").alias("a"), F.col("root").alias("b"))).toDF("component", "group")
+    possible = alike.select("id", "component").distinct().join(families, "component").join(signatures, "id").checkpoint()
+    full = thinned(texts, possible, "id").join(possible, "id").dropDuplicates(["id"]).select("text", *possible.columns)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in possible.schema.fields)
+    full = full.mapInArrow(_add_sets(shingle), f"shingles binary, {columns}").checkpoint()
+    more = _join_components(full, similarity, exact=True).select(F.col("component").alias("a"), F.col("root").alias("b"))
+    components = connected_components(links.union(known.select("id", "known")).union(more)).checkpoint()
 
     roots = first.join(components.toDF("id", "component"), "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("root")

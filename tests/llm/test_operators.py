@@ -265,3 +265,55 @@ def test_languages_on_held_out_texts(spark):
     assert np.mean([found[i].lang_pred == rows[i][2] for i in range(120, 180)]) > 0.95
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (900, 901, 902))
     assert language.identify_languages(docs.where("false"), F.lit(True)).count() == 0
+
+
+def changed_copies(random, count: int, length: int, changes: int, start: int = 0) -> list[tuple[int, str]]:
+    """Texts of the same words, each with ``changes`` places of its own."""
+    rows = []
+    for i in range(start, start + count):
+        text = [f"w{start}_{k}" for k in range(length)]
+        for k in random.choice(length, changes, replace=False):
+            text[k] = f"x{i}_{k}"
+        rows.append((i, " ".join(text)))
+    return rows
+
+
+def smallest_linked(rows: list[tuple[int, str]]) -> dict[int, int]:
+    """Component of each text by comparing all pairs of sets of neighbouring words."""
+    sets = {}
+    for i, text in rows:
+        split = text.lower().split()
+        sets[i] = set(zip(split, split[1:]))
+    root = {i: i for i in sets}
+    for i in sorted(sets):
+        for j in sorted(sets):
+            both = len(sets[i] & sets[j])
+            if i < j and root[i] != root[j] and 100 * both >= 80 * len(sets[i] | sets[j]):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = {k: new if r == old else r for k, r in root.items()}
+    return root
+
+
+@pytest.mark.parametrize("members", [near_duplicates.MEMBERS, 40])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, members):
+    """Groups well above, near and just below the bound, in whole and in cut groups."""
+    monkeypatch.setattr(near_duplicates, "MEMBERS", members)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    random = np.random.default_rng(8)
+    rows = changed_copies(random, 120, 200, 11) + changed_copies(random, 120, 200, 15, 200) + changed_copies(random, 60, 200, 3, 400)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle=2)
+    assert {row.doc_id: row.component_id for row in found.collect()} == smallest_linked(rows)
+
+
+def test_look_alikes_are_not_listed_in_pairs(spark):
+    """Texts that are alike by about 0.72: candidates grow with their number, not with its square."""
+    random = np.random.default_rng(9)
+    for count in (300, 600):
+        rows = spark.createDataFrame(changed_copies(random, count, 400, 16), "doc_id bigint, text string")
+        signed = rows.mapInArrow(near_duplicates._signatures(2), "id bigint, n_shingles bigint, digest bigint, signature binary, bands array<bigint>").checkpoint()
+        members = signed.select("id", F.explode("bands").alias("bucket"))
+        pairs = near_duplicates._candidates(members, signed.select("id", "signature"), 0.8).count()
+        mixed = members.withColumnRenamed("bucket", "group").withColumn("component", F.col("id")).join(signed.select("id", "n_shingles", "signature"), "id")
+        alike = near_duplicates._join_components(mixed, 0.8, exact=False).count()
+        assert pairs < 4 * 24 * count and 0 < alike <= 24 * count
+        assert near_duplicates.near_duplicates(rows, shingle=2).where("kept").count() == count
