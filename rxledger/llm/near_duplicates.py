@@ -145,20 +145,19 @@ def _likeliest(similarity: float):
                 total = np.zeros(len(ids), np.int64)
                 np.add.at(total, i, same)
                 np.add.at(total, j, same)
+                i, j, same = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((same, same))
                 keep = np.zeros(len(i), bool)
-                for side, other in ((i, j), (j, i)):
-                    for score in (same, total[other]):
-                        best = np.lexsort((-score, side))
-                        keep[best[np.diff(side[best], prepend=-1) != 0]] = True
-                if keep.any():
-                    found = np.sort(np.stack((ids[i[keep]], ids[j[keep]])), axis=0)
-                    yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+                for score in (same, total[j]):
+                    best = np.lexsort((-score, i))
+                    keep[best[np.diff(i[best], prepend=-1) != 0]] = True
+                found = ids[i[keep]], ids[j[keep]], same[keep], total[j[keep]]
+                yield pa.RecordBatch.from_arrays([pa.array(values) for values in found], names=["id", "other", "same", "central"])
 
     return compare
 
 
 def _candidates(members: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs (a, b) among members (bucket, id), at most four for each member and bucket.
+    """Likely pairs (a, b) among members (bucket, id): each member with its most similar and its most central partner.
 
     Large buckets are cut into blocks, differently for every band, so that
     blocks of one band are joined by the others.
@@ -171,7 +170,10 @@ def _candidates(members: DataFrame, signatures: DataFrame, similarity: float) ->
         .groupBy("bucket", F.pmod(F.xxhash64("id", "bucket"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("id", "signature")).alias("members"))
     )
-    return lists.select("members").mapInArrow(_likeliest(similarity), "a bigint, b bigint").distinct()
+    found = lists.select("members").mapInArrow(_likeliest(similarity), "id bigint, other bigint, same bigint, central bigint")
+    best = [F.max(F.struct(score, "other")).getField("other") for score in ("same", "central")]
+    partners = found.groupBy("id").agg(F.array(*best).alias("partners")).select("id", F.explode("partners").alias("other"))
+    return partners.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:

@@ -315,5 +315,5 @@ def test_look_alikes_are_not_listed_in_pairs(spark):
         pairs = near_duplicates._candidates(members, signed.select("id", "signature"), 0.8).count()
         mixed = members.withColumnRenamed("bucket", "group").withColumn("component", F.col("id")).join(signed.select("id", "n_shingles", "signature"), "id")
         alike = near_duplicates._join_components(mixed, 0.8, exact=False).count()
-        assert pairs < 4 * 24 * count and 0 < alike <= 24 * count
+        assert pairs <= 2 * count and 0 < alike <= 24 * count
         assert near_duplicates.near_duplicates(rows, shingle=2).where("kept").count() == count
