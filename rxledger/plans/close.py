@@ -138,7 +138,9 @@ def month_end_close(
 
     raw = src.sales_extract.withColumn("_fm", file_month_key("source_file"))
     newest = raw.agg(F.max("_fm")).first()[0]
-    history = load_extracts(warehouse, raw.where(F.col("_fm") < newest).drop("_fm"))
+    history = load_extracts(warehouse, raw.where(F.col("_fm") < newest).drop("_fm"), close=False)
+    # A line with a later date in an old file must not close the month that is still to be checked.
+    close_calendar(warehouse, newest - 1 if newest % 100 > 1 else newest - 89)
     h = history.agg(F.sum("rows_loaded"), F.count(F.lit(1))).first()
     steps = [("load history", "OK", f"{h[1]} files, {h[0] or 0} lines loaded")]
     batch = load_extracts(warehouse, raw.where(F.col("_fm") == newest).drop("_fm"), close=False)

@@ -51,16 +51,6 @@ log = logging.getLogger(__name__)
 
 FACT_COLUMNS = tuple(c.name for c in TABLES["fact_sales"])
 JOURNAL = "load_journal"
-JOURNAL_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType(), False),
-        T.StructField("source_file", T.StringType(), False),
-        T.StructField("file_row", T.LongType(), False),
-        T.StructField("month_key", T.IntegerType(), False),
-        T.StructField("net_sales_eur", T.DecimalType(18, 2), False),
-    ]
-)
-
 LOAD_REPORT_COLUMNS = (
     "source_file",
     "rows_read",
@@ -166,7 +156,7 @@ def dimensions_from_sheets(src: SourceTables) -> dict[str, DataFrame]:
 def as_delivered(tagged: DataFrame, loaded_at) -> DataFrame:
     """Rejected lines with their values as they came, for the quarantine table."""
     rejected = tagged.where(F.col("reason").isNotNull())
-    return rejected.select("delivered.*", "month_key", "reason", "source_file", F.lit(loaded_at).alias("loaded_at"))
+    return rejected.select("delivered.*", "month_key", "reason", "source_file", "file_row", F.lit(loaded_at).alias("loaded_at"))
 
 
 def historical_load_into(warehouse: Warehouse, src: SourceTables, loaded_at=None) -> DataFrame:
@@ -215,7 +205,7 @@ def historical_load(spark: SparkSession, source: "str | SourceTables") -> DataFr
 
 
 # --------------------------------------------------------------- monthly
-def _stage(warehouse: Warehouse, df: DataFrame, label: str) -> DataFrame:
+def stage(warehouse: Warehouse, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the warehouse's staging folder and read it back (cuts the lineage)."""
     path = f"{warehouse.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
@@ -227,6 +217,12 @@ def _read_or_empty(warehouse: Warehouse, name: str, schema: T.StructType) -> Dat
     return warehouse.spark.createDataFrame([], schema) if found is None else found
 
 
+def known_codes(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct product codes, customer codes and months of the loaded dimensions."""
+    dims = (("dim_product", "sku_code"), ("dim_customer", "customer_code"), ("dim_calendar", "month_key"))
+    return tuple(warehouse.read(table).select(key).distinct() for table, key in dims)
+
+
 def load_extracts(
     warehouse: Warehouse,
     batch: DataFrame,
@@ -242,11 +238,7 @@ def load_extracts(
     """
     spark = warehouse.spark
     loaded_at = loaded_at or utc_now()
-    sku = warehouse.read("dim_product").select("sku_code").distinct()
-    cust = warehouse.read("dim_customer").select("customer_code").distinct()
-    month = warehouse.read("dim_calendar").select("month_key").distinct()
-
-    tagged = tag_sales_lines(batch, sku, cust, month, per_file=True, keep_delivered=True)
+    tagged = tag_sales_lines(batch, *known_codes(warehouse), per_file=True, keep_delivered=True)
     # A file has landed with its first part.
     landed = batch.groupBy("source_file").agg(F.min("extracted_at").alias("extracted_at"))
     tagged = tagged.join(landed, "source_file")
@@ -262,7 +254,7 @@ def load_extracts(
         .withColumn("_candidate", F.lit(True))
     )
     stored_fact = warehouse.read("fact_sales").select("transaction_id").withColumn("_stored", F.lit(True))
-    staged = _stage(
+    staged = stage(
         warehouse,
         tagged.join(winners, ["transaction_id", "source_file"], "left").join(stored_fact, "transaction_id", "left").select(
             *tagged.columns,
@@ -274,19 +266,13 @@ def load_extracts(
     )
 
     inserted = staged.where("inserted")
-    journal_prev = _read_or_empty(warehouse, JOURNAL, JOURNAL_SCHEMA).select("transaction_id")
-    journal_rows = inserted.join(journal_prev, "transaction_id", "left_anti").select(
-        "transaction_id", "source_file", "file_row", "month_key", line_net().cast("decimal(18,2)").alias("net_sales_eur")
-    )
-    journal_rows.write.mode("append").parquet(f"{warehouse.root}/{JOURNAL}")
+    add_to_journal(warehouse, inserted)
     warehouse.append("fact_sales", inserted.select(*FACT_COLUMNS))
 
-    # A rerun replaces a file's rejects, also where none are left.
-    quarantine = as_delivered(staged, loaded_at)
-    if not quarantine.isEmpty():
-        warehouse.replace_partitions("quarantine_sales", quarantine)
-    files = staged.groupBy("source_file").agg(F.count("reason").alias("rejects"))
-    warehouse.empty_partitions("quarantine_sales", files.where("rejects = 0").select("source_file"))
+    # A rerun replaces what a file left outside the fact: its rejects and the lines that an earlier file kept out.
+    files = staged.select("source_file").distinct()
+    warehouse.replace_files("quarantine_sales", as_delivered(staged, loaded_at), files)
+    warehouse.replace_files("held_lines", staged.where("reason IS NULL AND NOT inserted"), files)
 
     report = staged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -307,7 +293,7 @@ def load_extracts(
         F.col("closed_through").cast("int").alias("closed_through"),
         "extracted_at",
     )
-    report = _stage(warehouse, report, "report")
+    report = stage(warehouse, report, "report")
     if close:
         highest = report.agg(F.max("closed_through")).first()[0]
         if highest is not None:
@@ -316,6 +302,13 @@ def load_extracts(
     return report.select(*LOAD_REPORT_COLUMNS)
 
 
+def add_to_journal(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Record which line each stored id came from, unless a stopped run already has."""
+    known = warehouse.read(JOURNAL).select("transaction_id")
+    new = lines.join(known, "transaction_id", "left_anti")
+    warehouse.append(JOURNAL, new.withColumn("net_sales_eur", line_net()))
+
+
 def load_named_extract(warehouse: Warehouse, inbox: str, name: str) -> DataFrame:
     """Load the extract ``name``, a CSV file or folder of parts below ``inbox``, as one monthly load.
 
@@ -333,24 +326,20 @@ def load_named_extract(warehouse: Warehouse, inbox: str, name: str) -> DataFrame
 
 def _log_runs(warehouse: Warehouse, report: DataFrame) -> None:
     """Append one run-log row per file of ``report`` in load order, in one write."""
-    prev = warehouse.read("etl_log").agg(F.max("run_id")).first()[0] or 0
-    now = utc_now()
-    files = report.orderBy("extracted_at", "source_file").collect()
-    rows = [
-        (
-            prev + i + 1,
-            now,
-            f["source_file"],
-            f["rows_read"],
-            f["rows_loaded"],
-            f["rows_quarantined"],
-            "OK",
-            f"read {f['rows_read']} | clean {f['rows_clean']} | loaded {f['rows_loaded']} | "
-            f"already present {f['rows_already_present']} | quarantined {f['rows_quarantined']}"[:255],
-        )
-        for i, f in enumerate(files)
-    ]
-    warehouse.append("etl_log", warehouse.spark.createDataFrame(rows, schema_of("etl_log")))
+    warehouse.log_runs(
+        [
+            (
+                f["source_file"],
+                f["rows_read"],
+                f["rows_loaded"],
+                f["rows_quarantined"],
+                "OK",
+                f"read {f['rows_read']} | clean {f['rows_clean']} | loaded {f['rows_loaded']} | "
+                f"already present {f['rows_already_present']} | quarantined {f['rows_quarantined']}",
+            )
+            for f in report.orderBy("extracted_at", "source_file").collect()
+        ]
+    )
 
 
 def close_calendar(warehouse: Warehouse, through_month: int) -> None:

@@ -98,13 +98,8 @@ def snapshot_forecast(warehouse: Warehouse, actuals: DataFrame, new_name: str, c
 
 
 def append_plan(warehouse: Warehouse, rows: DataFrame, name: str) -> None:
-    """Append the rows of a version that is registered next.
-
-    A run that stopped in between has left its rows without a registered
-    version; repeating it finds them and only registers the version.
-    """
-    if warehouse.read("fact_plan").where(F.col("version_name") == name).isEmpty():
-        warehouse.append("fact_plan", rows)
+    """Store the rows of a version that is registered next, in place of any that a stopped run has left."""
+    warehouse.replace_partitions("fact_plan", rows.withColumn("version_name", F.lit(name)))
 
 
 def _planning_warehouse(spark: SparkSession, src: SourceTables, label: str) -> Warehouse:

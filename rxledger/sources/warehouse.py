@@ -187,6 +187,26 @@ ACTION_LOG = (
     _s("message", 255, True),
 )
 
+_FACT_SALES = TABLES["fact_sales"]
+
+# Tables that the jobs keep for themselves, beside those that reports read.
+BOOKKEEPING: dict[str, tuple[Col, ...]] = {
+    "action_log": ACTION_LOG,
+    # Which line of which extract each stored id came from.
+    "load_journal": (
+        _s("transaction_id", 12),
+        _s("source_file", 80),
+        Col("file_row", T.LongType(), False),
+        Col("month_key", T.IntegerType(), False),
+        Col("net_sales_eur", T.DecimalType(18, 2), False),
+    ),
+    # Clean lines that were kept out because an earlier extract had their id.
+    "held_lines": (*_FACT_SALES, _s("source_file", 80), Col("file_row", T.LongType(), False), Col("extracted_at", T.TimestampType())),
+}
+
+# Columns stored with a table for jobs that trace its rows back to an extract; reports don't see them.
+TRACES: dict[str, tuple[Col, ...]] = {"quarantine_sales": (Col("file_row", T.LongType()),)}
+
 POINTER_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -196,14 +216,18 @@ POINTER_SCHEMA = T.StructType(
 )
 
 
-def schema_of(table: str) -> T.StructType:
-    cols = ACTION_LOG if table == "action_log" else TABLES[table]
+def schema_of(table: str, traces: bool = False) -> T.StructType:
+    cols = BOOKKEEPING.get(table) or TABLES[table]
+    cols = (*cols, *TRACES.get(table, ())) if traces else cols
     return T.StructType([T.StructField(c.name, c.type, c.nullable) for c in cols])
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast ``df`` to a table's columns, in order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(table).fields])
+    """Select and cast ``df`` to a table's columns, in order; missing columns that only trace rows back are null."""
+    missing = {c.name for c in TRACES.get(table, ())} - set(df.columns)
+    return df.select(
+        *[(F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema_of(table, traces=True).fields]
+    )
 
 
 def work_root(spark: SparkSession) -> str:
@@ -225,7 +249,13 @@ def utc_now() -> datetime:
 class Warehouse:
     """Parquet tables under ``root``: ``<root>/<table>``."""
 
-    PARTITIONS = {"fact_sales": ("month_key",), "quarantine_sales": ("source_file",)}
+    PARTITIONS = {
+        "fact_sales": ("month_key",),
+        "fact_plan": ("version_name",),
+        "quarantine_sales": ("source_file",),
+        "load_journal": ("source_file",),
+        "held_lines": ("source_file",),
+    }
     VERSIONED = ("dim_calendar", "dim_version")
 
     def __init__(self, spark: SparkSession, root: str):
@@ -279,6 +309,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema_of(table).fields])
 
+    def read_traced(self, table: str) -> DataFrame:
+        """A table with the columns that trace its rows back to an extract."""
+        schema = schema_of(table, traces=True)
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
+
     def tables(self) -> SourceTables:
         """The loaded tables for measures, reports and checks, which then clean nothing again.
 
@@ -310,32 +347,23 @@ class Warehouse:
         if table in self.VERSIONED:
             self.switch(table, df)
             return
-        w = df.write.mode("overwrite")
+        self._writer(table, df, "overwrite").parquet(self.path(table))
+
+    def _writer(self, table: str, df: DataFrame, mode: str):
+        """A writer whose tasks each hold few partitions of the table, so that it gets few and well-filled files."""
         parts = self.PARTITIONS.get(table)
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(self.path(table))
+        return df.hint("rebalance", *parts).write.mode(mode).partitionBy(*parts) if parts else df.write.mode(mode)
 
     def append(self, table: str, df: DataFrame) -> None:
         df = conform(df, table)
         if table in self.VERSIONED:
             self.switch(table, self.read(table).unionByName(df))
             return
-        w = df.write.mode("append")
-        parts = self.PARTITIONS.get(table)
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(self.path(table))
+        self._writer(table, df, "append").parquet(self.path(table))
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Overwrite only the partitions present in ``df`` (a rerun replaces its own rows)."""
-        (
-            conform(df, table)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.PARTITIONS[table])
-            .parquet(self.path(table))
-        )
+        self._writer(table, conform(df, table), "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
     def empty_partitions(self, table: str, values: DataFrame) -> None:
         """Empty the partitions of ``table`` named in ``values``, which has its partition columns."""
@@ -344,10 +372,17 @@ class Warehouse:
             return
         folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
         found = stored.select(*self.PARTITIONS[table], folder.alias("_folder")).distinct()
-        nothing = self.spark.createDataFrame([], schema_of(table)).drop(*self.PARTITIONS[table])
+        nothing = self.spark.createDataFrame([], schema_of(table, traces=True)).drop(*self.PARTITIONS[table])
         for row in found.join(values, list(self.PARTITIONS[table]), "left_semi").select("_folder").distinct().collect():
             nothing.write.mode("overwrite").parquet(unquote(row[0]))
 
+    def replace_files(self, table: str, df: DataFrame, files: DataFrame) -> None:
+        """Make ``df`` all that a table partitioned by ``source_file`` has of ``files``, also where nothing is left."""
+        counts = df.groupBy("source_file").agg(F.count("*").alias("n"))
+        if not counts.isEmpty():
+            self.replace_partitions(table, df)
+        self.empty_partitions(table, files.select("source_file").distinct().join(counts, "source_file", "left_anti"))
+
     def switch(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as a new copy of ``table``, then make that copy current."""
         location = f"{self.root}/{table}@{uuid.uuid4().hex[:12]}"
@@ -370,10 +405,13 @@ class Warehouse:
         run_at: datetime | None = None,
     ) -> None:
         """Append one row to ``etl_log``; counts are null on failure, the message is cut to 255."""
-        log = self.read_or_none(self.path("etl_log"))
-        run_id = 1 if log is None else (log.agg(F.max("run_id")).first()[0] or 0) + 1
-        row = (run_id, run_at or utc_now(), source_file, rows_read, rows_loaded, rows_quarantined, status, message[:255])
-        self.spark.createDataFrame([row], schema_of("etl_log")).write.mode("append").parquet(self.path("etl_log"))
+        self.log_runs([(source_file, rows_read, rows_loaded, rows_quarantined, status, message)], run_at)
+
+    def log_runs(self, runs: list[tuple], run_at: datetime | None = None) -> None:
+        """Append rows (source_file, rows_read, rows_loaded, rows_quarantined, status, message) to ``etl_log`` in one write."""
+        last, at = self.read("etl_log").agg(F.max("run_id")).first()[0] or 0, run_at or utc_now()
+        rows = [(last + i, at, *run[:5], run[5][:255]) for i, run in enumerate(runs, 1)]
+        self.append("etl_log", self.spark.createDataFrame(rows, schema_of("etl_log")))
 
     def log_action(self, action: str, message: str, user: str | None = None, at: datetime | None = None) -> None:
         """Append one row (time, action, user, message) to the action log."""
