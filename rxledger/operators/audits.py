@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.parse import month_key_of, parse_iso_date
 from rxledger.functions.text import WHITESPACE as _WS
 from rxledger.functions.text import file_month_key
-from rxledger.operators.cleaning import RAW_COLUMNS, missing_id
+from rxledger.operators.cleaning import RAW_COLUMNS, TAGGED_LINES_CTE, missing_id
 from rxledger.sources.tables import SourceTables, as_sources
 
 
@@ -35,6 +35,37 @@ def resent_transaction_audit(spark: SparkSession, source: "str | SourceTables")
     )
 
 
+def origins_of_returns(lines: DataFrame) -> DataFrame:
+    """For each returned line of clean sales, the purchase that it most likely came from.
+
+    That is the latest line of the same customer and product, up to the day of
+    the return, with at least as many units as came back; of several on one
+    day, the one with the highest id.  Without such a line both columns of the
+    origin are null.  Several returns may have one origin.
+
+    The day is found first, from the largest line of each day, so a customer
+    with very many lines weighs no more than one who buys every day; only the
+    lines of that day are then looked at one by one.
+    """
+    same = ["customer_code", "sku_code"]
+    returns = lines.where("units < 0").select("transaction_id", "invoice_date", "units", *same, (-F.col("units").cast("long")).alias("needed"))
+    bought = lines.where("units > 0").select(*same, F.col("invoice_date").alias("sold_on"), F.col("units").alias("sold"), F.col("transaction_id").alias("origin_transaction_id"))
+    wanted = returns.select(*same, "invoice_date", "needed").distinct()
+    days = bought.groupBy(*same, "sold_on").agg(F.max("sold").alias("most"))
+    latest = wanted.join(days, same).where("sold_on <= invoice_date AND most >= needed")
+    latest = latest.groupBy(*wanted.columns).agg(F.max("sold_on").alias("sold_on"))
+    origins = latest.join(bought, [*same, "sold_on"]).where("sold >= needed")
+    origins = origins.groupBy(*wanted.columns, "sold_on").agg(F.max("origin_transaction_id").alias("origin_transaction_id"))
+    return returns.join(origins, wanted.columns, "left").select(
+        "transaction_id", "invoice_date", "units", "origin_transaction_id", F.date_diff("invoice_date", "sold_on").alias("days_since_sale")
+    )
+
+
+def return_origins(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Every returned line of clean sales with its likely purchase and the days between them."""
+    return origins_of_returns(as_sources(spark, source).clean)
+
+
 def period_overlap_guard(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     """For each extract file, stored lines of earlier files dated inside the file's month range.
 
@@ -108,3 +139,13 @@ SELECT f.source_file, f.range_start, f.range_end,
        (SELECT count(*) FROM d WHERE d.fm < f.fm AND d.d BETWEEN f.range_start AND f.range_end) AS overlap_rows
 FROM f
 """
+
+# Every return joined with all purchases that it may have come from, of which the latest is taken.
+RETURN_ORIGINS_SQL = TAGGED_LINES_CTE + """
+, clean AS (SELECT * FROM tagged WHERE reason IS NULL)
+SELECT r.transaction_id, r.invoice_date, r.units, arg_max(s.transaction_id, (s.invoice_date, s.transaction_id)) AS origin_transaction_id,
+       CAST(r.invoice_date - max(s.invoice_date) AS INTEGER) AS days_since_sale
+FROM clean r LEFT JOIN clean s ON s.customer_code = r.customer_code AND s.sku_code = r.sku_code
+  AND s.units > 0 AND s.units >= -r.units AND s.invoice_date <= r.invoice_date
+WHERE r.units < 0 GROUP BY r.transaction_id, r.invoice_date, r.units
+"""

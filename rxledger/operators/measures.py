@@ -146,3 +146,14 @@ def variance(net: str | Column, plan: str | Column) -> Column:
     n = to_double(net)
     p = to_double(plan)
     return safe_ratio(n - p, p)
+
+
+def with_every(rows: DataFrame, name: str, master: DataFrame, column: str, total: bool = False) -> DataFrame:
+    """Repeat each row for every value that a master has in ``column``, and with ``total`` once more for null.
+
+    Values come from a master's short list of categories, such as brands or regions.
+    """
+    values = master.agg(F.collect_set(column)).scalar()
+    if total:
+        values = F.concat(values, F.array(F.lit(None).cast("string")))
+    return rows.withColumn(name, F.explode(values))

@@ -202,6 +202,8 @@ BOOKKEEPING: dict[str, tuple[Col, ...]] = {
     ),
     # Clean lines that were kept out because an earlier extract had their id.
     "held_lines": (*_FACT_SALES, _s("source_file", 80), Col("file_row", T.LongType(), False), Col("extracted_at", T.TimestampType())),
+    # Files that an inbox stream has met, and whether their extract is loaded.
+    "inbox_arrivals": (_s("extract", 1000), _s("path", 1000), Col("loaded", T.BooleanType(), False)),
 }
 
 # Columns stored with a table for jobs that trace its rows back to an extract; reports don't see them.

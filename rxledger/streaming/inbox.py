@@ -1,11 +1,15 @@
 """Load extract files as they land in an inbox, with Structured Streaming.
 
 The stream watches the inbox for new extracts (a CSV file, or a folder of CSV
-part files named like the extract) and hands each micro-batch of files to the
-insert-only monthly load (``rxledger.plans.loading.load_extracts``) through
-``foreachBatch``.  Files are taken oldest first, a bounded number per
-micro-batch; within a batch the loader applies the files in landing order,
-so the result equals loading them one run at a time.
+part files named like the extract) and hands them to the insert-only monthly
+load (``rxledger.plans.loading.load_extracts``) through ``foreachBatch``.
+Files are taken oldest first, a bounded number per micro-batch, but only whole
+extracts are loaded: a folder is whole once it has the ``_SUCCESS`` marker that
+Spark and other writers leave last.  The parts of other extracts wait, and the
+warehouse remembers them from batch to batch.  A whole folder is loaded with all
+its parts at once, whichever of them the stream has met.  Within a batch the
+loader applies extracts in landing order, so any number of files per batch
+gives the same tables as loading one extract after another.
 
 There is no watermark: a late invoice is loaded into its own (possibly
 closed) month, never dropped.  The stream's checkpoint remembers which files
@@ -30,22 +34,52 @@ from pyspark.sql import functions as F
 
 from rxledger.plans.loading import JOURNAL, load_extracts
 from rxledger.sources.csv_extract import read_extract_csv
-from rxledger.sources.warehouse import Warehouse
+from rxledger.sources.warehouse import Warehouse, schema_of
 
 log = logging.getLogger(__name__)
 
 MONTHLY_TOTALS = "monthly_totals"
 FILE_CONTRIBUTIONS = "monthly_contributions"
 QUARANTINE_BY_FILE = "quarantine_by_file"
+ARRIVALS = "inbox_arrivals"
+
+# What a writer leaves in a folder after the last part.
+WHOLE_MARKER = "_SUCCESS"
 
 # The file listing the stream watches; only path and landing time are used,
 # the file content is read by the batch reader.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _extract_paths(batch: DataFrame) -> list[str]:
-    """Paths of the files in one micro-batch (a handful of names, not data)."""
-    return [r["path"] for r in batch.select("path").orderBy("modificationTime", "path").collect()]
+def extract_of(path: str) -> str:
+    """The extract that a file belongs to: the folder of a part file, else the file itself."""
+    folder, name = path.rsplit("/", 1)
+    return folder if name.startswith("part-") else path
+
+
+def _is_whole(spark: SparkSession, extract: str, path: str) -> bool:
+    if extract == path:
+        return True
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{extract}/{WHOLE_MARKER}")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def whole_extracts(warehouse: Warehouse, paths: list[str]) -> list[str]:
+    """Extracts that can be loaded now, given newly arrived ``paths``; the others wait in the warehouse.
+
+    An extract that was loaded with all its arrived parts is not named again.
+    """
+    spark = warehouse.spark
+    known = warehouse.read(ARRIVALS)
+    new = spark.createDataFrame([(extract_of(path), path) for path in paths], "extract string, path string")
+    new = new.join(known, ["extract", "path"], "left_anti").withColumn("loaded", F.lit(False))
+    # Names of files that wait or have just come, not data.
+    state = known.unionByName(new).groupBy("extract", "path").agg(F.max("loaded").alias("loaded")).where("NOT loaded").collect()
+    whole = {row.extract for row in state if _is_whole(spark, row.extract, row.path)}
+    waiting = new.where(~F.col("extract").isin(list(whole))).collect()
+    if waiting:
+        warehouse.append(ARRIVALS, spark.createDataFrame(waiting, new.schema))
+    return sorted(whole)
 
 
 def _refresh_totals(warehouse: Warehouse, files: list[str]) -> None:
@@ -83,14 +117,16 @@ def inbox_batch_loader(warehouse: Warehouse, inbox: str):
     """The ``foreachBatch`` function: load the batch's files, then refresh the totals."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paths = _extract_paths(batch)
-        if not paths:
-            return
         spark = warehouse.spark
-        raw = read_extract_csv(spark, paths, inbox)
-        report = load_extracts(warehouse, raw)
+        extracts = whole_extracts(warehouse, [row["path"] for row in batch.select("path").distinct().collect()])
+        if not extracts:
+            return
+        parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(extracts).select("path").collect()
+        report = load_extracts(warehouse, read_extract_csv(spark, extracts, inbox))
         files = [r["source_file"] for r in report.select("source_file").collect()]
         _refresh_totals(warehouse, files)
+        loaded = spark.createDataFrame([(extract_of(row.path), row.path, True) for row in parts], schema_of(ARRIVALS))
+        warehouse.append(ARRIVALS, loaded)
         log.info("batch %d loaded %s", batch_id, files)
 
     return load
@@ -110,7 +146,8 @@ def start_inbox_stream(
 
     ``available_now`` processes what is in the inbox and stops (a scheduled
     run); otherwise the stream keeps watching.  ``archive_dir`` moves each
-    processed file there once its batch is committed.
+    processed file there once its batch is committed; deliver extracts as
+    single files then, since parts that wait would be moved away too.
     """
     reader = (
         spark.readStream.format("binaryFile")
@@ -118,6 +155,8 @@ def start_inbox_stream(
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        # Spark would pass over files a week older than the newest, as copies of older extracts can be.
+        .option("maxFileAge", "36500d")
     )
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)

@@ -114,3 +114,29 @@ def test_csv_reader_refuses_a_reordered_file(spark, inbox):
     paths = [f"{inbox}/bu01/sales_2026_01.csv", f"{inbox}/bu01/sales_2026_04.csv"]
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_extract_csv(spark, paths, inbox).collect()
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 16])
+def test_stream_loads_only_whole_extracts(spark, files_per_batch):
+    """An extract in three parts, the second of which repeats ids of the first; its marker comes late."""
+    folder = f"{work_root(spark)}/test-inbox-{uuid.uuid4().hex[:8]}"
+    name = f"{folder}/bu01/sales_2026_01.csv"
+    header = ", ".join(f"`{h}` string" for h in EXTRACT_HEADER)
+    for start in (0, 5, 20):
+        rows = spark.createDataFrame(_rows("INV1", 30, 1)[start : start + 10], header)
+        rows.coalesce(1).write.mode("append").csv(name, header=True)
+    _extract_file(spark, folder, "bu01/sales_2026_02.csv", _rows("INV2", 5, 2), dt.datetime(2026, 3, 2))
+    marker = f"{name}/_SUCCESS".removeprefix("file:")
+    os.remove(marker)
+    warehouse = Warehouse.scratch(spark, "test-parts")
+    seed_dimensions(warehouse, _stream_sources(spark))
+    stream.run_inbox_stream(spark, folder, warehouse, f"{warehouse.root}/_checkpoint", files_per_batch=files_per_batch)
+    assert {r["source_file"] for r in stream.stored_lines(warehouse).collect()} == {"bu01/sales_2026_02.csv"}
+    open(marker, "w").close()
+    _extract_file(spark, folder, "bu01/sales_2026_03.csv", _rows("INV3", 5, 3), dt.datetime(2026, 4, 2))
+    stream.run_inbox_stream(spark, folder, warehouse, f"{warehouse.root}/_checkpoint", files_per_batch=files_per_batch)
+    stored = stream.stored_lines(warehouse).groupBy("source_file").count().collect()
+    assert {tuple(r) for r in stored} == {(f"bu01/sales_2026_0{m}.csv", n) for m, n in ((1, 25), (2, 5), (3, 5))}
+    rejects = stream.quarantine_by_file(warehouse).collect()
+    assert [tuple(r) for r in rejects] == [("bu01/sales_2026_01.csv", "duplicate transaction_id", 5)]
+    assert warehouse.read("etl_log").count() == 3
