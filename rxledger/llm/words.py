@@ -7,6 +7,7 @@ operations, so no Python code runs per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -76,6 +77,14 @@ def run_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray, kind: str
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Python workers live on between stages and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 31) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of a text column with their first row; nulls are empty.
 
@@ -89,6 +98,7 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 31)
         stop = min(row + rows, max(row + 1, int(np.searchsorted(ends, before + limit, "right"))))
         yield row, texts.slice(row, stop - row)
         row = stop
+    give_back_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
