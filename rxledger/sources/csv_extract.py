@@ -16,6 +16,7 @@ task.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,24 +100,39 @@ def extract_name(path_col, root: str):
     return F.regexp_replace(rel, "/part-[^/]*$", "")
 
 
+def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """The column names of each delivered file; only first lines are read, several files at a time."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = pool.map(lambda path: tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns), paths)
+        return dict(zip(paths, headers))
+
+
 def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
     """Read extract CSV files: eight text columns, ``source_file`` and 1-based ``file_row``.
 
     ``root`` is the inbox folder; ``source_file`` is each file's path below it.
-    The first file's header must carry the required names (any order, extras
-    allowed); every other file's header must match it column for column.
+    Every file's header must carry the required names, in any order and with
+    any further columns; files with one header are read together.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    header = spark.read.options(**CSV_OPTIONS).csv(paths[0]).columns
-    check_header(header)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, header in read_headers(spark, [paths] if isinstance(paths, str) else list(paths)).items():
+        check_header(list(header))
+        layouts.setdefault(header, []).append(path)
+    raw = None
+    for header, alike in layouts.items():
+        lines = _read_lines(spark, alike, header, root)
+        raw = lines if raw is None else raw.unionByName(lines)
+    return _with_file_rows(raw)
+
+
+def _read_lines(spark: SparkSession, paths: list[str], header: tuple[str, ...], root: str) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in header)
-    raw = (
+    return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
-        # Validate every file's header against the first file's, by position:
-        # a file with other columns or another order fails instead of being
-        # read misaligned.
+        # The parts of an extract must have its header too, column for column:
+        # another order fails instead of being read misaligned.
         .option("enforceSchema", False)
         .csv(paths)
         .select(
@@ -127,6 +143,10 @@ def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) ->
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
+
+
+def _with_file_rows(raw: DataFrame) -> DataFrame:
+    """Number the lines of each extract by the splits they were read from."""
     blocks = raw.groupBy("source_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")
     )

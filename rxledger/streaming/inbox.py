@@ -9,7 +9,9 @@ Spark and other writers leave last.  The parts of other extracts wait, and the
 warehouse remembers them from batch to batch.  A whole folder is loaded with all
 its parts at once, whichever of them the stream has met.  Within a batch the
 loader applies extracts in landing order, so any number of files per batch
-gives the same tables as loading one extract after another.
+gives the same tables as loading one extract after another.  An extract without
+a required column is logged as failed and passed over until parts of it are
+delivered anew.
 
 There is no watermark: a late invoice is loaded into its own (possibly
 closed) month, never dropped.  The stream's checkpoint remembers which files
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.plans.loading import JOURNAL, load_extracts
-from rxledger.sources.csv_extract import read_extract_csv
+from rxledger.sources.csv_extract import HeaderError, check_header, extract_name, read_extract_csv, read_headers
 from rxledger.sources.warehouse import Warehouse, schema_of
 
 log = logging.getLogger(__name__)
@@ -82,6 +84,17 @@ def whole_extracts(warehouse: Warehouse, paths: list[str]) -> list[str]:
     return sorted(whole)
 
 
+def refused_extracts(spark: SparkSession, extracts: list[str]) -> dict[str, str]:
+    """Extracts without a required column, each with what is wrong; the others of the batch can still be loaded."""
+    refused = {}
+    for extract, header in read_headers(spark, extracts).items():
+        try:
+            check_header(list(header))
+        except HeaderError as error:
+            refused[extract] = str(error)
+    return refused
+
+
 def _refresh_totals(warehouse: Warehouse, files: list[str]) -> None:
     spark = warehouse.spark
     journal = spark.read.parquet(f"{warehouse.root}/{JOURNAL}")
@@ -121,10 +134,16 @@ def inbox_batch_loader(warehouse: Warehouse, inbox: str):
         extracts = whole_extracts(warehouse, [row["path"] for row in batch.select("path").distinct().collect()])
         if not extracts:
             return
+        refused = refused_extracts(spark, extracts)
+        for extract, message in refused.items():
+            name = spark.range(1).select(extract_name(F.lit(extract), inbox)).first()[0]
+            warehouse.log_run(name, None, None, None, "FAIL", message)
         parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(extracts).select("path").collect()
-        report = load_extracts(warehouse, read_extract_csv(spark, extracts, inbox))
-        files = [r["source_file"] for r in report.select("source_file").collect()]
-        _refresh_totals(warehouse, files)
+        files = []
+        if good := [extract for extract in extracts if extract not in refused]:
+            report = load_extracts(warehouse, read_extract_csv(spark, good, inbox))
+            files = [r["source_file"] for r in report.select("source_file").collect()]
+            _refresh_totals(warehouse, files)
         loaded = spark.createDataFrame([(extract_of(row.path), row.path, True) for row in parts], schema_of(ARRIVALS))
         warehouse.append(ARRIVALS, loaded)
         log.info("batch %d loaded %s", batch_id, files)

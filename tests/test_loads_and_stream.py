@@ -107,13 +107,24 @@ def test_odd_tables_conserve_rows_and_money(spark, odd_dir):
     assert stored <= row["clean_rows"] + sum(r["rows_clean"] for r in report)
 
 
-def test_csv_reader_refuses_a_reordered_file(spark, inbox):
-    swapped = [EXTRACT_HEADER[1], EXTRACT_HEADER[0], *EXTRACT_HEADER[2:]]
-    df = spark.createDataFrame([tuple("x" * 8)], ", ".join(f"`{h}` string" for h in swapped))
-    write_csv(df, f"{inbox}/bu01/sales_2026_04.csv")
-    paths = [f"{inbox}/bu01/sales_2026_01.csv", f"{inbox}/bu01/sales_2026_04.csv"]
-    with pytest.raises(Exception, match="(?i)header|schema"):
-        read_extract_csv(spark, paths, inbox).collect()
+def test_files_with_other_column_orders_load_in_one_batch(spark, inbox):
+    """One file has its columns reversed and one more; another lacks a column and alone is refused."""
+    names = [*EXTRACT_HEADER[::-1], "Remark"]
+    rows = [(*row[::-1], "x") for row in _rows("INV4", 6, 3)]
+    write_csv(spark.createDataFrame(rows, ", ".join(f"`{h}` string" for h in names)), f"{inbox}/bu01/sales_2026_04.csv")
+    paths = [f"{inbox}/bu01/sales_2026_0{m}.csv" for m in (3, 4)]
+    found = {r["transaction_id"]: r for r in read_extract_csv(spark, paths, inbox).collect()}
+    assert len(found) == 31 and found["INV400002"]["file_row"] == 3
+    assert (found["INV400002"]["gross_sales_eur"], found["INV300002"]["gross_sales_eur"]) == ("12.50", "12.50")
+
+    short = spark.createDataFrame([("x",) * 7], ", ".join(f"`{h}` string" for h in EXTRACT_HEADER if h != "Units"))
+    write_csv(short, f"{inbox}/bu01/sales_2026_05.csv")
+    warehouse = Warehouse.scratch(spark, "test-layouts")
+    seed_dimensions(warehouse, _stream_sources(spark))
+    stream.run_inbox_stream(spark, inbox, warehouse, f"{warehouse.root}/_checkpoint")
+    log = {r["source_file"][-6:-4]: (r["status"], r["message"]) for r in warehouse.read("etl_log").collect()}
+    assert {month for month, run in log.items() if run[0] == "OK"} == {"01", "02", "03", "04"}
+    assert log["05"] == ("FAIL", "Header mismatch, missing columns: ['Units']")
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 16])
