@@ -59,6 +59,19 @@ def test_month_closes_after_its_checks(spark, sources):
     assert steps["close months"]["detail"] == "closed through 202603"
 
 
+def test_later_date_in_an_old_file_keeps_the_month_open(spark):
+    """January's file has a line dated March; February is to be closed."""
+    lines = [("T1", "2026-01-05", 1), ("T2", "2026-03-06", 1), ("T3", "2026-02-03", 2)]
+    rows = [
+        (tid, date, "A1", "C1", "1", "10.00", "0", "0", f"bu00/sales_2026_0{month}.csv", row, dt.datetime(2026, month + 1, 2))
+        for row, (tid, date, month) in enumerate(lines, 1)
+    ]
+    sources = small_sources(spark, rows, plan_rows=PLANS, market_rows=MARKET, closed_through=202512)
+    steps = {r["step"]: r for r in month_end_close(spark, sources).collect()}
+    assert steps["data-quality checks"]["status"] == "FAIL" and "month_after_last_closed: 1" in steps["data-quality checks"]["detail"]
+    assert steps["close months"]["status"] == "SKIPPED"
+
+
 def test_damaged_fact_keeps_the_month_open(spark, sources):
     warehouse = Warehouse.scratch(spark, "test")
     seed_dimensions(warehouse, sources)
