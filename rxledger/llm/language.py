@@ -28,6 +28,8 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
     "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
 }
+#: Texts whose vectors are built at once.
+ROWS = 512
 #: Hash buckets of the trigrams, and labelled texts per language on which the machines are trained, about.
 BUCKETS, SAMPLE = 2048, 3000
 UNKNOWN = "und"
@@ -53,7 +55,7 @@ def trigram_vectors(texts: pa.Array) -> np.ndarray:
 
 def _vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, texts in text_chunks(batch.column(1)):
+        for row, texts in text_chunks(batch.column(1), rows=ROWS):
             flat = trigram_vectors(texts).ravel()
             lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BUCKETS, flat)
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), lists], names=["lang", "vector"])
@@ -119,7 +121,7 @@ def _identify(model: LanguageModel):
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             has_letter = np.asarray(batch.column(2).fill_null(False))
-            for row, texts in text_chunks(batch.column(1)):
+            for row, texts in text_chunks(batch.column(1), rows=ROWS):
                 langs, scores = model.predict(trigram_vectors(texts))
                 blank = ~has_letter[row : row + len(texts)]
                 langs[blank], scores[blank] = UNKNOWN, 0.0
