@@ -2,9 +2,11 @@
 
 A package holds two members, both stored without compression of their own:
 ``archive/data.warc.gz``, one gzip block per WARC record, and
-``indexes/index.cdx``, one line per record with its place in that member.  A
-reader finds the members through the ZIP's central directory (ZIP64 fields
-included), and then reads any record by its byte range; nothing is extracted.
+``indexes/index.cdx``, one line per record in order of URL and date, with its
+place in that member.  A reader finds the members through the ZIP's central
+directory (ZIP64 fields included), and then reads any record by its byte range;
+nothing is extracted.  It also reads packages of other writers, which may hold
+several archives and several indexes, plain or compressed.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,29 +42,89 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_block(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record as a gzip block; a record that refers to another carries no payload of its own."""
-    revisit = refers_to is not None
-    body = b"" if revisit else payload
+def one_line(url: str | None) -> str:
+    """A URL as a header value: without white space around or in it."""
+    return "".join((url or "").split())
+
+
+def record_block(
+    page_id: int | None, url: str | None, payload: bytes, date: str, refers_to: int | None = None, same_as: str | None = None
+) -> bytes:
+    """One WARC record as a gzip block, dated ``date``.
+
+    A response holds the payload behind a plain HTTP header.  A record that
+    refers to another page, whose URL is ``same_as``, carries no payload of its own.
+    """
     head = {
-        "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
-        "WARC-Target-URI": " ".join((url or "").split()),
+        "WARC-Type": "response" if refers_to is None else "revisit",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Date": date,
+        "WARC-Target-URI": one_line(url),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
-        "WARC-Payload-Length": str(len(payload)),
-        "Content-Length": str(len(body)),
+        "Content-Type": "application/http; msgtype=response",
     }
-    if revisit:
-        head["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
-    lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+    if refers_to is None:
+        body = f"{http}Content-Length: {len(payload)}\r\n\r\n".encode() + payload
+    else:
+        body = f"{http}\r\n".encode()
+        head |= {
+            "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            "WARC-Refers-To-Target-URI": one_line(same_as),
+            "WARC-Refers-To-Date": date,
+            "Refers-To-Page": refers_to,
+            "Payload-Length": len(payload),
+        }
+    if page_id is not None:
+        head["Page"] = page_id
+    head["Content-Length"] = len(body)
+    lines = "".join(f"{name}: {value}\r\n" for name, value in head.items() if value != "")
     return gzip.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + body + b"\r\n\r\n", 4, mtime=0)
 
 
 def parse_record(block: bytes) -> tuple[dict[str, str], bytes]:
-    """Header fields and body of one gzip block."""
-    head, _, rest = gzip.decompress(block).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    """Header fields, by lower-case name, and payload of one record, compressed or not."""
+    if block[:2] == b"\x1f\x8b":
+        block = gzip.decompress(block)
+    head, _, rest = block.partition(b"\r\n\r\n")
+    fields = {}
+    for line in head.decode().split("\r\n")[1:]:
+        name, _, value = line.partition(":")
+        fields[name.lower()] = value.strip()
+    body = rest[: int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        body = body.partition(b"\r\n\r\n")[2]
+    return fields, body
+
+
+def index_line(url: str | None, date: str, offset: int, length: int) -> str:
+    """Where a record lies, behind a key that sorts by host (last label first), path and date."""
+    url = one_line(url)
+    try:
+        parts = urlsplit(url)
+        key = ",".join(reversed((parts.hostname or "").split("."))) + ")" + (parts.path or "/") + (parts.query and f"?{parts.query}")
+    except ValueError:  # a URL that cannot be taken apart
+        key = url
+    place = {"url": url, "filename": DATA.rpartition("/")[2], "offset": str(offset), "length": str(length)}
+    return f"{key.lower()} {''.join(c for c in date if c.isdigit())} {json.dumps(place)}"
+
+
+def record_places(members: dict[str, tuple[int, int]], read) -> list[tuple[int, int]]:
+    """(offset in the file, length) of every record that the indexes of a package name, in order of offset.
+
+    ``members`` is what ``stored_members`` found, ``read(at, size)`` reads the file.
+    """
+    data = {name.rpartition("/")[2]: at for name, (at, _) in members.items() if name.startswith("archive/")}
+    places = set()
+    for name, (at, size) in members.items():
+        if name.startswith("indexes/") and name.removesuffix(".gz").endswith((".cdx", ".cdxj")):
+            lines = read(at, size)
+            lines = gzip.decompress(lines) if lines[:2] == b"\x1f\x8b" else lines
+            for line in lines.decode().split("\n"):
+                if "{" in line and not line.startswith("!"):  # "!" begins lines about the index itself
+                    place = json.loads(line[line.index(" {") + 1 if " {" in line else line.index("{") :])
+                    places.add((data[place["filename"].rpartition("/")[2]] + int(place["offset"]), int(place["length"])))
+    return sorted(places)
 
 
 class PackageWriter:
@@ -141,25 +205,25 @@ def stored_members(file) -> dict[str, tuple[int, int]]:
     return found
 
 
-def _write_packages(folder: str):
+def _write_packages(folder: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that runs again writes a file of its own; only files of finished tasks are named in the result.
         store, path = fs.FileSystem.from_uri(folder)
         path, index, out = f"{path}/{uuid.uuid4().hex}.wacz", [], None
         for batch in batches:
-            for page_id, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+            for page_id, url, html, refers_to, same_as in zip(*(column.to_pylist() for column in batch.columns)):
                 if out is None:
                     out = store.open_output_stream(path)
                     package = PackageWriter(out)
                     package.begin(DATA)
                     start = package.at
-                block = record_block(page_id, url, html.encode(), refers_to)
-                index.append(json.dumps({"page_id": page_id, "offset": package.at - start, "length": len(block)}))
+                block = record_block(page_id, url, html.encode(), date, refers_to, same_as)
+                index.append(index_line(url, date, package.at - start, len(block)))
                 package.add(block)
         if out is not None:
             package.end()
             package.begin(INDEX)
-            package.add("\n".join(index).encode())
+            package.add("\n".join(sorted(index)).encode())
             package.end()
             package.close()
             out.close()
@@ -175,61 +239,65 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ``folder`` is a URI of storage that all executors share.  Of pages with
     equal payloads the one with the largest page_id is a response, the others
     are revisits that refer to it; pages that share this id, and those without
-    an id, are responses.  An empty table writes nothing.
+    an id, are responses.  All records carry the time of this call as their
+    date.  An empty table writes nothing.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     code = F.sha1(F.encode("html", "UTF-8"))
     # Only payloads that several pages have take part in the join that finds the page to refer to.
-    first = pages.groupBy(code.alias("code")).agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    first = pages.groupBy(code.alias("code")).agg(F.max(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = (
-        pages.select("page_id", code.alias("code")).join(first, "code").where("page_id < first_id")
-        .groupBy("page_id", "code").agg(F.max("first_id").alias("refers_to"))
+        pages.select("page_id", code.alias("code")).join(first, "code").where("page_id < first.page_id")
+        .groupBy("page_id", "code").agg(F.max("first").alias("first"))
     )
     rows = pages.withColumn("own_code", code).join(
-        revisits.toDF("own_id", "code", "refers_to"), F.expr("page_id = own_id and own_code = code"), "left"
+        revisits.toDF("own_id", "code", "first"), F.expr("page_id = own_id and own_code = code"), "left"
     )
-    return rows.select("page_id", "url", "html", "refers_to").mapInArrow(_write_packages(folder), "file string").checkpoint()
+    rows = rows.select("page_id", "url", "html", "first.page_id", "first.url").toDF("page_id", "url", "html", "refers_to", "same_as")
+    return rows.mapInArrow(_write_packages(folder, date), "file string").checkpoint()
+
+
+def _entry(file: str, at: int, length: int, fields: dict[str, str], payload: bytes) -> tuple:
+    """One row of ENTRY."""
+    number = lambda name: int(fields[name]) if name in fields else None
+    kind = fields["warc-type"]
+    if kind == "revisit":
+        size, digest = number("payload-length"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    else:
+        size, digest = len(payload), payload_digest(payload)
+    return number("page"), size, digest, kind, number("refers-to-page"), file, at, length
 
 
 def _read_packages(folder: str):
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
+        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+        names = [f.split()[0] for f in ENTRY.split(", ")]
         for batch in batches:
             for path in batch["file"].to_pylist():
                 with store.open_input_file(path) as file:
-                    members = stored_members(file)
-                    (data, _), (index, size) = members[DATA], members[INDEX]
-                    file.seek(index)
-                    rows = []
-                    for line in file.read(size).decode().split("\n"):
-                        place = json.loads(line)
-                        file.seek(data + place["offset"])
-                        fields, payload = parse_record(file.read(place["length"]))
-                        number = lambda name: int(fields[name][10:-1]) if fields.get(name, "")[10:-1] else None
-                        revisit = fields["WARC-Type"] == "revisit"
-                        rows.append(
-                            (
-                                number("WARC-Record-ID"),
-                                int(fields["WARC-Payload-Length"]) if revisit else len(payload),
-                                fields["WARC-Payload-Digest"][5:] if revisit else payload_digest(payload),
-                                fields["WARC-Type"],
-                                number("WARC-Refers-To"),
-                                path,
-                                data + place["offset"],
-                                place["length"],
-                            )
-                        )
-                types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in ENTRY.split(", ")])
-
-    return read
+
+                    def read(at: int, size: int) -> bytes:
+                        file.seek(at)
+                        return file.read(size)
+
+                    places = record_places(stored_members(file), read)
+                    rows = [_entry(path, at, length, *parse_record(read(at, length))) for at, length in places]
+                if rows:
+                    columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return read_all
 
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
-    """One row per record of the packages named in ``files`` (file): its page, payload, type and byte range."""
+    """One row per record of the packages named in ``files`` (file): its page, payload, type and byte range.
+
+    Records of other writers have no page_id, and their revisits no payload size.
+    """
     return files.repartition(max(1, files.count())).mapInArrow(_read_packages(folder), ENTRY)
 
 

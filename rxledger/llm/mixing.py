@@ -16,6 +16,10 @@ from rxledger.llm.tables import running_total
 WEIGHTS = (5, 2, 1)
 #: Words of the mix as a share of all words, and how often a document may be taken at most.
 SHARE, EPOCHS = 1.5, 2
+#: A source's last document is taken whole or left out if its words then miss the target by this share at most.
+MISS = 0.01
+#: Targets of at most so many sources are broadcast to the documents.
+FEW_SOURCES = 100_000
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -69,10 +73,11 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
     taken, repeats counted), repeats, last_words (words of the last repeat),
     positions (training time of each repeat, 0 to 1) and code (a hash of the
     text, which tells rows of one doc_id apart).  A source's words lie one after
-    another in an order given by hash; whole rounds of it are taken, then words
-    up to the target, so one document of a source is taken in part.  Null texts have
-    no words and are never taken beyond their whole rounds; a null source is a
-    source of its own.  The result depends on the rows only, not on their order.
+    another in an order given by hash; whole rounds of it are taken, then documents
+    up to the target.  The document that reaches over the target is taken whole
+    or left out, whichever is nearer; only where both miss the target by more
+    than MISS is it taken in part.  Null texts have no words and are never taken
+    beyond their whole rounds; a null source is a source of its own.  The result depends on the rows only, not on their order.
     An empty table gives no rows.
     """
     sized = docs.select(
@@ -88,11 +93,16 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
     sources = ordered.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("first"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, epochs)
     targets = targets.join(sources.select(F.col("source").alias("of"), "first"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    placed = ordered.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
+    targets = targets.withColumnRenamed("source", "of").checkpoint()
+    if targets.count() <= FEW_SOURCES:  # then a source with most of the documents needs no shuffle
+        targets = F.broadcast(targets)
+    placed = ordered.join(targets, F.col("source").eqNullSafe(F.col("of")), "left")
     into = F.col("before") - F.col("first")  # words of the source before this document
     rounds = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0)))
     rest = F.col("target") - rounds * F.col("source_size")
-    more = F.greatest(F.lit(0), F.least(F.col("size"), F.round(rest) - into)).cast("long")
+    wanted = F.greatest(F.lit(0), F.least(F.col("size"), F.round(rest) - into))
+    whole = F.when(2 * wanted >= F.col("size"), F.col("size")).otherwise(F.lit(0))
+    more = F.when(F.abs(whole - wanted) <= MISS * F.col("target"), whole).otherwise(wanted).cast("long")
     placed = placed.withColumn("last_words", F.when(more > 0, more).when(rounds > 0, F.col("size")).otherwise(F.lit(0)))
     placed = placed.withColumn("taken", rounds * F.col("size") + more)
     placed = placed.withColumn("repeats", (rounds + (more > 0).cast("int")).cast("int"))
@@ -113,24 +123,34 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
 
 
 def in_training_order(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, repeats included, range-sorted by training time, with their own columns only."""
+    """The documents of the mix, repeats included, range-sorted by training time, with their own columns only.
+
+    Other columns of ``docs`` may have any name and stay as they are.
+    """
     plan = mix_documents(docs, **options).where("repeats > 0")
     # Rows alike in id and text are taken alike.
-    plan = plan.groupBy(F.col("doc_id").alias("_id"), F.col("code").alias("_code")).agg(
-        F.max("positions").alias("_positions"), F.max("last_words").alias("_last"), F.max("size").alias("_size")
+    plan = plan.groupBy("doc_id", "code").agg(
+        F.max("positions").alias("positions"), F.max("last_words").alias("last"), F.max("size").alias("size")
     )
-    keyed = docs.withColumn("_text_code", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(plan["_id"]) & (keyed["_text_code"] == plan["_code"])
-    taken = keyed.join(plan, same).select("*", F.posexplode("_positions").alias("_nth", "_time"))
-    in_part = (F.col("_nth") == F.size("_positions") - 1) & (F.col("_last") < F.col("_size"))
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORDS})")), F.lit(1), F.col("_last").cast("int")), " ")
-    taken = taken.withColumn("text", F.when(in_part, first_words).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.when(in_part, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return taken.repartitionByRange("_time", "_id").sortWithinPartitions("_time", "_id").select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("text_code"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_code") == F.col("code"))
+    taken = keyed.join(plan, same).select("doc", "doc_id", "positions", "last", "size", F.posexplode("positions").alias("nth", "time"))
+    in_part = (F.col("nth") == F.size("positions") - 1) & (F.col("last") < F.col("size"))
+    spaced = F.regexp_extract_all("doc.text", F.lit(rf"([\x20\x09-\x0D]*{WORDS})"))  # line breaks stay
+    first_words = F.array_join(F.slice(spaced, F.lit(1), F.col("last").cast("int")), "")
+    taken = taken.withColumn("text", F.when(in_part, first_words).otherwise(F.col("doc.text")))
+    changed = {"text": F.col("text"), "n_chars": F.when(in_part, F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))}
+    columns = [changed[name].alias(name) if name in changed else F.col("doc")[name].alias(name) for name in docs.columns]
+    return taken.repartitionByRange("time", "doc_id").sortWithinPartitions("time", "doc_id").select(*columns)
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes."""
+    """How many words of every document the mix of all sources takes, and when, in the order of training.
+
+    ``positions`` holds the training time of each repeat (0 to 1); documents that
+    are not taken come last.
+    """
     plan = mix_documents(spark.read.parquet(f"{source}/documents.parquet"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken")
+    order = [F.try_element_at("positions", F.lit(1)).asc_nulls_last(), F.col("doc_id")]
+    plan = plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return plan.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -6,6 +6,7 @@ All texts, URLs and pages here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import gzip
 import io
 import os
 import zlib
@@ -169,6 +170,35 @@ def test_archives_are_zip_files_and_come_back(spark, tmp_path):
     assert found[3].refers_to == 4 and found[4].payload_bytes == 0 and found[None].record_type == "response"
     with zipfile.ZipFile(found[2].file) as package:
         assert package.testzip() is None and archives.DATA in package.namelist()
+    ids = set()
+    for row in found.values():
+        with open(row.file, "rb") as file:
+            file.seek(row.offset)
+            fields, payload = archives.parse_record(file.read(row.length))
+        assert {"warc-type", "warc-record-id", "warc-date", "content-length", "content-type"} <= fields.keys()
+        assert ("warc-profile" in fields) == (row.record_type == "revisit") and (payload == b"") == (row.payload_bytes == 0 or "warc-profile" in fields)
+        ids.add(fields["warc-record-id"])
+    assert len(ids) == len(rows)
+    nothing = archives.write_archives(pages.where("false"), folder)
+    assert archives.read_archives(nothing, folder).count() == 0
+
+
+def test_packages_of_other_writers_are_read(spark, tmp_path):
+    """Two archives, one of them uncompressed, and a compressed index with a line about itself (made up for the test)."""
+    one = gzip.compress(b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n")
+    two = b"WARC/1.0\r\nwarc-type:response\r\nContent-Type: application/http\r\nContent-Length: 21\r\n\r\nHTTP/1.1 200 OK\r\n\r\nde\r\n\r\n"
+    place = '{{"url": "http://a.example/{{x", "filename": "{}", "offset": "{}", "length": {}}}'
+    lines = ["!meta 0 {}", "example,a)/ 2020 " + place.format("one.warc.gz", 4, len(one)), "example,b)/ 2020 " + place.format("two.warc", 0, len(two))]
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
+        package.writestr("archive/one.warc.gz", b"skip" + one)
+        package.writestr("archive/two.warc", two)
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()))
+        package.writestr("datapackage.json", "{}")
+    files = spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "file string")
+    found = archives.read_archives(files, tmp_path.as_uri()).orderBy("offset").collect()
+    assert [(row.record_type, row.payload_digest) for row in found] == [
+        ("resource", archives.payload_digest(b"abc")), ("response", archives.payload_digest(b"de"))
+    ]
 
 
 def test_reader_finds_stored_members_of_any_zip():
@@ -250,11 +280,32 @@ def test_source_mix(docs, none):
     rows = mixing.mix_documents(docs).collect()
     assert len(rows) == 11 and all(row.taken <= 2 * row["size"] for row in rows)
     for target in {row.target for row in rows}:
-        assert abs(sum(row.taken for row in rows if row.target == target) - target) <= 1
+        assert abs(sum(row.taken for row in rows if row.target == target) - target) <= 1 + mixing.MISS * target
     ordered = mixing.in_training_order(docs)
     assert ordered.columns == docs.columns and ordered.count() > 0 and mixing.in_training_order(none).count() == 0
 
 
+def test_mix_takes_whole_documents_in_training_order(spark):
+    """Sources of many equal documents need no cut; line breaks and columns with any name stay."""
+    rows = [(i, f"one\ntwo  three {i}", "abc"[i % 3], 7, i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _time int, positions int")
+    taken = mixing.in_training_order(docs).collect()
+    assert {(row.doc_id, row.text, row._time, row.positions) for row in taken} <= {(i, text, 7, i) for i, text, *_ in rows}
+    plan = {row.doc_id: row for row in mixing.mix_documents(docs).collect()}
+    assert all(row.taken % 4 == 0 and row.taken == 4 * len(row.positions) for row in plan.values())
+    assert len(taken) == sum(len(row.positions) for row in plan.values())
+    times = sorted(time for row in plan.values() for time in row.positions)
+    place = {}
+    for row in taken:
+        nth = place[row.doc_id] = place.get(row.doc_id, -1) + 1
+        assert plan[row.doc_id].positions[nth] == times.pop(0)
+
+
+def test_a_cut_document_keeps_its_line_breaks(spark):
+    docs = spark.createDataFrame([(1, "a\nb  c d", "s")], "doc_id bigint, text string, source string")
+    assert sorted(row.text for row in mixing.in_training_order(docs).collect()) == ["a\nb", "a\nb  c d"]
+
+
 def test_languages_on_held_out_texts(spark):
     random = np.random.default_rng(5)
     common = {"en": "the of and this with that have from", "de": "der die und nicht mit das ist ein", "fr": "les des dans une pour est que avec"}
