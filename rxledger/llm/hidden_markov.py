@@ -146,8 +146,15 @@ def _baum_welch(model: Model):
     return count
 
 
-def train(texts: DataFrame, frequent: np.ndarray) -> Model:
-    """Train on all ``texts`` (text); ``frequent`` holds the sorted codes of the words that states emit.
+def _few_texts(texts: DataFrame, count: int) -> pa.Array:
+    """About START_TEXTS short texts of ``count`` rows (text, key), chosen by hash; few more than these reach the driver."""
+    share = min(1.0, 4 * START_TEXTS / max(count, 1))
+    short = texts.where((F.length("text") <= START_CHARS) & (F.pmod("key", F.lit(1 << 30)) < int(share * (1 << 30))))
+    return pa.array([row.text for row in short.orderBy("key").limit(START_TEXTS).collect()], pa.string())
+
+
+def train(texts: DataFrame, count: int, frequent: np.ndarray) -> Model:
+    """Train on all ``count`` rows of ``texts`` (text, key: a hash); ``frequent`` holds the sorted codes of the words that states emit.
 
     States begin as chance makes them and first part on a few texts, then
     every pass sums the counts of all texts.  Counts are taken in segments of
@@ -158,14 +165,13 @@ def train(texts: DataFrame, frequent: np.ndarray) -> Model:
     even = np.full(STATES, 1 / STATES, np.float32)
     moves = (0.9 * np.eye(STATES) + 0.1 / STATES).astype(np.float32)
     model = Model(frequent, even, moves, random.dirichlet(np.ones(size), STATES).astype(np.float32) + np.float32(1e-9))
-    short = texts.where(F.length("text") <= START_CHARS)
-    some = pa.array([row.text for row in short.orderBy(F.xxhash64("text")).limit(START_TEXTS).collect()], pa.string())
+    some = _few_texts(texts, count)
     codes, first = token_codes(some)
     for _ in range(START_PASSES if len(some) else 0):
         model = model.updated(*model.expected_counts(model.symbols(codes), _segments(first)))
     schema = ", ".join(["row bigint", *(f"s{k} double" for k in range(STATES))])
     for _ in range(PASSES):
-        counts = texts.mapInArrow(_baum_welch(model), schema).groupBy("row").agg(*(F.sum(f"s{k}") for k in range(STATES)))
+        counts = texts.select("text").mapInArrow(_baum_welch(model), schema).groupBy("row").agg(*(F.sum(f"s{k}") for k in range(STATES)))
         total = np.zeros((1 + STATES + size, STATES))
         for row in counts.collect():  # one row per frequent word at most
             total[row[0]] = row[1:]
@@ -237,14 +243,15 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         (~F.coalesce(training, F.lit(False))).alias("held_out"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    learned = texts.where("not held_out").select("text")
-    counts = learned.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    learned = texts.where("not held_out").select("text", "key")
+    counts = learned.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    ends = F.sum(F.when(F.col("word") == int(END), F.col("n")))  # one for each text
+    tokens, kinds, count = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(ends, F.lit(0))).first()
     frequent = counts.where(F.col("n") * FREQUENT >= tokens).toPandas()
     codes = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     n = frequent["n"].to_numpy(np.int64)[order]
-    model = train(learned, codes[order])
+    model = train(learned, count, codes[order])
     rare_mass = int(tokens - n.sum()) + (kinds - len(n)) + 1  # each rare word's count plus one, and one for all unseen
 
     scored = texts.mapInArrow(
