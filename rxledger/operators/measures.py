@@ -50,14 +50,17 @@ def month_range(year: int, first_month: int = 1, last_month: int = 12) -> Column
     return F.col("month_key").between(year * 100 + first_month, year * 100 + last_month)
 
 
-def budget_lines(src: SourceTables, *, with_region: bool = False, with_brand: bool = False) -> DataFrame:
-    """Plan lines of every ``Budget...`` version (repeats all count).
+def budget_lines(
+    src: SourceTables, *, with_region: bool = False, with_brand: bool = False, version: str | None = None
+) -> DataFrame:
+    """Plan lines of ``version``, or else of every ``Budget...`` version (repeats all count).
 
     ``with_region`` adds region and country through the territory master
     (rows of unknown territory drop out); ``with_brand`` adds the brand
     through the product master (rows of unknown product drop out).
     """
-    plan = src.plan_sheet.where(is_budget_version("version")).select(
+    chosen = is_budget_version("version") if version is None else F.col("version") == version
+    plan = src.plan_sheet.where(chosen).select(
         "month_key", "sku_code", "territory_code", "units", "net_sales_eur"
     )
     if with_region:

@@ -375,11 +375,11 @@ def net_sales_ytd(spark: SparkSession, source: "str | SourceTables") -> DataFram
     )
 
 
-def plan_net_sales(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
-    """Budget net sales per region and month, every ``Budget...`` version adding."""
+def plan_net_sales(spark: SparkSession, source: "str | SourceTables", version: str | None = None) -> DataFrame:
+    """Planned net sales per region and month: of one plan version, or of all ``Budget...`` versions added up."""
     src = as_sources(spark, source)
     return (
-        budget_lines(src, with_region=True)
+        budget_lines(src, with_region=True, version=version)
         .groupBy("region", "month_key")
         .agg(to_double(F.sum("net_sales_eur")).alias("budget_net_sales"))
     )

@@ -258,7 +258,7 @@ class Warehouse:
         "load_journal": ("source_file",),
         "held_lines": ("source_file",),
     }
-    VERSIONED = ("dim_calendar", "dim_version")
+    VERSIONED = ("dim_calendar", "dim_version", "dim_customer")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
