@@ -229,7 +229,7 @@ def constraint_check(spark: SparkSession, source: "str | SourceTables") -> DataF
     Returns one row per rule with its violation count and ``OK`` or
     ``VIOLATED``; nothing is repaired.
     """
-    out = constraint_violations(warehouse_candidates(as_sources(spark, source).materialise()))
+    out = constraint_violations(warehouse_candidates(as_sources(spark, source).materialise_lines()))
     return out.withColumn("status", F.when(F.col("violations") == 0, "OK").otherwise("VIOLATED"))
 
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from pyspark.sql import types as T
 
 from rxledger.functions.parse import parse_iso_date
 from rxledger.functions.text import file_month_key
-from rxledger.sources.csv_extract import read_extract_csv
+from rxledger.sources.csv_extract import read_extract_csv, refused_extracts
 from rxledger.operators.cleaning import (
     RAW_COLUMNS,
     TAGGED_LINES_CTE,
@@ -174,7 +175,7 @@ def historical_load_into(warehouse: Warehouse, src: SourceTables, loaded_at=None
 
     # The tagged lines feed the checks, the fact and the quarantine: compute
     # them once and cut the lineage in the shared checkpoint folder.
-    src.materialise()
+    src.materialise_lines()
     candidates = warehouse_candidates(src)
     violations = constraint_violations(candidates).where(F.col("violations") > 0).collect()
     for v in violations:
@@ -324,6 +325,28 @@ def load_named_extract(warehouse: Warehouse, inbox: str, name: str) -> DataFrame
         raise
 
 
+def load_backlog(warehouse: Warehouse, inbox: str, names: Sequence[str]) -> DataFrame:
+    """Load several extracts below ``inbox`` in one run, whatever the order of their columns.
+
+    An extract without a required column loads nothing and is logged as
+    ``FAIL``; the others load as if it had not been delivered.  One row per
+    extract: its counts and net sales loaded, status, and what was wrong.
+    """
+    spark = warehouse.spark
+    paths = {f"{inbox.rstrip('/')}/{name}": name for name in names}
+    refused = refused_extracts(spark, list(paths))
+    failed = [(paths[path], None, None, None, None, "FAIL", message) for path, message in refused.items()]
+    counts = "source_file string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint, net_sales_loaded decimal(22,2)"
+    result = spark.createDataFrame(failed, f"{counts}, status string, message string")
+    if failed:
+        warehouse.log_runs([(name, None, None, None, status, message) for name, *_, status, message in failed])
+    if good := [path for path in paths if path not in refused]:
+        loaded = load_extracts(warehouse, read_extract_csv(spark, good, inbox))
+        loaded = loaded.withColumns({"status": F.lit("OK"), "message": F.lit(None).cast("string")})
+        result = result.unionByName(loaded.select(*result.columns))
+    return result
+
+
 def _log_runs(warehouse: Warehouse, report: DataFrame) -> None:
     """Append one run-log row per file of ``report`` in load order, in one write."""
     warehouse.log_runs(

@@ -107,6 +107,17 @@ def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str,
         return dict(zip(paths, headers))
 
 
+def refused_extracts(spark: SparkSession, extracts: list[str]) -> dict[str, str]:
+    """Extracts without a required column, each with what is wrong; the others of the batch can still be loaded."""
+    refused = {}
+    for extract, header in read_headers(spark, extracts).items():
+        try:
+            check_header(list(header))
+        except HeaderError as error:
+            refused[extract] = str(error)
+    return refused
+
+
 def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
     """Read extract CSV files: eight text columns, ``source_file`` and 1-based ``file_row``.
 

@@ -55,17 +55,23 @@ class SourceTables:
         """Distinct non-null values of one dimension column."""
         return self.frames[name].select(col).where(F.col(col).isNotNull()).distinct()
 
-    def materialise(self) -> "SourceTables":
-        """Compute the tagged and enriched lines once for jobs that read them many times.
+    def materialise_lines(self) -> "SourceTables":
+        """Compute the tagged lines once for jobs that read them many times.
 
         Uses a reliable checkpoint (the shared ``spark.checkpoint.dir``), which
         also cuts the lineage so a lost executor recomputes nothing upstream.
         """
-        if not self.__dict__.get("_materialised"):
+        if not (self.__dict__.get("_lines_materialised") or self.__dict__.get("_materialised")):
             self.__dict__["tagged_as_delivered"] = self.tagged_as_delivered.checkpoint()
-            self.__dict__.pop("tagged", None)
-            self.__dict__.pop("clean", None)
-            self.__dict__.pop("enriched", None)
+            for derived in ("tagged", "clean", "enriched"):
+                self.__dict__.pop(derived, None)
+            self.__dict__["_lines_materialised"] = True
+        return self
+
+    def materialise(self) -> "SourceTables":
+        """Compute the tagged and the enriched lines once, for jobs that read both many times."""
+        if not self.__dict__.get("_materialised"):
+            self.materialise_lines()
             self.__dict__["enriched"] = self.enriched.checkpoint()
             self.__dict__["_materialised"] = True
         return self

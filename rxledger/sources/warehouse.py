@@ -202,6 +202,8 @@ BOOKKEEPING: dict[str, tuple[Col, ...]] = {
     ),
     # Clean lines that were kept out because an earlier extract had their id.
     "held_lines": (*_FACT_SALES, _s("source_file", 80), Col("file_row", T.LongType(), False), Col("extracted_at", T.TimestampType())),
+    # Every version of the customer master's rows, the current one without an end.
+    "customer_history": (*TABLES["dim_customer"], Col("valid_from", T.DateType(), False), Col("valid_to", T.DateType())),
     # Files that an inbox stream has met, and whether their extract is loaded.
     "inbox_arrivals": (_s("extract", 1000), _s("path", 1000), Col("loaded", T.BooleanType(), False)),
 }
@@ -258,7 +260,7 @@ class Warehouse:
         "load_journal": ("source_file",),
         "held_lines": ("source_file",),
     }
-    VERSIONED = ("dim_calendar", "dim_version", "dim_customer")
+    VERSIONED = ("dim_calendar", "dim_version", "dim_customer", "customer_history")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

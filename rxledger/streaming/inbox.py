@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.plans.loading import JOURNAL, load_extracts
-from rxledger.sources.csv_extract import HeaderError, check_header, extract_name, read_extract_csv, read_headers
+from rxledger.sources.csv_extract import extract_name, read_extract_csv, refused_extracts
 from rxledger.sources.warehouse import Warehouse, schema_of
 
 log = logging.getLogger(__name__)
@@ -84,17 +84,6 @@ def whole_extracts(warehouse: Warehouse, paths: list[str]) -> list[str]:
     return sorted(whole)
 
 
-def refused_extracts(spark: SparkSession, extracts: list[str]) -> dict[str, str]:
-    """Extracts without a required column, each with what is wrong; the others of the batch can still be loaded."""
-    refused = {}
-    for extract, header in read_headers(spark, extracts).items():
-        try:
-            check_header(list(header))
-        except HeaderError as error:
-            refused[extract] = str(error)
-    return refused
-
-
 def _refresh_totals(warehouse: Warehouse, files: list[str]) -> None:
     spark = warehouse.spark
     journal = spark.read.parquet(f"{warehouse.root}/{JOURNAL}")
