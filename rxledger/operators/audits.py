@@ -9,6 +9,7 @@ from rxledger.functions.parse import month_key_of, parse_iso_date
 from rxledger.functions.text import WHITESPACE as _WS
 from rxledger.functions.text import file_month_key
 from rxledger.operators.cleaning import RAW_COLUMNS, TAGGED_LINES_CTE, missing_id
+from rxledger.operators.enrichment import line_net
 from rxledger.sources.tables import SourceTables, as_sources
 
 
@@ -66,6 +67,21 @@ def return_origins(spark: SparkSession, source: "str | SourceTables") -> DataFra
     return origins_of_returns(as_sources(spark, source).clean)
 
 
+def double_booked_lines(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
+    """Clean sales lines booked more than once under different ids, and the net sales they may overstate.
+
+    Lines belong together when date, customer, product, units and all amounts
+    are equal; returns count too.  ``same_id_ignoring_case`` tells that two of
+    their ids differ by case only.  Both counts combine before the shuffle.
+    """
+    alike = [c for c in RAW_COLUMNS if c != "transaction_id"]
+    ids = as_sources(spark, source).clean.groupBy(*alike, F.upper("transaction_id").alias("id")).agg(F.count("*").alias("n"))
+    groups = ids.groupBy(*alike).agg(F.sum("n").alias("lines"), (F.max("n") > 1).alias("same_id_ignoring_case")).where("lines > 1")
+    surplus = ((F.col("lines") - 1) * line_net()).cast("decimal(22,2)").alias("surplus_net_sales_eur")
+    values = ("invoice_date", "customer_code", "sku_code", "units", "gross_sales_eur", "discount_eur", "rebate_eur")
+    return groups.select(*values, "lines", "same_id_ignoring_case", surplus)
+
+
 def period_overlap_guard(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     """For each extract file, stored lines of earlier files dated inside the file's month range.
 
@@ -149,3 +165,11 @@ FROM clean r LEFT JOIN clean s ON s.customer_code = r.customer_code AND s.sku_co
   AND s.units > 0 AND s.units >= -r.units AND s.invoice_date <= r.invoice_date
 WHERE r.units < 0 GROUP BY r.transaction_id, r.invoice_date, r.units
 """
+
+DOUBLE_BOOKED_LINES_SQL = TAGGED_LINES_CTE + """
+SELECT invoice_date, customer_code, sku_code, units, gross_sales_eur, discount_eur, rebate_eur, count(*) AS lines,
+       count(DISTINCT upper(transaction_id)) < count(*) AS same_id_ignoring_case,
+       CAST((count(*) - 1) * (gross_sales_eur - discount_eur - rebate_eur) AS DECIMAL(22,2)) AS surplus_net_sales_eur
+FROM tagged WHERE reason IS NULL
+GROUP BY invoice_date, customer_code, sku_code, units, gross_sales_eur, discount_eur, rebate_eur HAVING count(*) > 1
+"""
