@@ -43,7 +43,8 @@ def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     sheets, missing = {}, []
     for name, types in SHEET_COLUMNS.items():
-        sheet = snake_headers(read_csv(spark, f"{folder.rstrip('/')}/{name}"))
+        # With a marker for null that no field holds, quoted empty text stays text and only bare empty fields are null.
+        sheet = snake_headers(read_csv(spark, f"{folder.rstrip('/')}/{name}", nullValue="\0"))
         defaults = {c: F.lit(value) for c, value in DEFAULTS.get(name, {}).items() if c not in sheet.columns}
         missing += [f"{name}.{c}" for c in types if c not in sheet.columns and c not in defaults]
         sheets[name] = sheet.withColumns(defaults) if defaults else sheet

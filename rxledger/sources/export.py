@@ -30,8 +30,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema=None, **options: str) -> DataFrame:
+    reader = spark.read.options(**CSV_OPTIONS, **options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

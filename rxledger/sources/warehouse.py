@@ -383,9 +383,12 @@ class Warehouse:
     def replace_files(self, table: str, df: DataFrame, files: DataFrame) -> None:
         """Make ``df`` all that a table partitioned by ``source_file`` has of ``files``, also where nothing is left."""
         counts = df.groupBy("source_file").agg(F.count("*").alias("n"))
-        if not counts.isEmpty():
+        # Names of extracts, not data.
+        found = files.select("source_file").distinct().join(counts, "source_file", "left").collect()
+        if any(row["n"] for row in found):
             self.replace_partitions(table, df)
-        self.empty_partitions(table, files.select("source_file").distinct().join(counts, "source_file", "left_anti"))
+        if gone := [(row["source_file"],) for row in found if not row["n"]]:
+            self.empty_partitions(table, self.spark.createDataFrame(gone, "source_file string"))
 
     def switch(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as a new copy of ``table``, then make that copy current."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_rows
-from rxledger.operators import audits, cleaning, enrichment, kpis, profiling, quality, reports
-from rxledger.plans import loading, planning
+from rxledger.operators import audits, cleaning, customers, enrichment, kpis, profiling, quality, reports
+from rxledger.plans import accruals, budgeting, loading, planning
 from rxledger.sources import export
 
 CASES = [
@@ -84,6 +84,11 @@ CASES = [
     (loading.historical_load, loading.HISTORICAL_LOAD_SQL),
     (loading.warehouse_setup, loading.WAREHOUSE_SETUP_SQL),
     (export.export_csv_bundle, export.EXPORT_CSV_BUNDLE_SQL),
+    (accruals.late_sales_estimate, accruals.LATE_SALES_ESTIMATE_SQL),
+    (customers.lapsed_customers, customers.LAPSED_CUSTOMERS_SQL),
+    (audits.double_booked_lines, audits.DOUBLE_BOOKED_LINES_SQL),
+    (budgeting.budget_from_target, budgeting.BUDGET_FROM_TARGET_SQL),
+    (budgeting.plan_version_changes, budgeting.PLAN_VERSION_CHANGES_SQL),
 ]
 
 
