@@ -7,7 +7,10 @@ one scan, not N.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.parse import month_key_of, parse_iso_date
@@ -54,60 +57,59 @@ def profile_nulls(spark: SparkSession, source: "str | SourceTables") -> DataFram
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], qs: tuple[float, ...], counts: dict, accuracy: int = 1_000_000) -> dict:
-    """Exact interpolated quantiles ``{(col, q): float}`` without sorting a column in one task.
+    """Exact interpolated quantiles ``{(col, q): float}`` without gathering a column in one task.
 
     Position ``(n-1)*q`` (from 0) is interpolated between its two neighbours.
-    A quantile sketch first brackets each position: with ``accuracy`` A the
-    sketch's rank error is at most n/A, so a bracket of half-width
-    ``5/A + 3/n`` in quantile space always holds both neighbours.  Lines are
-    then reduced to one row per distinct value with its count, so a value that
-    fills half the column is one row too, and only the distinct values inside
-    a bracket are gathered; values below it are just counted.
+    The range of each column is divided into ``accuracy`` cells of one width,
+    and the lines of each cell are counted, which tells the cell of every
+    neighbour.  Only the values of these cells are then put in order, one row
+    per distinct value, so a value that fills half the column is one row too.
     """
     cols = [c for c in cols if counts[c]]
     if not cols:
         return {}
-    sketch = []
-    for c in cols:
-        w = min(0.5, 5.0 / accuracy + 3.0 / counts[c])
-        bounds = [x for q in qs for x in (max(0.0, q - w), min(1.0, q + w))]
-        sketch.append(F.percentile_approx(F.col(c).cast("double"), bounds, accuracy).alias(c))
-    found = df.agg(*sketch).first()
-    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])
-    distinct = df.select(F.inline(cells)).where("v is not null").groupBy("name", "v").agg(F.count("*").alias("n"))
-
-    wanted = []
-    for c in cols:
-        for i, q in enumerate(qs):
-            lo, hi = found[c][2 * i], found[c][2 * i + 1]
-            mine, v = F.col("name") == c, F.col("v")
-            below = F.coalesce(F.sum(F.when(mine & (v < lo), F.col("n"))), F.lit(0))
-            bracket = F.sort_array(F.collect_list(F.when(mine & v.between(lo, hi), F.struct("v", "n"))))
-            position = (counts[c] - 1) * q
-            ranks = (int(position), min(int(position) + 1, counts[c] - 1))
-            x0, x1 = (_value_at(bracket, below, rank) for rank in ranks)
-            wanted.append((x0 + (x1 - x0) * F.lit(position - ranks[0])).alias(f"{c}__{i}"))
-    values = distinct.agg(*wanted).first()
-    return {(c, q): values[f"{c}__{i}"] for c in cols for i, q in enumerate(qs)}
-
-
-def _value_at(bracket: Column, below: Column, rank: int) -> Column:
-    """The value at ``rank`` (from 0), from sorted (v, n) pairs that ``below`` smaller lines precede."""
-    start = F.struct(below.cast("bigint").alias("seen"), F.lit(None).cast("double").alias("value"))
-    step = lambda done, pair: F.struct(
-        (done["seen"] + pair["n"]).alias("seen"),
-        F.coalesce(done["value"], F.when(done["seen"] + pair["n"] > rank, pair["v"])).alias("value"),
-    )
-    return F.aggregate(bracket, start, step)["value"]
+    number = {c: F.col(c).cast("double") for c in cols}
+    ends = df.agg(*[f(number[c]).alias(f"{c}__{end}") for c in cols for end, f in (("lo", F.min), ("hi", F.max))]).first()
+
+    def cell(c: str) -> Column:
+        lo, hi = ends[f"{c}__lo"], ends[f"{c}__hi"]
+        return F.floor((number[c] - lo) / (hi - lo) * accuracy) if hi > lo else F.lit(0).cast("bigint")
+
+    values = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("name"), number[c].alias("v"), cell(c).alias("cell")) for c in cols]))
+    ).where("v IS NOT NULL")
+    positions = {(c, q): (counts[c] - 1) * q for c in cols for q in qs}
+    ranks = {(c, min(int(at) + i, counts[c] - 1)) for (c, _), at in positions.items() for i in (0, 1)}
+
+    per_cell = values.groupBy("name", "cell").agg(F.count("*").alias("n")).withColumn("below", F.lit(0).cast("bigint"))
+    # At most one row per neighbour: two for each quantile of each column.
+    found = _holding(per_cell, ranks, ["name"], "cell").select("name", "cell", "below")
+    found = df.sparkSession.createDataFrame(found.collect(), found.schema)
+    distinct = values.join(F.broadcast(found), ["name", "cell"]).groupBy("name", "cell", "below", "v").agg(F.count("*").alias("n"))
+    rows = _holding(distinct, ranks, ["name", "cell"], "v").collect()
+    at_rank = {(c, rank): r["v"] for c, rank in ranks for r in rows if r["name"] == c and r["below"] <= rank < r["below"] + r["n"]}
+    quantiles = {}
+    for (c, q), at in positions.items():
+        x0, x1 = at_rank[c, int(at)], at_rank[c, min(int(at) + 1, counts[c] - 1)]
+        quantiles[c, q] = x0 + (x1 - x0) * (at - int(at))
+    return quantiles
+
+
+def _holding(counted: DataFrame, ranks: set[tuple[str, int]], group: list[str], order: str) -> DataFrame:
+    """Rows of ``counted`` whose ``n`` lines include one of the ``ranks``; ``below`` grows by the lines before them in their group."""
+    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("below", F.col("below") + F.coalesce(F.sum("n").over(before), F.lit(0)))
+    held = [(F.col("name") == c) & (F.col("below") <= rank) & (F.col("below") + F.col("n") > rank) for c, rank in sorted(ranks)]
+    return placed.where(reduce(or_, held))
 
 
 def profile_numeric(spark: SparkSession, source: "str | SourceTables") -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max of clean numeric columns.
 
-    The clean values are checkpointed once; counts, quantile brackets, quartiles
-    and the other statistics are then four passes over them, each covering
-    every column.  Quartiles are exact yet never sort a whole column in one task
-    (see ``exact_quantiles``).
+    The clean values are checkpointed once; counts, quartiles and the other
+    statistics are then a few passes over them, each covering every column.
+    Quartiles are exact yet never sort a whole column in one task (see
+    ``exact_quantiles``).
     """
     clean = as_sources(spark, source).clean.withColumn("net_sales_eur", line_net())
     cols = ["units", "gross_sales_eur", "discount_eur", "rebate_eur", "net_sales_eur"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from helpers import duckdb_rows
 from rxledger.operators import kpis
@@ -51,6 +52,14 @@ def test_quartiles_are_exact_where_one_value_fills_half_the_rows(spark):
     assert ("b", 0.5) not in found
 
 
+def test_quartiles_are_exact_beside_an_outlier_and_in_many_parts(spark):
+    """With one far value nearly all others share a cell; no sketch of a whole part is sent to one task."""
+    values = [round(0.37 * i, 2) for i in range(999)] + [1e9]
+    df = spark.createDataFrame([(v,) for v in values], "a double").repartition(40)
+    found = exact_quantiles(df, ["a"], (0.1, 0.5, 0.99, 1.0), {"a": 1000}, accuracy=50)
+    assert [found["a", q] for q in (0.1, 0.5, 0.99, 1.0)] == pytest.approx(np.quantile(values, (0.1, 0.5, 0.99, 1.0)).tolist(), rel=1e-14)
+
+
 def test_raw_import_equals_file_by_file_simulation(spark, data_dir):
     source = f"{data_dir}/odd"
     raw = pd.DataFrame(
