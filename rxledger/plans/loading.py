@@ -34,12 +34,13 @@ from pyspark.sql import types as T
 
 from rxledger.functions.parse import parse_iso_date
 from rxledger.functions.text import file_month_key
-from rxledger.sources.csv_extract import read_extract_csv, refused_extracts
+from rxledger.sources.csv_extract import read_extract_csv, read_headers, refused_extracts
 from rxledger.operators.cleaning import (
     RAW_COLUMNS,
     TAGGED_LINES_CTE,
     TAGGED_PER_FILE_CTE,
     gate_counts,
+    missing_id,
     tag_sales_lines,
 )
 from rxledger.operators.enrichment import line_net, split_product_master_of
@@ -52,6 +53,8 @@ log = logging.getLogger(__name__)
 
 FACT_COLUMNS = tuple(c.name for c in TABLES["fact_sales"])
 JOURNAL = "load_journal"
+# Up to this many ids are sent to every task (about 130 bytes each); with more, lines are shuffled to meet them.
+MOST_SENT_IDS = 3_000_000
 LOAD_REPORT_COLUMNS = (
     "source_file",
     "rows_read",
@@ -224,6 +227,59 @@ def known_codes(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(warehouse.read(table).select(key).distinct() for table, key in dims)
 
 
+def _undecided_ids(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Ids that several lines of ``batch`` have, or that are in the fact (``stored``) or the journal (``noted``) already."""
+
+    def ids(lines: DataFrame, delivered: int, stored: bool, noted: bool) -> DataFrame:
+        return lines.select(
+            "transaction_id", F.lit(delivered).alias("lines"), F.lit(stored).alias("stored"), F.lit(noted).alias("noted")
+        )
+
+    found = ids(batch.where(~missing_id()), 1, False, False)
+    found = found.unionByName(ids(warehouse.read("fact_sales"), 0, True, False))
+    found = found.unionByName(ids(warehouse.read(JOURNAL), 0, False, True))
+    per_id = found.groupBy("transaction_id").agg(
+        F.sum("lines").alias("lines"), F.max("stored").alias("stored"), F.max("noted").alias("noted")
+    )
+    return per_id.where("lines > 1 OR (lines = 1 AND (stored OR noted))").drop("lines")
+
+
+def _decided_lines(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The tagged lines of ``batch``, each with its file's landing time and whether it is to be ``inserted``.
+
+    Most ids come once and are new, so their lines are judged where they are
+    read.  Only the lines of the other ids are brought together and compared.
+    """
+    undecided = stage(warehouse, _undecided_ids(warehouse, batch), "ids")
+    ids = undecided.select(F.col("transaction_id").alias("_undecided"))
+    if undecided.count() <= MOST_SENT_IDS:
+        ids = F.broadcast(ids)
+    # Blank ids meet nothing: a value of their own spreads these lines if the join has to shuffle.
+    key = F.when(missing_id(), F.concat(F.lit("\0"), F.col("file_row"))).otherwise(F.col("transaction_id"))
+    same = key == F.col("_undecided")
+    compared = stage(warehouse, batch.join(ids, same, "left_semi"), "compared")
+
+    # A file has landed with its first part.
+    landed = F.broadcast(batch.groupBy("source_file").agg(F.min("extracted_at").alias("extracted_at")))
+    codes = known_codes(warehouse)
+    single = tag_sales_lines(batch.join(ids, same, "left_anti"), *codes, keep_delivered=True, repeats=False)
+    single = single.join(landed, "source_file").withColumns({"inserted": F.col("reason").isNull(), "noted": F.lit(False)})
+
+    # Among clean lines, the first file in load order wins an id.
+    tagged = tag_sales_lines(compared, *codes, per_file=True, keep_delivered=True).join(landed, "source_file")
+    ordered = tagged.where(F.col("reason").isNull()).withColumn("_ord_file", F.struct("extracted_at", "source_file"))
+    firsts = ordered.groupBy(F.col("transaction_id").alias("_tid")).agg(F.min("_ord_file").alias("_first"))
+    winners = (
+        ordered.join(firsts, F.col("transaction_id") == F.col("_tid"))
+        .where(F.col("_ord_file") == F.col("_first"))
+        .select("transaction_id", "source_file")
+        .withColumn("_candidate", F.lit(True))
+    )
+    tagged = tagged.join(winners, ["transaction_id", "source_file"], "left").join(undecided, "transaction_id")
+    wins = F.col("reason").isNull() & F.coalesce("_candidate", F.lit(False)) & ~F.col("stored")
+    return single.unionByName(tagged.withColumn("inserted", wins).select(*single.columns))
+
+
 def load_extracts(
     warehouse: Warehouse,
     batch: DataFrame,
@@ -237,37 +293,10 @@ def load_extracts(
     ``file_row`` and ``extracted_at``.  Masters come from the warehouse's
     dimension tables.
     """
-    spark = warehouse.spark
     loaded_at = loaded_at or utc_now()
-    tagged = tag_sales_lines(batch, *known_codes(warehouse), per_file=True, keep_delivered=True)
-    # A file has landed with its first part.
-    landed = batch.groupBy("source_file").agg(F.min("extracted_at").alias("extracted_at"))
-    tagged = tagged.join(landed, "source_file")
-
-    # Among clean lines, the first file in load order wins an id.
-    clean = tagged.where(F.col("reason").isNull())
-    ordered = clean.withColumn("_ord_file", F.struct("extracted_at", "source_file"))
-    firsts = ordered.groupBy(F.col("transaction_id").alias("_tid")).agg(F.min("_ord_file").alias("_first"))
-    winners = (
-        ordered.join(firsts, F.col("transaction_id") == F.col("_tid"))
-        .where(F.col("_ord_file") == F.col("_first"))
-        .select("transaction_id", "source_file")
-        .withColumn("_candidate", F.lit(True))
-    )
-    stored_fact = warehouse.read("fact_sales").select("transaction_id").withColumn("_stored", F.lit(True))
-    staged = stage(
-        warehouse,
-        tagged.join(winners, ["transaction_id", "source_file"], "left").join(stored_fact, "transaction_id", "left").select(
-            *tagged.columns,
-            (
-                F.col("reason").isNull() & F.coalesce("_candidate", F.lit(False)) & F.col("_stored").isNull()
-            ).alias("inserted"),
-        ),
-        "batch",
-    )
-
+    staged = stage(warehouse, _decided_lines(warehouse, batch), "batch")
     inserted = staged.where("inserted")
-    add_to_journal(warehouse, inserted)
+    warehouse.append(JOURNAL, inserted.where("NOT noted").withColumn("net_sales_eur", line_net()))
     warehouse.append("fact_sales", inserted.select(*FACT_COLUMNS))
 
     # A rerun replaces what a file left outside the fact: its rejects and the lines that an earlier file kept out.
@@ -310,6 +339,13 @@ def add_to_journal(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.append(JOURNAL, new.withColumn("net_sales_eur", line_net()))
 
 
+def read_delivery(
+    warehouse: Warehouse, paths: list[str], inbox: str, headers: dict[str, tuple[str, ...]] | None = None
+) -> DataFrame:
+    """The lines of extract files, parsed once and kept in the warehouse's staging folder for the steps of a load."""
+    return stage(warehouse, read_extract_csv(warehouse.spark, paths, inbox, headers), "delivery")
+
+
 def load_named_extract(warehouse: Warehouse, inbox: str, name: str) -> DataFrame:
     """Load the extract ``name``, a CSV file or folder of parts below ``inbox``, as one monthly load.
 
@@ -318,8 +354,7 @@ def load_named_extract(warehouse: Warehouse, inbox: str, name: str) -> DataFrame
     again; the same name can then be delivered and loaded anew.
     """
     try:
-        batch = read_extract_csv(warehouse.spark, f"{inbox.rstrip('/')}/{name}", inbox)
-        return load_extracts(warehouse, batch)
+        return load_extracts(warehouse, read_delivery(warehouse, [f"{inbox.rstrip('/')}/{name}"], inbox))
     except Exception as error:
         warehouse.log_run(name, None, None, None, "FAIL", str(error))
         raise
@@ -334,14 +369,15 @@ def load_backlog(warehouse: Warehouse, inbox: str, names: Sequence[str]) -> Data
     """
     spark = warehouse.spark
     paths = {f"{inbox.rstrip('/')}/{name}": name for name in names}
-    refused = refused_extracts(spark, list(paths))
+    headers = read_headers(spark, list(paths))
+    refused = refused_extracts(headers)
     failed = [(paths[path], None, None, None, None, "FAIL", message) for path, message in refused.items()]
     counts = "source_file string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint, net_sales_loaded decimal(22,2)"
     result = spark.createDataFrame(failed, f"{counts}, status string, message string")
     if failed:
         warehouse.log_runs([(name, None, None, None, status, message) for name, *_, status, message in failed])
     if good := [path for path in paths if path not in refused]:
-        loaded = load_extracts(warehouse, read_extract_csv(spark, good, inbox))
+        loaded = load_extracts(warehouse, read_delivery(warehouse, good, inbox, headers))
         loaded = loaded.withColumns({"status": F.lit("OK"), "message": F.lit(None).cast("string")})
         result = result.unionByName(loaded.select(*result.columns))
     return result

@@ -107,10 +107,10 @@ def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str,
         return dict(zip(paths, headers))
 
 
-def refused_extracts(spark: SparkSession, extracts: list[str]) -> dict[str, str]:
+def refused_extracts(headers: dict[str, tuple[str, ...]]) -> dict[str, str]:
     """Extracts without a required column, each with what is wrong; the others of the batch can still be loaded."""
     refused = {}
-    for extract, header in read_headers(spark, extracts).items():
+    for extract, header in headers.items():
         try:
             check_header(list(header))
         except HeaderError as error:
@@ -118,15 +118,21 @@ def refused_extracts(spark: SparkSession, extracts: list[str]) -> dict[str, str]
     return refused
 
 
-def read_extract_csv(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+def read_extract_csv(
+    spark: SparkSession, paths: str | list[str], root: str, headers: dict[str, tuple[str, ...]] | None = None
+) -> DataFrame:
     """Read extract CSV files: eight text columns, ``source_file`` and 1-based ``file_row``.
 
     ``root`` is the inbox folder; ``source_file`` is each file's path below it.
     Every file's header must carry the required names, in any order and with
-    any further columns; files with one header are read together.
+    any further columns; files with one header are read together.  ``headers``
+    are those of ``read_headers``, if they have been read before.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, header in read_headers(spark, [paths] if isinstance(paths, str) else list(paths)).items():
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    headers = headers or read_headers(spark, paths)
+    for path in dict.fromkeys(paths):
+        header = headers[path]
         check_header(list(header))
         layouts.setdefault(header, []).append(path)
     raw = None
@@ -164,7 +170,8 @@ def _with_file_rows(raw: DataFrame) -> DataFrame:
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     # One row per split of a part; an extract's parts follow one another by name.
-    offsets = blocks.select("source_file", "_block", "_offset", "_first_pos")
+    # So few rows are sent to every task, and no line is moved to meet them.
+    offsets = F.broadcast(blocks.select("source_file", "_block", "_offset", "_first_pos"))
     return raw.join(offsets, ["source_file", "_block"]).select(
         *MODEL_NAMES,
         "source_file",

@@ -3,7 +3,7 @@
 The stream watches the inbox for new extracts (a CSV file, or a folder of CSV
 part files named like the extract) and hands them to the insert-only monthly
 load (``rxledger.plans.loading.load_extracts``) through ``foreachBatch``.
-Files are taken oldest first, a bounded number per micro-batch, but only whole
+Files are taken oldest first, a bounded volume per micro-batch, but only whole
 extracts are loaded: a folder is whole once it has the ``_SUCCESS`` marker that
 Spark and other writers leave last.  The parts of other extracts wait, and the
 warehouse remembers them from batch to batch.  A whole folder is loaded with all
@@ -34,8 +34,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.plans.loading import JOURNAL, load_extracts
-from rxledger.sources.csv_extract import extract_name, read_extract_csv, refused_extracts
+from rxledger.plans.loading import JOURNAL, load_extracts, read_delivery
+from rxledger.sources.csv_extract import extract_name, read_headers, refused_extracts
 from rxledger.sources.warehouse import Warehouse, schema_of
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,11 @@ FILE_CONTRIBUTIONS = "monthly_contributions"
 QUARANTINE_BY_FILE = "quarantine_by_file"
 ARRIVALS = "inbox_arrivals"
 
+# Files of one micro-batch, in bytes.  The steps of a load cost the same for a
+# small file as for a large one, and each load looks through the stored ids, so
+# many parts or small files are taken together.
+BATCH_BYTES = 1 << 30
+
 # What a writer leaves in a folder after the last part.
 WHOLE_MARKER = "_SUCCESS"
 
@@ -123,14 +128,15 @@ def inbox_batch_loader(warehouse: Warehouse, inbox: str):
         extracts = whole_extracts(warehouse, [row["path"] for row in batch.select("path").distinct().collect()])
         if not extracts:
             return
-        refused = refused_extracts(spark, extracts)
+        headers = read_headers(spark, extracts)
+        refused = refused_extracts(headers)
         for extract, message in refused.items():
             name = spark.range(1).select(extract_name(F.lit(extract), inbox)).first()[0]
             warehouse.log_run(name, None, None, None, "FAIL", message)
         parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(extracts).select("path").collect()
         files = []
         if good := [extract for extract in extracts if extract not in refused]:
-            report = load_extracts(warehouse, read_extract_csv(spark, good, inbox))
+            report = load_extracts(warehouse, read_delivery(warehouse, good, inbox, headers))
             files = [r["source_file"] for r in report.select("source_file").collect()]
             _refresh_totals(warehouse, files)
         loaded = spark.createDataFrame([(extract_of(row.path), row.path, True) for row in parts], schema_of(ARRIVALS))
@@ -146,14 +152,15 @@ def start_inbox_stream(
     warehouse: Warehouse,
     checkpoint: str,
     *,
-    files_per_batch: int = 16,
+    files_per_batch: int | None = None,
     archive_dir: str | None = None,
     available_now: bool = True,
 ):
     """Start the inbox stream; returns the ``StreamingQuery``.
 
     ``available_now`` processes what is in the inbox and stops (a scheduled
-    run); otherwise the stream keeps watching.  ``archive_dir`` moves each
+    run); otherwise the stream keeps watching.  A micro-batch takes files up to
+    ``BATCH_BYTES``, or ``files_per_batch`` of them.  ``archive_dir`` moves each
     processed file there once its batch is committed; deliver extracts as
     single files then, since parts that wait would be moved away too.
     """
@@ -162,7 +169,7 @@ def start_inbox_stream(
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*(("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)))
         # Spark would pass over files a week older than the newest, as copies of older extracts can be.
         .option("maxFileAge", "36500d")
     )

@@ -13,6 +13,7 @@ import pytest
 
 from helpers import small_sources
 from rxledger.operators import quality
+from rxledger.plans import loading
 from rxledger.plans.loading import load_extracts, monthly_load, seed_dimensions
 from rxledger.sources.csv_extract import EXTRACT_HEADER, HeaderError, read_extract_csv
 from rxledger.sources.export import write_csv
@@ -151,3 +152,35 @@ def test_stream_loads_only_whole_extracts(spark, files_per_batch):
     rejects = stream.quarantine_by_file(warehouse).collect()
     assert [tuple(r) for r in rejects] == [("bu01/sales_2026_01.csv", "duplicate transaction_id", 5)]
     assert warehouse.read("etl_log").count() == 3
+
+
+def test_many_small_files_are_loaded_together(spark):
+    """Twenty files that wait in the inbox make one micro-batch, so the steps of a load run once."""
+    folder = f"{work_root(spark)}/test-inbox-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder.removeprefix("file:"))
+    for day in range(20):
+        with open(f"{folder}/sales_{day:02d}_2026_01.csv".removeprefix("file:"), "w") as file:
+            file.write(",".join(EXTRACT_HEADER) + f"\nINV{day:05d},2026-01-10,A1,C1,1,10.00,0,0\n")
+    warehouse = Warehouse.scratch(spark, "test-small-files")
+    seed_dimensions(warehouse, _stream_sources(spark))
+    stream.run_inbox_stream(spark, folder, warehouse, f"{warehouse.root}/_checkpoint")
+    runs = warehouse.read("etl_log")
+    assert (runs.count(), runs.select("run_at").distinct().count()) == (20, 1)
+
+
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_only_lines_of_repeated_or_stored_ids_are_compared(spark, inbox, monkeypatch, most_sent):
+    """The lines stored are the same whether such ids are sent to every task or met by a shuffle."""
+    monkeypatch.setattr(loading, "MOST_SENT_IDS", most_sent)
+    warehouse = Warehouse.scratch(spark, "test-compared")
+    seed_dimensions(warehouse, _stream_sources(spark))
+    for months, undecided, lines in (((1,), 4, 36), ((2, 3), 26, 65)):
+        batch = read_extract_csv(spark, [f"{inbox}/bu01/sales_2026_0{m}.csv" for m in months], inbox)
+        assert loading._undecided_ids(warehouse, batch).count() == undecided
+        load_extracts(warehouse, batch)
+        assert warehouse.read("fact_sales").count() == warehouse.read("load_journal").count() == lines
+
+
+def test_lines_stay_in_place_while_they_are_numbered(spark, inbox):
+    plan = read_extract_csv(spark, [f"{inbox}/bu01/sales_2026_01.csv"], inbox)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
