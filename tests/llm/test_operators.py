@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rxledger.llm import archives, fingerprints, hidden_markov, language, mixing, near_duplicates, packing, substrings, url_filter, vectors
 from rxledger.llm.components import connected_components
 from rxledger.llm.tables import running_total
@@ -368,3 +369,15 @@ def test_look_alikes_are_not_listed_in_pairs(spark):
         alike = near_duplicates._join_components(mixed, 0.8, exact=False).count()
         assert pairs <= 2 * count and 0 < alike <= 24 * count
         assert near_duplicates.near_duplicates(rows, shingle=2).where("kept").count() == count
+
+
+def test_stages_of_the_corpus_send_few_texts_to_python_at_once(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('many words ', 1000) AS text", "'en' AS lang", "'web' AS source", "11000L AS n_chars")
+    corpus_pipeline.keep_one_of_near_duplicates(spark, docs.limit(2), "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    largest = docs.coalesce(1).mapInArrow(sizes, "size bigint").agg({"size": "max"}).first()[0]
+    assert largest < 2 * corpus_pipeline.BATCH_BYTES
