@@ -26,7 +26,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ log = logging.getLogger(__name__)
 
 FACT_COLUMNS = tuple(c.name for c in TABLES["fact_sales"])
 JOURNAL = "load_journal"
-# Up to this many ids are sent to every task (about 130 bytes each); with more, lines are shuffled to meet them.
+# Up to this many ids or codes are sent to every task (about 130 bytes each); with more, lines are shuffled to meet them.
 MOST_SENT_IDS = 3_000_000
 LOAD_REPORT_COLUMNS = (
     "source_file",
@@ -212,19 +213,48 @@ def historical_load(spark: SparkSession, source: "str | SourceTables") -> DataFr
 def stage(warehouse: Warehouse, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the warehouse's staging folder and read it back (cuts the lineage)."""
     path = f"{warehouse.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return warehouse.spark.read.parquet(path)
 
 
+@contextmanager
+def _even_tasks(spark: SparkSession) -> Iterator[None]:
+    """Scans started within it are cut into several tasks per core.
+
+    Lines compress to few bytes but take long to parse: cut by size alone they
+    make about one task per core, and some cores wait while others do a second.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _read_or_empty(warehouse: Warehouse, name: str, schema: T.StructType) -> DataFrame:
     found = warehouse.read_or_none(f"{warehouse.root}/{name}")
     return warehouse.spark.createDataFrame([], schema) if found is None else found
 
 
 def known_codes(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct product codes, customer codes and months of the loaded dimensions."""
+    """Distinct product codes, customer codes and months of the loaded dimensions.
+
+    They are sent to every task, so that lines are judged where they are read:
+    a shuffle by customer would move every line, and most of them to few tasks.
+    """
     dims = (("dim_product", "sku_code"), ("dim_customer", "customer_code"), ("dim_calendar", "month_key"))
-    return tuple(warehouse.read(table).select(key).distinct() for table, key in dims)
+    tables = [(warehouse.read(table), key) for table, key in dims]
+    return tuple(_sent_if_few(table.select(key).distinct(), table.count()) for table, key in tables)
+
+
+def _sent_if_few(keys: DataFrame, most: int) -> DataFrame:
+    """``keys``, of which there are at most ``most``, marked to be sent to every task unless they may be too many."""
+    return F.broadcast(keys) if most <= MOST_SENT_IDS else keys
 
 
 def _undecided_ids(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -251,9 +281,7 @@ def _decided_lines(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     read.  Only the lines of the other ids are brought together and compared.
     """
     undecided = stage(warehouse, _undecided_ids(warehouse, batch), "ids")
-    ids = undecided.select(F.col("transaction_id").alias("_undecided"))
-    if undecided.count() <= MOST_SENT_IDS:
-        ids = F.broadcast(ids)
+    ids = _sent_if_few(undecided.select(F.col("transaction_id").alias("_undecided")), undecided.count())
     # Blank ids meet nothing: a value of their own spreads these lines if the join has to shuffle.
     key = F.when(missing_id(), F.concat(F.lit("\0"), F.col("file_row"))).otherwise(F.col("transaction_id"))
     same = key == F.col("_undecided")
@@ -294,7 +322,8 @@ def load_extracts(
     dimension tables.
     """
     loaded_at = loaded_at or utc_now()
-    staged = stage(warehouse, _decided_lines(warehouse, batch), "batch")
+    with _even_tasks(warehouse.spark):
+        staged = stage(warehouse, _decided_lines(warehouse, batch), "batch")
     inserted = staged.where("inserted")
     warehouse.append(JOURNAL, inserted.where("NOT noted").withColumn("net_sales_eur", line_net()))
     warehouse.append("fact_sales", inserted.select(*FACT_COLUMNS))
@@ -343,7 +372,8 @@ def read_delivery(
     warehouse: Warehouse, paths: list[str], inbox: str, headers: dict[str, tuple[str, ...]] | None = None
 ) -> DataFrame:
     """The lines of extract files, parsed once and kept in the warehouse's staging folder for the steps of a load."""
-    return stage(warehouse, read_extract_csv(warehouse.spark, paths, inbox, headers), "delivery")
+    with _even_tasks(warehouse.spark):
+        return stage(warehouse, read_extract_csv(warehouse.spark, paths, inbox, headers), "delivery")
 
 
 def load_named_extract(warehouse: Warehouse, inbox: str, name: str) -> DataFrame:

@@ -184,3 +184,18 @@ def test_only_lines_of_repeated_or_stored_ids_are_compared(spark, inbox, monkeyp
 def test_lines_stay_in_place_while_they_are_numbered(spark, inbox):
     plan = read_extract_csv(spark, [f"{inbox}/bu01/sales_2026_01.csv"], inbox)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_are_not_moved_to_meet_the_masters(spark, inbox):
+    """Also when the masters are too large for Spark to send them to every task by itself."""
+    warehouse = Warehouse.scratch(spark, "masters")
+    seed_dimensions(warehouse, _stream_sources(spark))
+    lines = read_extract_csv(spark, [f"{inbox}/bu01/sales_2026_01.csv"], inbox).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        tagged = loading.tag_sales_lines(lines, *loading.known_codes(warehouse), repeats=False)
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
