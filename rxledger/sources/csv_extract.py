@@ -137,12 +137,12 @@ def read_extract_csv(
         layouts.setdefault(header, []).append(path)
     raw = None
     for header, alike in layouts.items():
-        lines = _read_lines(spark, alike, header, root)
+        lines = _read_lines(spark, alike, header)
         raw = lines if raw is None else raw.unionByName(lines)
-    return _with_file_rows(raw)
+    return _with_file_rows(raw, root)
 
 
-def _read_lines(spark: SparkSession, paths: list[str], header: tuple[str, ...], root: str) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: list[str], header: tuple[str, ...]) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in header)
     return (
         spark.read.schema(schema)
@@ -154,7 +154,6 @@ def _read_lines(spark: SparkSession, paths: list[str], header: tuple[str, ...],
         .csv(paths)
         .select(
             *[F.col(src).alias(dst) for src, dst in zip(EXTRACT_HEADER, MODEL_NAMES)],
-            extract_name(F.col("_metadata.file_path"), root).alias("source_file"),
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("extracted_at"),
             F.monotonically_increasing_id().alias("_pos"),
@@ -162,17 +161,16 @@ def _read_lines(spark: SparkSession, paths: list[str], header: tuple[str, ...],
     )
 
 
-def _with_file_rows(raw: DataFrame) -> DataFrame:
-    """Number the lines of each extract by the splits they were read from."""
-    blocks = raw.groupBy("source_file", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")
-    )
+def _with_file_rows(raw: DataFrame, root: str) -> DataFrame:
+    """Name the extract of each line and number its lines, both by the splits they were read from."""
+    blocks = raw.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
+    blocks = blocks.withColumn("source_file", extract_name(F.col("_block.file_path"), root))
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     # One row per split of a part; an extract's parts follow one another by name.
     # So few rows are sent to every task, and no line is moved to meet them.
     offsets = F.broadcast(blocks.select("source_file", "_block", "_offset", "_first_pos"))
-    return raw.join(offsets, ["source_file", "_block"]).select(
+    return raw.join(offsets, "_block").select(
         *MODEL_NAMES,
         "source_file",
         (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).alias("file_row"),

@@ -47,8 +47,9 @@ ARRIVALS = "inbox_arrivals"
 
 # Files of one micro-batch, in bytes.  The steps of a load cost the same for a
 # small file as for a large one, and each load looks through the stored ids, so
-# many parts or small files are taken together.
-BATCH_BYTES = 1 << 30
+# many parts or small files are taken together.  No step of a load holds a batch
+# in memory, so this only bounds what a stopped run has to do again.
+BATCH_BYTES = 1 << 33
 
 # What a writer leaves in a folder after the last part.
 WHOLE_MARKER = "_SUCCESS"

@@ -199,3 +199,13 @@ def test_lines_are_not_moved_to_meet_the_masters(spark, inbox):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_large_deliveries_are_loaded_in_few_micro_batches(spark, inbox, monkeypatch):
+    """45 files of 50 MB come to one load, and its scans give each core several tasks."""
+    assert 45 * (50 << 20) <= stream.BATCH_BYTES
+    name, seen = "spark.sql.files.minPartitionNum", []
+    warehouse, whole = Warehouse.scratch(spark, "tasks"), loading.stage
+    monkeypatch.setattr(loading, "stage", lambda *args: seen.append(spark.conf.get(name, None)) or whole(*args))
+    loading.read_delivery(warehouse, [f"{inbox}/bu01/sales_2026_01.csv"], inbox)
+    assert seen == [str(4 * spark.sparkContext.defaultParallelism)] and spark.conf.get(name, None) is None
