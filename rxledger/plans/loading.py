@@ -245,7 +245,7 @@ def known_codes(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Distinct product codes, customer codes and months of the loaded dimensions.
 
     They are sent to every task, so that lines are judged where they are read:
-    a shuffle by customer would move every line, and most of them to few tasks.
+    a shuffle by customer would move every line, and all of a large customer's to one task.
     """
     dims = (("dim_product", "sku_code"), ("dim_customer", "customer_code"), ("dim_calendar", "month_key"))
     tables = [(warehouse.read(table), key) for table, key in dims]
