@@ -100,11 +100,34 @@ def extract_name(path_col, root: str):
     return F.regexp_replace(rel, "/part-[^/]*$", "")
 
 
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a CSV file, or of the largest part of a folder; None where there is none to read."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(file.getLen(), file.getPath()) for file in (fs.listStatus(at) if fs.exists(at) else ())]
+    parts = [(length, part) for length, part in found if re.fullmatch(r"[^_.].*\.csv", part.getName()) and length]
+    if not parts:
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(max(parts, key=lambda part: part[0])[1]), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
-    """The column names of each delivered file; only first lines are read, several files at a time."""
+    """The column names of each delivered file; only first lines are read, several files at a time.
+
+    Files with the same first line have the same columns, so Spark parses one file of each kind.
+    """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        headers = pool.map(lambda path: tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns), paths)
-        return dict(zip(paths, headers))
+        lines = pool.map(lambda path: _first_line(spark, path), paths)
+        kinds = {path: line or (path,) for path, line in zip(paths, lines)}
+        examples = {kind: path for path, kind in kinds.items()}
+        headers = pool.map(lambda path: tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns), examples.values())
+        of_kind = dict(zip(examples, headers))
+    return {path: of_kind[kind] for path, kind in kinds.items()}
 
 
 def refused_extracts(headers: dict[str, tuple[str, ...]]) -> dict[str, str]:

@@ -15,7 +15,7 @@ from helpers import small_sources
 from rxledger.operators import quality
 from rxledger.plans import loading
 from rxledger.plans.loading import load_extracts, monthly_load, seed_dimensions
-from rxledger.sources.csv_extract import EXTRACT_HEADER, HeaderError, read_extract_csv
+from rxledger.sources.csv_extract import EXTRACT_HEADER, HeaderError, read_extract_csv, read_headers
 from rxledger.sources.export import write_csv
 from rxledger.sources.warehouse import Warehouse, work_root
 from rxledger.streaming import inbox as stream
@@ -209,3 +209,30 @@ def test_large_deliveries_are_loaded_in_few_micro_batches(spark, inbox, monkeypa
     monkeypatch.setattr(loading, "stage", lambda *args: seen.append(spark.conf.get(name, None)) or whole(*args))
     loading.read_delivery(warehouse, [f"{inbox}/bu01/sales_2026_01.csv"], inbox)
     assert seen == [str(4 * spark.sparkContext.defaultParallelism)] and spark.conf.get(name, None) is None
+
+
+def test_headers_of_many_extracts_take_one_read_for_each_layout(spark, tmp_path):
+    layouts = {"a": 'Units,"SKU, Code",x', "b": "x,Units"}
+    for name, header in layouts.items():
+        for n in range(10):
+            (tmp_path / f"{name}{n}.csv").write_text(f"{header}\n{n},2,3\n")
+    folder = tmp_path / "parts.csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("")
+    (folder / "part-1.csv").write_text("x,Units\n1,2\n")
+    (folder / "_SUCCESS").write_text("")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "late.csv").write_text("\nx,Units\n1,2\n")
+    expected = {"a": ("Units", "SKU, Code", "x"), "b": ("x", "Units"), "p": ("x", "Units"), "e": (), "l": ("x", "Units")}
+
+    def last_job() -> int:
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+
+    spark.range(1).collect()
+    before = last_job()
+    headers = read_headers(spark, [str(path) for path in tmp_path.iterdir()])
+    assert {path.rsplit("/", 1)[1]: header for path, header in headers.items()} == {
+        path.name: expected[path.name[0]] for path in tmp_path.iterdir()
+    }
+    # One for each of the two layouts, the empty file and the one that starts with an empty line.
+    assert last_job() - before <= 4

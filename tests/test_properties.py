@@ -13,6 +13,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from helpers import assert_same_rows, duckdb_rows, small_sources
+from rxledger.functions.parse import parse_iso_date
+from rxledger.functions.text import WHITESPACE, strip_white
 from rxledger.operators import cleaning, quality
 from rxledger.plans.loading import load_extracts, seed_dimensions
 from rxledger.sources.tables import SOURCE_TABLES
@@ -63,3 +65,20 @@ def test_generated_extracts(spark, lines):
     again = load_extracts(warehouse, src.sales_extract).collect()
     assert sum(r["rows_loaded"] for r in again) == 0
     assert warehouse.read("fact_sales").count() == sum(r["rows_loaded"] for r in first)
+
+
+def test_values_are_stripped_of_any_white_space_at_either_end(spark):
+    inner = ("a", "a b", "é", "x\x7f", "~", "1 2", "\x01")
+    spaces = ("", *WHITESPACE, " \t　")
+    expected = {f"{before}{value}{after}": value for value in inner for before in spaces for after in spaces}
+    expected |= {None: None, "": "", " \t": "", " ": ""}
+    rows = spark.createDataFrame([(value,) for value in expected], "value string")
+    found = rows.select("value", strip_white("value").alias("stripped")).collect()
+    assert {row.value: row.stripped for row in found} == expected
+
+
+def test_only_real_iso_dates_are_read(spark):
+    days = {"2024-02-29": dt.date(2024, 2, 29), " 2025-01-31\t": dt.date(2025, 1, 31)}
+    days |= dict.fromkeys(("2025-02-30", "2025-13-01", "2025-1-01", "2025-01", "31/12/2025", "2025-01-01 10:00", "TBD", "", None))
+    rows = spark.createDataFrame([(day,) for day in days], "day string")
+    assert {row.day: row.read for row in rows.select("day", parse_iso_date("day").alias("read")).collect()} == days
