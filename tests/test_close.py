@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,8 @@ from helpers import assert_same_rows, small_sources
 from rxledger.operators import quality, reports
 from rxledger.plans.close import close_month, month_end_close, report_visuals
 from rxledger.plans.loading import historical_load_into, load_extracts, seed_dimensions
-from rxledger.sources.warehouse import Warehouse
+from rxledger.sources.tables import spread
+from rxledger.sources.warehouse import Warehouse, work_root
 
 LINES = [
     # id, date, customer (C1 lies in North, C2 in South), gross, row
@@ -90,3 +92,27 @@ def test_verdict_is_logged(spark, sources):
     warehouse = Warehouse.scratch(spark, "test")
     assert quality.dq_verdict(spark, sources, warehouse).first()["verdict"] == "FAIL"  # March is open
     assert warehouse.last_action("ValidateData") is not None
+
+
+def test_checks_do_not_move_lines_to_meet_the_masters(spark, sources):
+    """Also when the masters are too large for Spark to send them to every task by itself."""
+    loaded = sources.with_sales(tagged=sources.tagged.checkpoint())
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        plan = quality.dq_suite_of(loaded)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_lines_are_spread_only_if_half_the_cores_would_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    path = f"{work_root(spark)}/test-{uuid.uuid4().hex}"
+    lines = spark.range(1000).selectExpr("'a.csv' AS source_file", "id AS file_row")
+    for files, moved in ((cores // 2 + 1, False), (1, cores > 1)):
+        lines.repartition(files, "file_row").write.parquet(f"{path}/{files}")
+        read = spark.read.parquet(f"{path}/{files}")
+        assert read.rdd.getNumPartitions() == files
+        assert ("Exchange" in spread(read)._jdf.queryExecution().executedPlan().toString()) == moved
